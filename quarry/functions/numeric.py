@@ -28,6 +28,11 @@ def usable(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Unicode white space: the characters Python's str.isspace accepts.
+WHITESPACE_CLASS = (r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (Unicode included) at both ends."""
-    return F.regexp_replace(col, r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
