@@ -63,8 +63,9 @@ def dedup_readings(reading_rows: DataFrame, expiry_seconds: int = DEDUP_EXPIRY_S
 
 def registry_by_sensor(registry: DataFrame) -> DataFrame:
     """One registry row per sensor (the latest update wins if a sensor repeats)."""
+    order = F.coalesce(F.col("updated_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
     return (registry.groupBy("sensor_id")
-            .agg(F.max_by("working_ok", "updated_at").alias("working_ok"),
+            .agg(F.max_by("working_ok", order).alias("working_ok"),
                  F.max("updated_at").alias("updated_at")))
 
 

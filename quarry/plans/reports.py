@@ -141,3 +141,110 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str,
     return rows.groupBy("location_id").agg(F.count(F.lit(1)).alias("n_readings"), q.alias("_q")).select(
         "location_id", "n_readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------------
+
+_PARSED_MESSAGES_CTE = r"""
+parsed AS (
+  SELECT message_id, sent_at, sensor_id, location_id, temperature, status,
+    CASE WHEN regexp_full_match(timestamp,
+        '([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})([.][0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
+      THEN try_cast(substr(timestamp, 1, 10) || ' ' || substr(timestamp, 12, 8)
+                    || regexp_extract(timestamp, '^.{19}([.][0-9]{1,6})', 1) AS TIMESTAMP)
+    END AS ts
+  FROM (SELECT DISTINCT ON (message_id) * FROM measurement_messages)
+)"""
+
+_MEANS_CTE = _PARSED_MESSAGES_CTE + r""",
+means AS (
+  SELECT location_id, date_trunc('minute', ts) AS minute,
+         avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature,
+         count(*) AS n_messages,
+         count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS n_readings
+  FROM parsed WHERE ts IS NOT NULL GROUP BY location_id, date_trunc('minute', ts)
+)"""
+
+_REPORT_CTE = _MEANS_CTE + r""",
+spine AS (
+  SELECT location_id, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute
+  FROM (SELECT location_id, min(minute) AS lo, max(minute) AS hi FROM means GROUP BY location_id)
+),
+report AS (
+  SELECT s.location_id, s.minute,
+         CASE WHEN m.n_messages IS NULL THEN 0.0 ELSE round_even(m.mean_temperature * 100, 0) / 100 END
+           AS temperature,
+         coalesce(m.n_readings, 0) AS n_readings
+  FROM spine s LEFT JOIN means m ON s.location_id = m.location_id AND s.minute = m.minute
+)"""
+
+MEASUREMENT_PARSE_SQL = "WITH" + _PARSED_MESSAGES_CTE + "\nSELECT * FROM parsed"
+
+MINUTE_MEANS_SQL = "WITH" + _MEANS_CTE + "\nSELECT * FROM means"
+
+TIME_SPINE_SQL = "WITH" + _REPORT_CTE + "\nSELECT location_id, minute FROM spine"
+
+MINUTE_REPORT_SQL = "WITH" + _REPORT_CTE + "\nSELECT * FROM report ORDER BY location_id, minute"
+
+GAP_SUMMARY_SQL = "WITH" + _MEANS_CTE + r""",
+gaps AS (
+  SELECT location_id, minute,
+         date_diff('minute', minute, lead(minute) OVER (PARTITION BY location_id ORDER BY minute)) - 1 AS gap
+  FROM means
+)
+SELECT location_id,
+       date_diff('minute', min(minute), max(minute)) + 1 AS n_minutes,
+       date_diff('minute', min(minute), max(minute)) + 1 - count(*) AS n_gap_minutes,
+       greatest(coalesce(max(gap), 0), 0) AS longest_gap,
+       CASE WHEN max(gap) > 0 THEN arg_min(minute, (-gap, minute)) FILTER (WHERE gap > 0) + INTERVAL 1 MINUTE END
+         AS gap_start
+FROM gaps GROUP BY location_id"""
+
+LOCATION_BATCHES_SQL = r"""
+SELECT location_id, count(*) AS n_items,
+       list({'temperature': temperature, 'timestamp': timestamp} ORDER BY message_id) AS items
+FROM (SELECT DISTINCT ON (message_id) * FROM measurement_messages)
+GROUP BY location_id"""
+
+CSV_EXPORT_SQL = r"""
+SELECT message_id, location_id, temperature, nullif(timestamp, '') AS timestamp
+FROM (SELECT DISTINCT ON (message_id) * FROM measurement_messages)"""
+
+RETENTION_CUTOFF_SQL = r"""
+SELECT message_id, sent_at, location_id, temperature, timestamp
+FROM (SELECT DISTINCT ON (message_id) * FROM measurement_messages)
+WHERE sent_at >= (SELECT max(sent_at) FROM measurement_messages) - INTERVAL 3600 SECOND"""
+
+REPORT_RUNS_SQL = "WITH" + _PARSED_MESSAGES_CTE + r""",
+means AS (
+  SELECT date_trunc('hour', sent_at) AS run_hour, location_id, date_trunc('minute', ts) AS minute,
+         avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature,
+         count(*) AS n_messages,
+         count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS n_readings
+  FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+),
+spine AS (
+  SELECT run_hour, location_id, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute
+  FROM (SELECT run_hour, location_id, min(minute) AS lo, max(minute) AS hi FROM means GROUP BY 1, 2)
+)
+SELECT s.run_hour, s.location_id, s.minute,
+       CASE WHEN m.n_messages IS NULL THEN 0.0 ELSE round_even(m.mean_temperature * 100, 0) / 100 END
+         AS temperature,
+       coalesce(m.n_readings, 0) AS n_readings
+FROM spine s LEFT JOIN means m
+  ON s.run_hour = m.run_hour AND s.location_id = m.location_id AND s.minute = m.minute"""
+
+HOURLY_TEMPERATURE_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
+SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
+       count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS n_readings,
+       avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature,
+       min(CASE WHEN NOT isnan(temperature) THEN temperature END) AS min_temperature,
+       max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature
+FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+
+def parse_iso_timestamp_col(name: str):
+    """The measurement time parser, as used by these jobs."""
+    from quarry.functions.time import parse_iso_timestamp
+
+    return parse_iso_timestamp(F.col(name))
