@@ -5,7 +5,8 @@ has been kept yet or the last kept row is at least ``expiry`` earlier.  The
 decision for a row depends on earlier decisions, so it is a fold, not a window
 aggregate.  We run it as one streaming pass per partition: hash-partition by
 key, sort within partitions (spillable), and walk the sorted rows in Arrow
-batches carrying three values of state.  Memory stays O(batch) whatever the
+batches carrying three values of state (Arrow batches, so NaN values pass
+through untouched).  Memory stays O(batch) whatever the
 size of a key.  Rows whose gap to the previous row of their key is at least
 the expiry are kept without looking back, so the Python loop only visits rows
 of dense runs.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,14 +93,16 @@ def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, tiebr
     expiry = int(expiry_seconds * 1_000_000)
     out_schema = work.schema
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carry = {"key": None, "time": None, "last_kept": None}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            key_arrays = [pdf[name].to_numpy() for name in norm]
-            keep = _fold_keep(key_arrays, float_key, pdf["__t"].to_numpy(dtype="int64"), expiry, carry)
-            yield pdf[keep]
+            names = batch.schema.names
+            key_arrays = [batch.column(names.index(n)).to_numpy(zero_copy_only=False) for n in norm]
+            times = batch.column(names.index("__t")).to_numpy(zero_copy_only=False).astype("int64")
+            keep = _fold_keep(key_arrays, float_key, times, expiry, carry)
+            yield batch.filter(pa.array(keep))
 
-    kept = work.mapInPandas(fold, out_schema)
+    kept = work.mapInArrow(fold, out_schema)
     return kept.drop(*norm, "__t")
