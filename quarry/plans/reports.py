@@ -85,9 +85,11 @@ def location_csv_export(spark: SparkSession, folder: str, out_dir: str | None =
     msgs = _messages(spark, folder).dropDuplicates(["message_id"])
     (msgs.select("message_id", "temperature", "timestamp", "location_id")
      .write.mode("overwrite").partitionBy("location_id")
-     .option("header", True).option("escape", '"').csv(path))
+     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     back = (spark.read.schema("message_id bigint, temperature double, timestamp string, location_id string")
             .option("header", True).option("escape", '"').option("nanValue", "NaN")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False).csv(path))
     return back.select("message_id", "location_id", "temperature", "timestamp")
 

@@ -59,10 +59,10 @@ def _kept_columns() -> list[str]:
     return [KEY, *SCALAR_COLUMNS, *LIST_COLUMNS]
 
 
-def _with_sentinels_null(raw: DataFrame) -> DataFrame:
+def _with_sentinels_null(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     cols = [*SCALAR_COLUMNS, *LIST_COLUMNS]
     return raw.select(KEY, *[F.when(F.col(c).isin(MISSING_SENTINELS), F.lit(None)).otherwise(F.col(c)).alias(c)
-                             for c in cols])
+                             for c in cols], *carry)
 
 
 def _too_many(c: str) -> F.Column:
@@ -82,15 +82,19 @@ def reject_reason() -> F.Column:
             .when(F.col("EdLevel").isin(EXCLUDED_ED_LEVELS), F.lit(REJECT_ED_LEVEL)))
 
 
-def ingest(raw: DataFrame) -> DataFrame:
-    """Raw answers -> processed table (typed years, arrays, snake_case names)."""
-    rows = _with_sentinels_null(raw.select(*_kept_columns())).dropna(how="any")
+def ingest(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw answers -> processed table (typed years, arrays, snake_case names).
+
+    ``carry`` names extra raw columns (such as ``SurveyYear``) to keep, unchanged,
+    for analyses; the processed table itself has none.
+    """
+    rows = _with_sentinels_null(raw.select(*_kept_columns(), *carry), carry).dropna(how="any")
     for c in LIST_COLUMNS:
         rows = rows.filter(~_too_many(c))
     rows = rows.filter(~F.col("EdLevel").isin(EXCLUDED_ED_LEVELS))
     out = rows.select(*[lenient_int(c).alias(c) if c in YEAR_COLUMNS
                         else split_list(c).alias(c) if c in LIST_COLUMNS
-                        else F.col(c) for c in _kept_columns()])
+                        else F.col(c) for c in [*_kept_columns(), *carry]])
     return out.toDF(*[snake_case(c) for c in out.columns])
 
 
@@ -324,11 +328,13 @@ def survey_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None =
     path = out_dir or work_path(spark, "survey_csv")
     raw = _responses(spark, folder)
     (raw.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", "\\")
-     .option("escapeQuotes", True).csv(path))
+     .option("escapeQuotes", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     names = raw.columns
     schema = ", ".join(f"`{c}` string" for c in names)
     back = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", "\\")
-            .option("multiLine", True).option("enforceSchema", False).csv(path))
+            .option("multiLine", True).option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return back.select(*names)
 
 
@@ -381,3 +387,90 @@ def survey_dimension_merge(spark: SparkSession, folder: str, state_dir: str | No
             write_text(spark, f"{target}/_DONE", str(year))
         dim = spark.read.parquet(target)
     return dim
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------------
+
+def _lenient_int_sql(col: str) -> str:
+    t = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN "
+            f"try_cast((CASE WHEN starts_with({t}, '-') THEN '-' ELSE '' END) || "
+            f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END")
+
+
+def _nulled(col: str) -> str:
+    return f"CASE WHEN {col} IN ('NA', '') THEN NULL ELSE {col} END AS {col}"
+
+
+_EIGHT = [*SCALAR_COLUMNS, *LIST_COLUMNS]
+
+SURVEY_BASE_CTE = (
+    "kept AS (SELECT ResponseId, " + ", ".join(_nulled(c) for c in _EIGHT) + " FROM survey_responses),\n"
+    "ingest AS (SELECT ResponseId AS response_id, "
+    + _lenient_int_sql("YearsCode") + " AS years_code, " + _lenient_int_sql("YearsCodePro") + " AS years_code_pro, "
+    "Country AS country, EdLevel AS ed_level, "
+    + ", ".join(f"string_split({c}, ';') AS {snake_case(c)}" for c in LIST_COLUMNS)
+    + " FROM kept WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in _EIGHT)
+    + " AND " + " AND ".join(f"len(string_split({c}, ';')) < {MAX_LIST_ITEMS}" for c in LIST_COLUMNS)
+    + " AND EdLevel <> 'Something else'),\n"
+    "rows_ AS (SELECT * FROM ingest WHERE years_code IS NOT NULL AND years_code_pro IS NOT NULL),\n"
+    "countries AS (SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS id, name "
+    "FROM (SELECT DISTINCT country AS name FROM rows_)),\n"
+    "languages AS (SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS id, name FROM "
+    "(SELECT DISTINCT unnest(list_concat(language_have_worked_with, language_want_to_work_with)) AS name "
+    "FROM rows_) WHERE name IS NOT NULL),\n"
+    "databases AS (SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS id, name FROM "
+    "(SELECT DISTINCT unnest(list_concat(database_have_worked_with, database_want_to_work_with)) AS name "
+    "FROM rows_) WHERE name IS NOT NULL),\n"
+    "answers AS (SELECT r.response_id AS id, r.years_code, r.years_code_pro, c.id AS country_id, r.ed_level "
+    "FROM rows_ r LEFT JOIN countries c ON r.country = c.name),\n"
+    + ",\n".join(
+        f"{name} AS (SELECT DISTINCT r.response_id AS answer_id, d.id AS {id_col} FROM "
+        f"(SELECT response_id, unnest({list_col}) AS name FROM rows_) r LEFT JOIN {dim} d ON r.name = d.name)"
+        for name, (list_col, dim, id_col) in BRIDGES.items())
+)
+
+SURVEY_INGEST_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM ingest"
+SURVEY_COUNTRIES_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM countries"
+SURVEY_LANGUAGES_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM languages"
+SURVEY_DATABASES_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM databases"
+SURVEY_ANSWERS_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM answers"
+ANSWER_LANGUAGES_HAVE_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM answer_languages_have"
+ANSWER_LANGUAGES_WANT_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM answer_languages_want"
+ANSWER_DATABASES_HAVE_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM answer_databases_have"
+ANSWER_DATABASES_WANT_SQL = "WITH " + SURVEY_BASE_CTE + "\nSELECT * FROM answer_databases_want"
+
+SURVEY_ETL_SQL = "WITH " + SURVEY_BASE_CTE + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {src}"
+    for t, src in [("processed", "ingest"), ("countries", "countries"), ("languages", "languages"),
+                   ("databases", "databases"), ("answers", "answers"), *[(b, b) for b in BRIDGES]])
+
+SURVEY_YEARS_CAST_SQL = ("SELECT ResponseId AS response_id, " + _lenient_int_sql("YearsCode") + " AS years_code, "
+                         + _lenient_int_sql("YearsCodePro") + " AS years_code_pro FROM survey_responses")
+
+SURVEY_REJECTED_SQL = (
+    "WITH kept AS (SELECT ResponseId, " + ", ".join(_nulled(c) for c in _EIGHT) + " FROM survey_responses)\n"
+    "SELECT response_id, reason FROM (SELECT ResponseId AS response_id, CASE "
+    "WHEN " + " OR ".join(f"{c} IS NULL" for c in _EIGHT) + " THEN 'missing' "
+    "WHEN " + " OR ".join(f"len(string_split({c}, ';')) >= {MAX_LIST_ITEMS}" for c in LIST_COLUMNS)
+    + " THEN 'too_many_items' WHEN EdLevel = 'Something else' THEN 'excluded_ed_level' END AS reason FROM kept) "
+    "WHERE reason IS NOT NULL")
+
+SURVEY_FK_ORPHANS_SQL = "WITH " + SURVEY_BASE_CTE + "\n" + "\nUNION ALL ".join(
+    [("SELECT 'answers' AS child_table, 'country_id' AS child_column, CAST(country_id AS BIGINT) AS key_value "
+      "FROM answers WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT id FROM countries)")]
+    + [f"SELECT '{b}', 'answer_id', answer_id FROM {b} WHERE answer_id NOT IN (SELECT id FROM answers)"
+       for b in BRIDGES]
+    + [f"SELECT '{b}', '{id_col}', CAST({id_col} AS BIGINT) FROM {b} WHERE {id_col} IS NOT NULL "
+       f"AND {id_col} NOT IN (SELECT id FROM {dim})" for b, (_, dim, id_col) in BRIDGES.items()])
+
+SURVEY_DIMENSION_MERGE_SQL = (
+    "WITH " + SURVEY_BASE_CTE.replace(
+        "ingest AS (SELECT ResponseId AS response_id, ",
+        "ingest AS (SELECT ResponseId AS response_id, SurveyYear AS survey_year, ").replace(
+        "kept AS (SELECT ResponseId, ", "kept AS (SELECT ResponseId, SurveyYear, ") + ",\n"
+    "firsts AS (SELECT name, min(survey_year) AS first_year FROM (SELECT survey_year, "
+    "unnest(list_concat(language_have_worked_with, language_want_to_work_with)) AS name FROM rows_) "
+    "GROUP BY name)\n"
+    "SELECT CAST(row_number() OVER (ORDER BY first_year, name) AS INTEGER) AS language_id, name, "
+    "CAST(first_year AS INTEGER) AS first_year FROM firsts")
