@@ -29,8 +29,9 @@ def usable(col: Column | str) -> Column:
 
 
 # Unicode white space: the characters Python's str.isspace accepts.
-WHITESPACE_CLASS = (r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+PYTHON_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in PYTHON_WHITESPACE) + "]"
 
 
 def strip_whitespace(col: Column) -> Column:

@@ -68,3 +68,18 @@ def generate_citations(calls: DataFrame, loader: Callable = template_generator,
 def citation_generation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Generate a cleaned citation for every call with the loaded generator."""
     return generate_citations(_calls(spark, folder))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _whitespace_sql() -> str:
+    from quarry.functions.numeric import PYTHON_WHITESPACE
+
+    return " || ".join(f"chr({ord(c)})" for c in PYTHON_WHITESPACE)
+
+
+CITATION_PROMPTS_SQL = "SELECT call_id, inputs || ' [START_REF]' AS prompt FROM citation_calls"
+
+CITATION_CLEAN_SQL = (
+    "SELECT call_id, trim(replace(replace(replace(raw_output, chr(10), ''), chr(9), ''), chr(13), ''), "
+    + _whitespace_sql() + ") AS citation FROM citation_calls")

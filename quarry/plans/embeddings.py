@@ -114,3 +114,31 @@ def sentence_embedding_job(spark: SparkSession, folder: str, out_dir: str | None
     path = out_dir or work_path(spark, "sentence_embedding_job")
     write_json_lines(embed_requests(_requests(spark, folder)), path)
     return read_json_lines(spark, path)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+SENTENCE_MEAN_POOL_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (request_id, sentence_no) * FROM sentence_vectors),
+n AS (SELECT request_id, CAST(count(*) AS INTEGER) AS n_sentences FROM v GROUP BY request_id),
+e AS (SELECT request_id, unnest(vector) AS x, unnest(range(1, len(vector) + 1)) AS pos FROM v),
+m AS (SELECT request_id, pos, avg(CAST(x AS DOUBLE)) AS mean FROM e GROUP BY request_id, pos)
+SELECT n.request_id, n.n_sentences, list(CAST(m.mean AS FLOAT) ORDER BY m.pos) AS embedding
+FROM n JOIN m ON n.request_id = m.request_id GROUP BY n.request_id, n.n_sentences"""
+
+_REQUEST_EMBEDDINGS_CTE = r"""
+r AS (SELECT DISTINCT ON (request_id) request_id,
+             CASE WHEN inputs IS NULL THEN NULL ELSE len(inputs) END AS n FROM embed_requests),
+v AS (SELECT DISTINCT ON (request_id, sentence_no) * FROM sentence_vectors),
+e AS (SELECT v.request_id, unnest(v.vector) AS x, unnest(range(1, len(v.vector) + 1)) AS pos
+      FROM v JOIN r ON v.request_id = r.request_id WHERE v.sentence_no >= 0 AND v.sentence_no < r.n),
+p AS (SELECT request_id, list(CAST(mean AS FLOAT) ORDER BY pos) AS embedding
+      FROM (SELECT request_id, pos, avg(CAST(x AS DOUBLE)) AS mean FROM e GROUP BY request_id, pos)
+      GROUP BY request_id)"""
+
+REQUEST_EMBEDDINGS_SQL = "WITH" + _REQUEST_EMBEDDINGS_CTE + r"""
+SELECT r.request_id, CAST(r.n AS INTEGER) AS n_sentences, p.embedding
+FROM r LEFT JOIN p ON r.request_id = p.request_id"""
+
+EMBEDDING_JSON_LINES_SQL = "WITH" + _REQUEST_EMBEDDINGS_CTE + r"""
+SELECT r.request_id, p.embedding AS embeddings FROM r LEFT JOIN p ON r.request_id = p.request_id"""

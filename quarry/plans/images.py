@@ -141,3 +141,8 @@ def image_augmentation_job(spark: SparkSession, folder: str, seed: int = 0,
     """Select, augment and write the tensor dataset; returns it as written."""
     path = out_dir or work_path(spark, "image_augmented")
     return write_tensors(augment_images(select_images(_files(spark, folder)), seed), path)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+IMAGE_SELECT_SQL = "SELECT path, height > 0 AS decodable FROM image_files WHERE suffix(path, 'JPEG')"
