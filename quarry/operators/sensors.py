@@ -48,7 +48,7 @@ def rejects(events: DataFrame) -> DataFrame:
     """Unreadable rows, one per seq, with the reason."""
     return (parse_events(events).filter(F.col("reason").isNotNull())
             .select("seq", "received_at", "body", "reason")
-            .dropDuplicates(["seq"]))
+            .distinct())
 
 
 def dedup_readings(reading_rows: DataFrame, expiry_seconds: int = DEDUP_EXPIRY_SECONDS,

@@ -1,9 +1,9 @@
 """Per-key time series: tumbling means, time spines, gap filling and summaries.
 
-The report is computed as (non-empty minutes) LEFT JOIN-ed onto (a spine of
-every minute in each key's range).  The spine is generated in two levels (days,
-then minutes inside a day) with a repartition in between, so one key with a
-long range is expanded by many tasks instead of one.
+The report is built from the per-minute aggregates alone: each non-empty
+minute, ordered within its key, emits itself and the empty minutes before the
+key's next non-empty minute.  That is one shuffle of aggregated rows (at most
+one per key and minute, however many readings arrive) and no join.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from quarry.functions.numeric import round_half_even, usable
 from quarry.functions.time import floor_minute, iso_seconds, parse_iso_timestamp
+from quarry.operators.copies import drop_copies
 
 # Largest spine a single key may ask for; a wider range is almost surely bad data.
 MAX_SPINE_MINUTES = 60 * 24 * 366 * 5
@@ -23,7 +24,7 @@ MAX_SPINE_MINUTES = 60 * 24 * 366 * 5
 
 def parse_measurements(messages: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """One row per message_id with ``ts`` parsed from the ISO text (null if unparseable)."""
-    return (messages.dropDuplicates(["message_id"])
+    return (drop_copies(messages)
             .withColumn("ts", parse_iso_timestamp(F.col(time_col))))
 
 
@@ -40,36 +41,50 @@ def minute_means(rows: DataFrame, keys: Sequence[str], ts_col: str = "ts",
                  F.count(usable(value_col)).alias("n_readings")))
 
 
+def _with_fill_minutes(means: DataFrame, keys: Sequence[str], max_minutes: int) -> DataFrame:
+    """Non-empty minutes with ``_fill``: the empty minutes up to the key's next non-empty minute.
+
+    The window is over per-minute aggregates, so a key holds at most one row
+    per minute of its range whatever the raw volume.  A gap wider than
+    ``max_minutes`` is treated as bad data and fails the job.
+    """
+    w = Window.partitionBy(*keys).orderBy("minute")
+    nxt = F.lead("minute").over(w)
+    gap = F.timestamp_diff("MINUTE", F.col("minute"), F.col("_next")) - 1
+    one = F.expr("INTERVAL 1 MINUTE")
+    fill = (F.when(F.col("_next").isNull() | (gap < 1), F.array().cast("array<timestamp_ntz>"))
+            .when(gap <= max_minutes, F.sequence(F.col("minute") + one, F.col("_next") - one, one))
+            .otherwise(F.raise_error(F.lit(f"time spine wider than {max_minutes} minutes"))
+                       .cast("array<timestamp_ntz>")))
+    return means.withColumn("_next", nxt).withColumn("_fill", fill)
+
+
 def time_spine(minutes: DataFrame, keys: Sequence[str], minute_col: str = "minute",
-               max_minutes: int = MAX_SPINE_MINUTES, num_partitions: int | None = None) -> DataFrame:
+               max_minutes: int = MAX_SPINE_MINUTES) -> DataFrame:
     """Every minute from each key's first to last ``minute_col``, inclusive."""
-    bounds = minutes.groupBy(*keys).agg(F.min(minute_col).alias("_lo"), F.max(minute_col).alias("_hi"))
-    span = F.timestamp_diff("MINUTE", F.col("_lo"), F.col("_hi"))
-    bounds = bounds.withColumn(
-        "_lo", F.when(span <= max_minutes, F.col("_lo"))
-        .otherwise(F.raise_error(F.concat(F.lit("time spine wider than "), F.lit(str(max_minutes)),
-                                          F.lit(" minutes")))))
-    days = bounds.select(*keys, "_lo", "_hi",
-                         F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day"))
-    day_start = F.col("_day").cast("timestamp_ntz")
-    day_end = day_start + F.expr("INTERVAL 1439 MINUTES")
-    days = days.select(*keys, F.greatest(F.col("_lo"), day_start).alias("_from"),
-                       F.least(F.col("_hi"), day_end).alias("_to"))
-    parts = [num_partitions] if num_partitions else []
-    days = days.repartition(*parts, *keys, "_from")
-    return days.select(*keys, F.explode(F.sequence(F.col("_from"), F.col("_to"),
-                                                   F.expr("INTERVAL 1 MINUTE"))).alias(minute_col))
+    present = minutes.select(*keys, F.col(minute_col).alias("minute")).distinct()
+    filled = _with_fill_minutes(present, keys, max_minutes)
+    every = F.concat(F.array(F.col("minute")), F.col("_fill"))
+    return filled.select(*keys, F.explode(every).alias(minute_col))
 
 
 def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float = 0.0,
-                      digits: int = 2) -> DataFrame:
-    """keys, minute, temperature (rounded; fill for empty minutes), n_readings."""
-    spine = time_spine(means, keys)
-    joined = spine.join(means, [*keys, "minute"], "left")
-    temperature = (F.when(F.col("n_messages").isNull(), F.lit(fill_value))
-                   .otherwise(round_half_even(F.col("mean_temperature"), digits)))
-    return joined.select(*keys, "minute", temperature.alias("temperature"),
-                         F.coalesce(F.col("n_readings"), F.lit(0)).cast("bigint").alias("n_readings"))
+                      digits: int = 2, max_minutes: int = MAX_SPINE_MINUTES) -> DataFrame:
+    """keys, minute, temperature (rounded; ``fill_value`` for empty minutes), n_readings.
+
+    Each non-empty minute emits itself and the empty minutes before the next
+    one, so no spine is joined back: one shuffle (by key) over the per-minute
+    aggregates.
+    """
+    filled = _with_fill_minutes(means, keys, max_minutes)
+    own = F.struct(F.col("minute").alias("m"),
+                   round_half_even(F.col("mean_temperature"), digits).alias("t"),
+                   F.col("n_readings").cast("bigint").alias("n"))
+    fills = F.transform(F.col("_fill"), lambda m: F.struct(m.alias("m"), F.lit(fill_value).alias("t"),
+                                                           F.lit(0).cast("bigint").alias("n")))
+    rows = filled.select(*keys, F.explode(F.concat(F.array(own), fills)).alias("_r"))
+    return rows.select(*keys, F.col("_r.m").alias("minute"), F.col("_r.t").alias("temperature"),
+                       F.col("_r.n").alias("n_readings"))
 
 
 def report_map(report: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.models import cached_model
 from quarry.models.standins import hashing_encoder
+from quarry.operators.copies import drop_copies
 from quarry.operators.pooling import mean_pool
 from quarry.session import ship_package, work_path
 from quarry.sources.tables import read_table
@@ -27,11 +28,11 @@ EMBEDDING_DIM = 24
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "embed_requests").dropDuplicates(["request_id"])
+    return drop_copies(read_table(spark, folder, "embed_requests"))
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sentence_vectors").dropDuplicates(["request_id", "sentence_no"])
+    return drop_copies(read_table(spark, folder, "sentence_vectors"))
 
 
 def n_inputs(col: str = "inputs") -> F.Column:

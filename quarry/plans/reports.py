@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import usable
 from quarry.functions.time import floor_hour
 from quarry.operators import timeseries as ts
+from quarry.operators.copies import drop_copies
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -75,14 +76,14 @@ def location_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Per location, its messages as (temperature, timestamp) records in message_id order."""
-    msgs = _messages(spark, folder).dropDuplicates(["message_id"])
+    msgs = drop_copies(_messages(spark, folder))
     return ts.batches_by_key(msgs, REPORT_KEYS, "message_id", ["temperature", "timestamp"])
 
 
 def location_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write per-location header CSV folders and read them back."""
     path = out_dir or work_path(spark, "location_csv")
-    msgs = _messages(spark, folder).dropDuplicates(["message_id"])
+    msgs = drop_copies(_messages(spark, folder))
     (msgs.select("message_id", "temperature", "timestamp", "location_id")
      .write.mode("overwrite").partitionBy("location_id")
      .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
@@ -97,7 +98,7 @@ def location_csv_export(spark: SparkSession, folder: str, out_dir: str | None =
 def retention_cutoff(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
                      retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
     """Messages still retained at ``as_of`` (default: the newest sent_at)."""
-    msgs = _messages(spark, folder).dropDuplicates(["message_id"])
+    msgs = drop_copies(_messages(spark, folder))
     if as_of is None:
         as_of = msgs.agg(F.max("sent_at")).first()[0]
     if as_of is None:

@@ -16,6 +16,7 @@ from quarry.functions import sensor as S
 from quarry.functions.time import floor_hour, floor_minute
 from quarry.operators import sensors as ops
 from quarry.operators import timeseries as ts
+from quarry.operators.copies import drop_copies
 from quarry.session import work_path
 from quarry.sinks.tables import read_versioned, stage, write_versioned
 from quarry.sources.tables import read_table
@@ -45,7 +46,7 @@ def _intake(spark: SparkSession, folder: str, dedup: DataFrame | None = None) ->
 
 def reading_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings, one per seq: ids as text, value as double."""
-    return ops.readings(_events(spark, folder)).dropDuplicates(["seq"])
+    return drop_copies(ops.readings(_events(spark, folder)))
 
 
 def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,21 +189,18 @@ def write_processed(processed: DataFrame, path: str, mode: str = "overwrite") ->
 def run_etl(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Ingest, normalise, check, and write every table; returns the written tables.
 
-    The processed table is written first and read back, so the five answer
-    tables all derive from one stored copy.  Checks run before any normalised
-    table is written; each table goes to its own folder, overwriting.
+    The processed table is written first and read back, so all normalised
+    tables derive from one stored copy (ids are the response ids, assigned
+    once).  The checks run on the normalised tables before any of them is
+    written; each table then goes to its own folder, overwriting.
     """
     spark = raw.sparkSession
     processed = write_processed(ingest(raw), f"{out_dir}/processed")
-    tables = {name: df for name, df in normalize(processed).items()}
-    staged = {}
-    for name in TABLE_ORDER:
-        tables[name].write.mode("overwrite").parquet(f"{out_dir}/_staging/{name}")
-        staged[name] = spark.read.parquet(f"{out_dir}/_staging/{name}")
-    check_tables(staged)
+    tables = normalize(processed)
+    check_tables(tables)
     written = {"processed": processed}
     for name in TABLE_ORDER:
-        staged[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
         written[name] = spark.read.parquet(f"{out_dir}/{name}")
     return written
 
