@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import DECIMAL_WITH_EXPONENT, round_half_even
+from quarry.functions.numeric import DECIMAL_WITH_EXPONENT, WHITESPACE_CLASS, round_half_even, strip_whitespace
 from quarry.functions.time import iso_micros
 
 # Ids and the value are read as text: a JSON string keeps its characters, a JSON
@@ -53,10 +53,13 @@ def value_to_double(text: Column) -> Column:
 
     A JSON number (its digits) or a string whose trimmed text is a signed
     decimal with optional exponent converts; NaN and infinity literals give
-    their value; anything else gives null.
+    their value; anything else gives null.  Plain numbers, by far the most
+    common case, take the first branch without any trimming.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    expr = F.when(trimmed.rlike(DECIMAL_WITH_EXPONENT), trimmed.try_cast("double"))
+    body = DECIMAL_WITH_EXPONENT[1:-1]
+    padded = f"^{WHITESPACE_CLASS}*{body}{WHITESPACE_CLASS}*$"
+    expr = (F.when(text.rlike(DECIMAL_WITH_EXPONENT), text.try_cast("double"))
+            .when(text.rlike(padded), strip_whitespace(text).try_cast("double")))
     for literal, number in NON_FINITE_LITERALS.items():
         expr = F.when(text == F.lit(literal), F.lit(number)).otherwise(expr)
     return expr

@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +26,41 @@ from quarry.functions.time import epoch_micros
 from quarry.session import ship_package
 
 
-def _equal(a: np.ndarray, b: np.ndarray, is_float: bool) -> np.ndarray:
-    """Element-wise equality where NaN equals NaN for float keys."""
-    if is_float:
-        a = a.astype("float64")
-        b = b.astype("float64")
-        return (a == b) | (np.isnan(a) & np.isnan(b))
+def _same_key_as_previous(keys: list[pa.Array], float_key: list[bool]) -> np.ndarray:
+    """Element i (i >= 1) is True when row i has the same key as row i-1; NaN equals NaN.
+
+    Uses Arrow's vectorised comparisons, so string keys never become Python objects.
+    """
+    n = len(keys[0])
+    same = np.ones(n, dtype=bool)
+    if n < 2:
+        same[:] = False
+        return same
+    acc = None
+    for arr, is_float in zip(keys, float_key):
+        cur, prev = arr.slice(1), arr.slice(0, n - 1)
+        eq = pc.fill_null(pc.equal(cur, prev), False)
+        if is_float:
+            eq = pc.or_(eq, pc.and_(pc.fill_null(pc.is_nan(cur), False), pc.fill_null(pc.is_nan(prev), False)))
+        acc = eq if acc is None else pc.and_(acc, eq)
+    same[1:] = acc.to_numpy(zero_copy_only=False)
+    same[0] = False
+    return same
+
+
+def _scalar_equal(a, b, is_float: bool) -> bool:
+    if is_float and a is not None and b is not None and a != a and b != b:
+        return True
     return a == b
 
 
-def _fold_keep(keys: list[np.ndarray], float_key: list[bool], times: np.ndarray, expiry: int,
+def _fold_keep(keys: list[pa.Array], float_key: list[bool], times: np.ndarray, expiry: int,
                carry: dict) -> np.ndarray:
     """Keep flags for one sorted batch; ``carry`` holds the state across batches."""
-    n = len(times)
-    same = np.ones(n, dtype=bool)
-    for values, is_float in zip(keys, float_key):
-        same[1:] &= _equal(values[1:], values[:-1], is_float)
-    if carry["key"] is None:
-        same[0] = False
-    else:
-        same[0] = all(bool(_equal(values[:1], np.array([prev], dtype=values.dtype), is_float)[0])
-                      for values, is_float, prev in zip(keys, float_key, carry["key"]))
+    same = _same_key_as_previous(keys, float_key)
+    if carry["key"] is not None:
+        first = [arr[0].as_py() for arr in keys]
+        same[0] = all(_scalar_equal(x, y, f) for x, y, f in zip(first, carry["key"], float_key))
     prev_t = np.empty_like(times)
     prev_t[1:] = times[:-1]
     prev_t[0] = carry["time"] if carry["time"] is not None else times[0]
@@ -65,7 +80,7 @@ def _fold_keep(keys: list[np.ndarray], float_key: list[bool], times: np.ndarray,
     kept_idx = np.flatnonzero(keep)
     if len(kept_idx):
         carry["last_kept"] = int(times[kept_idx[-1]])
-    carry["key"] = [values[-1] for values in keys]
+    carry["key"] = [arr[len(arr) - 1].as_py() for arr in keys]
     carry["time"] = int(times[-1])
     return keep
 
@@ -99,7 +114,7 @@ def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, tiebr
             if batch.num_rows == 0:
                 continue
             names = batch.schema.names
-            key_arrays = [batch.column(names.index(n)).to_numpy(zero_copy_only=False) for n in norm]
+            key_arrays = [batch.column(names.index(n)) for n in norm]
             times = batch.column(names.index("__t")).to_numpy(zero_copy_only=False).astype("int64")
             keep = _fold_keep(key_arrays, float_key, times, expiry, carry)
             yield batch.filter(pa.array(keep))

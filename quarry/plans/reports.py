@@ -17,7 +17,7 @@ from quarry.functions.time import floor_hour
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
 from quarry.session import work_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_spread, read_table
 
 REPORT_KEYS = ["location_id"]
 RETENTION_SECONDS = 3600
@@ -29,7 +29,7 @@ MESSAGE_COLUMNS = ["message_id", "sent_at", "sensor_id", "location_id", "tempera
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "measurement_messages")
+    return read_spread(spark, folder, "measurement_messages")
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from quarry.functions.time import floor_hour, floor_minute
 from quarry.operators import sensors as ops
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
-from quarry.session import work_path
+from quarry.session import run_concurrently, work_path
 from quarry.sinks.tables import read_versioned, stage, write_versioned
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_spread, read_table
 
 # Quantiles reported per location and the rank accuracy of the estimate.
 QUANTILES = (0.5, 0.9, 0.99)
@@ -28,7 +28,7 @@ HOT_SENSOR_SHARE = 0.01
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_events")
+    return read_spread(spark, folder, "sensor_events")
 
 
 def _registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,14 +97,19 @@ def sensor_intake(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out = out_dir or work_path(spark, "sensor_intake")
     events = _events(spark, folder)
-    ops.rejects(events).write.mode("overwrite").parquet(f"{out}/rejects")
     dedup = _dedup(spark, folder)
-    rows = stage(_intake(spark, folder, dedup), "sensor_intake")
-    ops.measurement_messages(rows).select("message").write.mode("overwrite").text(f"{out}/measurements")
-    ops.alerts(rows).write.mode("overwrite").parquet(f"{out}/alerts")
-    write_versioned(ops.registry_update(_registry(spark, folder), dedup), f"{out}/registry")
+    rows = _intake(spark, folder, dedup)
     rows.write.mode("overwrite").parquet(f"{out}/intake")
-    return spark.read.parquet(f"{out}/intake")
+    rows = spark.read.parquet(f"{out}/intake")
+    run_concurrently({
+        "rejects": lambda: ops.rejects(events).write.mode("overwrite").parquet(f"{out}/rejects"),
+        "measurements": lambda: ops.measurement_messages(rows).select("message")
+        .write.mode("overwrite").text(f"{out}/measurements"),
+        "alerts": lambda: ops.alerts(rows).write.mode("overwrite").parquet(f"{out}/alerts"),
+        "registry": lambda: write_versioned(ops.registry_update(_registry(spark, folder), dedup),
+                                            f"{out}/registry"),
+    })
+    return rows
 
 
 def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from quarry.functions.survey import MISSING_SENTINELS, lenient_int, snake_case, split_list
 from quarry.operators import checks
 from quarry.operators.numbering import dense_ids
-from quarry.session import work_path
+from quarry.session import run_concurrently, work_path
 from quarry.sinks.tables import path_exists, write_text
 from quarry.sources.tables import read_table
 
@@ -116,13 +116,24 @@ def names_of(rows: DataFrame, *list_cols: str) -> DataFrame:
     return rows.select(elems.alias("name")).filter(F.col("name").isNotNull()).distinct()
 
 
+def dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three dimensions, numbered together with one sort and one staged table."""
+    tagged = (rows.select(F.lit("countries").alias("dim"), F.col("country").alias("name"))
+              .unionByName(names_of(rows, "language_have_worked_with", "language_want_to_work_with")
+                           .select(F.lit("languages").alias("dim"), "name"))
+              .unionByName(names_of(rows, "database_have_worked_with", "database_want_to_work_with")
+                           .select(F.lit("databases").alias("dim"), "name"))
+              .distinct())
+    numbered = dense_ids(tagged, "name", group_col="dim")
+    return {d: numbered.filter(F.col("dim") == d).select("id", "name")
+            for d in ("countries", "languages", "databases")}
+
+
 def normalize(processed: DataFrame) -> dict[str, DataFrame]:
     """The eight normalised tables from the processed table."""
     rows = complete(processed)
-    countries = dense_ids(rows.select(F.col("country").alias("name")).distinct(), "name")
-    languages = dense_ids(names_of(rows, "language_have_worked_with", "language_want_to_work_with"), "name")
-    databases = dense_ids(names_of(rows, "database_have_worked_with", "database_want_to_work_with"), "name")
-    dims = {"countries": countries, "languages": languages, "databases": databases}
+    dims = dimensions(rows)
+    countries = dims["countries"]
     answers = (rows.join(countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")),
                          "country", "left")
                .select(F.col("response_id").alias("id"), "years_code", "years_code_pro", "country_id",
@@ -170,12 +181,13 @@ class CheckFailed(RuntimeError):
 
 def check_tables(tables: dict[str, DataFrame], max_rows: int = 1000) -> None:
     """Fail with (up to ``max_rows`` of) the violating rows if any check finds one."""
-    bad_keys = key_violations(tables).limit(max_rows).collect()
-    if bad_keys:
-        raise CheckFailed("key checks failed", bad_keys)
-    bad_fks = fk_orphans(tables).limit(max_rows).collect()
-    if bad_fks:
-        raise CheckFailed("foreign-key checks failed", bad_fks)
+    found = run_concurrently({
+        "keys": lambda: key_violations(tables).limit(max_rows).collect(),
+        "foreign keys": lambda: fk_orphans(tables).limit(max_rows).collect(),
+    })
+    for what in ("keys", "foreign keys"):
+        if found[what]:
+            raise CheckFailed(f"{what} checks failed", found[what])
 
 
 def write_processed(processed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -191,17 +203,25 @@ def run_etl(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
     The processed table is written first and read back, so all normalised
     tables derive from one stored copy (ids are the response ids, assigned
-    once).  The checks run on the normalised tables before any of them is
-    written; each table then goes to its own folder, overwriting.
+    once).  The normalised tables are kept in memory (spilling to disk) while
+    the checks run; only if every check passes is each table written to its
+    own folder, overwriting.
     """
+    from pyspark import StorageLevel
+
     spark = raw.sparkSession
     processed = write_processed(ingest(raw), f"{out_dir}/processed")
-    tables = normalize(processed)
-    check_tables(tables)
-    written = {"processed": processed}
-    for name in TABLE_ORDER:
-        tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/{name}")
+    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in normalize(processed).items()}
+    try:
+        check_tables(tables)
+        run_concurrently({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(f"{out_dir}/{n}"))
+                          for name in TABLE_ORDER})
+        written = {"processed": processed}
+        for name in TABLE_ORDER:
+            written[name] = spark.read.parquet(f"{out_dir}/{name}")
+    finally:
+        for df in tables.values():
+            df.unpersist()
     return written
 
 

@@ -99,3 +99,25 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def run_concurrently(actions: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from driver threads; returns their results by name.
+
+    Small outputs are latency bound, so submitting them together keeps the
+    cluster busy instead of waiting on one job at a time.  The first failure
+    is raised after all actions finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    results, errors = {}, []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(actions) or 1))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        for name, fut in futures.items():
+            try:
+                results[name] = fut.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results

@@ -42,3 +42,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when the scan yields fewer partitions.
+
+    A table stored as a few large row groups is read by as many tasks as it
+    has row groups; CPU-heavy parsing after the scan would then use only those
+    tasks.  Large inputs already have many more splits than cores and are left
+    alone, so no shuffle is added where it would not pay for itself.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``: for tables whose rows need heavy parsing."""
+    return spread(read_table(spark, folder, name))
