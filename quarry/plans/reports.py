@@ -146,6 +146,22 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str,
         F.col("_q")[2].alias("p99"))
 
 
+
+def message_delay_hourly(spark: SparkSession, folder: str,
+                         retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
+    """Queue delay (sent_at minus measurement time) per location and measurement hour.
+
+    Shows how late messages reach the queue, to size the retention period and
+    the streaming lateness: count, mean and maximum delay in seconds, and how
+    many messages waited longer than ``retention_seconds``.
+    """
+    rows = _timed(spark, folder)
+    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("sent_at")) / F.lit(1e6)
+    return rows.groupBy("location_id", floor_hour(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.count_if(delay > F.lit(float(retention_seconds))).alias("n_over_retention"))
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) -----------------------
 
 _PARSED_MESSAGES_CTE = r"""
@@ -251,3 +267,10 @@ def parse_iso_timestamp_col(name: str):
     from quarry.functions.time import parse_iso_timestamp
 
     return parse_iso_timestamp(F.col(name))
+
+MESSAGE_DELAY_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
+SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
+       avg(date_diff('microsecond', ts, sent_at) / 1e6) AS mean_delay_seconds,
+       max(date_diff('microsecond', ts, sent_at) / 1e6) AS max_delay_seconds,
+       count(*) FILTER (WHERE date_diff('microsecond', ts, sent_at) / 1e6 > 3600) AS n_over_retention
+FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2"""

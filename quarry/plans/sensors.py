@@ -245,3 +245,9 @@ def registry_daily_replay(spark: SparkSession, folder: str, state_dir: str | Non
         F.count(F.lit(1)).alias("n_sensors"), F.count_if(F.col("working_ok")).alias("n_working"),
         F.count_if(~F.col("working_ok")).alias("n_broken"),
         F.count_if(F.col("working_ok").isNull()).alias("n_unknown"))
+
+
+def reject_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw rows per arrival day and reason (copies of a seq counted once)."""
+    rej = ops.rejects(_events(spark, folder))
+    return rej.groupBy(F.to_date("received_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n_rows"))

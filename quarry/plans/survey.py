@@ -246,9 +246,14 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return normalize(_processed(spark, folder))
 
 
-def survey_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed table, written with its declared schema (a rerun replaces it)."""
-    return write_processed(_processed(spark, folder), work_path(spark, "survey", "processed"))
+def survey_ingest(spark: SparkSession, folder: str, table: str = "survey_processed") -> DataFrame:
+    """Processed table, written as a catalog table with its declared schema (a rerun replaces it)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from quarry.sources.files import write_catalog_table
+
+    return write_catalog_table(_processed(spark, folder), table, _parse_datatype_string(PROCESSED_SCHEMA),
+                               work_path(spark, "survey", "processed"))
 
 
 def survey_rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,25 +360,24 @@ def survey_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None =
     return back.select(*names)
 
 
-def survey_table_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Any ten rows of the processed table through SQL."""
-    processed = survey_ingest(spark, folder)
-    view = "survey_processed_preview"
-    processed.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM {view} LIMIT 10")
+def survey_table_preview(spark: SparkSession, folder: str, table: str = "survey_processed") -> DataFrame:
+    """Any ten rows of the registered processed table through SQL."""
+    survey_ingest(spark, folder, table)
+    return spark.sql(f"SELECT * FROM {table} LIMIT 10")
 
 
 def survey_raw_register(spark: SparkSession, folder: str, table: str = "survey_raw") -> DataFrame:
     """Register the raw CSV files under ``folder`` (searched recursively) as a catalog table.
 
-    Columns are inferred from the files; the folder each file sits in is kept
-    as ``source_folder``.  Re-running on the same folder refreshes the table.
+    Columns are inferred from the files and the table points at them; running
+    it again refreshes the columns.  ``source_folder`` names the folder each
+    row's file sits in (such as the survey year).
     """
-    df = (spark.read.option("header", True).option("inferSchema", True).option("escape", "\\")
-          .option("multiLine", True).option("recursiveFileLookup", True).csv(folder))
-    df = df.withColumn("source_folder", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1))
-    df.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    from quarry.sources.files import register_csv_folder
+
+    registered = register_csv_folder(spark, folder, table)
+    return registered.withColumn("source_folder",
+                                 F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1))
 
 
 def merge_dimension(existing: DataFrame, names: DataFrame, year: int) -> DataFrame:

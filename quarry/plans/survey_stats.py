@@ -111,7 +111,7 @@ def language_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     links = (rows.select("survey_year",
                          F.explode(F.array_distinct("language_have_worked_with")).alias("language"))
              .groupBy("survey_year", "language").agg(F.count(F.lit(1)).alias("n_have")))
-    return links.join(F.broadcast(per_year), "survey_year").select(
+    return links.join(per_year, "survey_year").select(
         "survey_year", "language", "n_have", (F.col("n_have") / F.col("_n")).alias("share"))
 
 

@@ -28,7 +28,7 @@ CASES = [
 def test_matches_reference_sql(spark, duck, scale, name, query, sql, tables):
     folder = data_dir(scale)
     register_views(duck, folder, tables)
-    assert_same(rows_of(query(spark, folder), 5), duck_rows(duck, sql, 5), f"{name}@{scale}")
+    assert_same(rows_of(query(spark, folder)), duck_rows(duck, sql), f"{name}@{scale}", rel=1e-5, abs_=1e-6)
 
 
 def test_pooling_golden(spark):

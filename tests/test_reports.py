@@ -22,6 +22,7 @@ CASES = [
     ("retention_cutoff", r.retention_cutoff, r.RETENTION_CUTOFF_SQL),
     ("location_report_runs", r.location_report_runs, r.REPORT_RUNS_SQL),
     ("location_hourly_temperature", r.location_hourly_temperature, r.HOURLY_TEMPERATURE_SQL),
+    ("message_delay_hourly", r.message_delay_hourly, r.MESSAGE_DELAY_SQL),
 ]
 
 

@@ -271,3 +271,13 @@ def test_parse_edge_values(spark):
         "missing_field", "missing_field", "bad_value", "bad_json", "bad_json", "bad_json", "missing_field",
         "bad_value"]
     assert got[13].value == float("-inf") and got[13].reason is None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reject_reasons_daily(spark, ref, scale):
+    per = {}
+    for seq, received_at, body, reason in ref[scale].rejects.values():
+        key = (received_at.date(), reason)
+        per[key] = per.get(key, 0) + 1
+    expected = [(*k, v) for k, v in per.items()]
+    assert_same(rows_of(S.reject_reasons_daily(spark, data_dir(scale))), _sorted(expected), "reject_reasons_daily")
