@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import sensor as S
+from quarry.functions.time import epoch_micros
 from quarry.operators.dedup import drop_repeats_within
 
 DEDUP_KEYS = ("sensor_id", "location_id", "value")
@@ -84,13 +85,35 @@ def start_state(sensor_ids: DataFrame, registry: DataFrame) -> DataFrame:
                          starts_working(registered, F.col("working_ok")).alias("starts_working"))
 
 
+# Readings are ordered by (received_at, seq); both fit one decimal(38, 0) key:
+# microseconds * 10^20 + (seq + 2^63), the second part always in [0, 10^20).
+_SEQ_SCALE = 10 ** 20
+_SEQ_OFFSET = 2 ** 63
+
+
+def _dec(n: int) -> F.Column:
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
+def _order_key(received_at: F.Column, seq: F.Column) -> F.Column:
+    micros = epoch_micros(received_at).cast("decimal(38,0)")
+    return micros * _dec(_SEQ_SCALE) + (seq.cast("decimal(38,0)") + _dec(_SEQ_OFFSET))
+
+
 def sensor_summary(dedup: DataFrame) -> DataFrame:
-    """Per sensor: kept rows and the first out-of-range reading (the trip) if any."""
+    """Per sensor: kept rows and the first out-of-range reading (trip time and seq), if any.
+
+    The trip is the minimum of a numeric (time, seq) key, so the aggregate is
+    hash-based with map-side combining.
+    """
     bad = ~S.in_valid_range(F.col("value"))
-    trip = F.min(F.when(bad, F.struct(
-        F.col("received_at").alias("at"), F.col("seq").alias("seq"),
-        F.col("location_id").alias("location_id"), F.col("value").alias("value"))))
-    return dedup.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_kept"), trip.alias("trip"))
+    key = F.min(F.when(bad, _order_key(F.col("received_at"), F.col("seq"))))
+    agg = dedup.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_kept"),
+                                         F.min(F.when(bad, F.col("received_at"))).alias("_at"),
+                                         key.alias("_key"))
+    seq = (F.pmod(F.col("_key"), _dec(_SEQ_SCALE)) - _dec(_SEQ_OFFSET)).cast("bigint")
+    trip = F.when(F.col("_key").isNotNull(), F.struct(F.col("_at").alias("at"), seq.alias("seq")))
+    return agg.select("sensor_id", "n_kept", trip.alias("trip"))
 
 
 def sensor_state(dedup: DataFrame, registry: DataFrame) -> DataFrame:

@@ -166,15 +166,18 @@ def broken_sensors_by_location(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_first_failure(spark: SparkSession, folder: str) -> DataFrame:
     """For sensors that trip during the input: the tripping reading and the cost afterwards."""
     dedup = _dedup(spark, folder)
-    state = ops.sensor_state(dedup, _registry(spark, folder))
-    tripped = state.filter(F.col("starts_working") & F.col("trip").isNotNull())
-    latched = ops.latch_readings(dedup, _registry(spark, folder))
+    registry = _registry(spark, folder)
+    state = ops.sensor_state(dedup, registry)
+    tripped = state.filter(F.col("starts_working") & F.col("trip").isNotNull()).select(
+        "sensor_id", F.col("trip.seq").alias("trip_seq"), F.col("trip.at").alias("tripped_at"))
+    trip_rows = dedup.select(F.col("seq").alias("trip_seq"), F.col("location_id").alias("trip_location"),
+                             F.col("value").alias("trip_value"))
+    latched = ops.latch_readings(dedup, registry)
     counts = latched.groupBy("sensor_id").agg(F.count_if(F.col("accepted")).alias("n_accepted"),
                                               F.count_if(~F.col("accepted")).alias("n_rejected"))
-    return tripped.join(counts, "sensor_id").select(
-        "sensor_id", F.col("trip.seq").alias("trip_seq"), F.col("trip.at").alias("tripped_at"),
-        F.col("trip.location_id").alias("trip_location"), F.col("trip.value").alias("trip_value"),
-        "n_accepted", "n_rejected")
+    return (tripped.join(trip_rows, "trip_seq").join(counts, "sensor_id")
+            .select("sensor_id", "trip_seq", "tripped_at", "trip_location", "trip_value",
+                    "n_accepted", "n_rejected"))
 
 
 def sensor_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
