@@ -39,15 +39,20 @@ def parse_events(events: DataFrame) -> DataFrame:
     )
 
 
-def readings(events: DataFrame) -> DataFrame:
-    """Readable rows (copies of a seq included): seq, received_at, sensor_id, location_id, value."""
-    return (parse_events(events).filter(F.col("reason").isNull())
+def readings(events: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Readable rows (copies of a seq included): seq, received_at, sensor_id, location_id, value.
+
+    ``parsed`` may pass an already parsed (``parse_events``) table to avoid parsing twice.
+    """
+    rows = parsed if parsed is not None else parse_events(events)
+    return (rows.filter(F.col("reason").isNull())
             .select("seq", "received_at", "sensor_id", "location_id", "value"))
 
 
-def rejects(events: DataFrame) -> DataFrame:
+def rejects(events: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Unreadable rows, one per seq, with the reason."""
-    return (parse_events(events).filter(F.col("reason").isNotNull())
+    rows = parsed if parsed is not None else parse_events(events)
+    return (rows.filter(F.col("reason").isNotNull())
             .select("seq", "received_at", "body", "reason")
             .distinct())
 

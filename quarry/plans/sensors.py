@@ -95,20 +95,27 @@ def sensor_intake(spark: SparkSession, folder: str, out_dir: str | None = None)
     ``registry`` (versioned) and ``intake``.  Every output is written in
     overwrite mode, so a rerun on the same input writes the same files.
     """
+    from pyspark import StorageLevel
+
     out = out_dir or work_path(spark, "sensor_intake")
     events = _events(spark, folder)
-    dedup = _dedup(spark, folder)
-    rows = _intake(spark, folder, dedup)
-    rows.write.mode("overwrite").parquet(f"{out}/intake")
-    rows = spark.read.parquet(f"{out}/intake")
-    run_concurrently({
-        "rejects": lambda: ops.rejects(events).write.mode("overwrite").parquet(f"{out}/rejects"),
-        "measurements": lambda: ops.measurement_messages(rows).select("message")
-        .write.mode("overwrite").text(f"{out}/measurements"),
-        "alerts": lambda: ops.alerts(rows).write.mode("overwrite").parquet(f"{out}/alerts"),
-        "registry": lambda: write_versioned(ops.registry_update(_registry(spark, folder), dedup),
-                                            f"{out}/registry"),
-    })
+    # Parsed once, used for both the readings and the quarantine.
+    parsed = ops.parse_events(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dedup = stage(ops.dedup_readings(ops.readings(events, parsed)), "reading_dedup")
+        rows = _intake(spark, folder, dedup)
+        rows.write.mode("overwrite").parquet(f"{out}/intake")
+        rows = spark.read.parquet(f"{out}/intake")
+        run_concurrently({
+            "rejects": lambda: ops.rejects(events, parsed).write.mode("overwrite").parquet(f"{out}/rejects"),
+            "measurements": lambda: ops.measurement_messages(rows).select("message")
+            .write.mode("overwrite").text(f"{out}/measurements"),
+            "alerts": lambda: ops.alerts(rows).write.mode("overwrite").parquet(f"{out}/alerts"),
+            "registry": lambda: write_versioned(ops.registry_update(_registry(spark, folder), dedup),
+                                                f"{out}/registry"),
+        })
+    finally:
+        parsed.unpersist()
     return rows
 
 

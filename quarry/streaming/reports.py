@@ -22,6 +22,7 @@ DRAIN_DEDUP_DELAY = "1 hour"
 REPORT_LATENESS = "4 hours"
 MESSAGE_COLUMNS = ("message_id bigint, sent_at timestamp_ntz, sensor_id string, location_id string, "
                    "temperature double, status string, timestamp string")
+REPORT_COLUMNS = "location_id string, minute timestamp_ntz, temperature double, n_readings bigint"
 MEANS_COLUMNS = ("location_id string, minute timestamp_ntz, mean_temperature double, n_messages bigint, "
                  "n_readings bigint")
 
@@ -45,6 +46,34 @@ def run_drain_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     run_available(unique.writeStream.foreachBatch(drain_batch_writer(out_dir)), checkpoint_dir)
 
 
+def report_runs_writer(out_dir: str):
+    """foreachBatch function: the gap-filled minute report of exactly the messages this run drained."""
+    from quarry.plans.reports import minute_report
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out_dir}/batch_id={int(batch_id)}"
+        minute_report(batch).write.mode("overwrite").parquet(target)
+        write_text(batch.sparkSession, f"{target}/_DONE", str(batch_id))
+
+    return write
+
+
+def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                           max_files_per_trigger: int | None = None,
+                           dedup_delay: str = DRAIN_DEDUP_DELAY) -> None:
+    """Incremental report: each run drains new messages once and reports only them.
+
+    Locations are filled from their first to their last minute within the run;
+    a minute whose messages arrive in two runs appears in both, tagged with
+    each run's ``batch_id``.
+    """
+    msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
+    unique = (msgs.withColumn("_et", event_time(F.col("sent_at")))
+              .withWatermark("_et", dedup_delay)
+              .dropDuplicatesWithinWatermark(["message_id"]).drop("_et"))
+    run_available(unique.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir)
+
+
 def minute_means_stream(messages: DataFrame, lateness: str = REPORT_LATENESS) -> DataFrame:
     """Streaming messages -> (location_id, minute, mean, n_messages, n_readings), append mode."""
     timed = (messages.withColumn("ts", parse_iso_timestamp(F.col("timestamp")))

@@ -170,3 +170,25 @@ def test_scoring_stream_one_per_request(spark, tmp_path):
     assert len(got) == len(reqs)
     for r in got:
         assert r.trace_id and len(r.trace_id) == 16
+
+
+def test_report_runs_stream_reports_each_run_alone(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    msgs = load(folder, "measurement_messages")
+    msgs.sort(key=lambda m: m["sent_at"])
+    schema = pq.read_schema(f"{folder}/measurement_messages.parquet")
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    parts = chunks(msgs, 3)
+    for i, part in enumerate(parts):
+        deliver(part, schema, source, i)
+        rs.run_report_runs_stream(spark, source, out, ckpt, max_files_per_trigger=1)
+    got = read_batches(spark, out, rs.REPORT_COLUMNS)
+    runs = sorted({r.batch_id for r in got.select("batch_id").collect()})
+    assert len(runs) == len(parts)
+    seen = set()
+    for run, part in zip(runs, parts):
+        ids = {m["message_id"] for m in part} - seen
+        seen |= ids
+        batch = read_table(spark, folder, "measurement_messages").filter(F.col("message_id").isin(list(ids)))
+        expected = R.minute_report(batch)
+        assert_same(rows_of(got.filter(F.col("batch_id") == run).drop("batch_id")), rows_of(expected), f"run {run}")
