@@ -75,3 +75,34 @@ def test_report_has_no_holes(spark, minutes, parts):
     filled = {(r.location_id, r.minute) for r in report if r.n_readings > 0}
     assert filled == {(loc, (T0 + dt.timedelta(minutes=m)).replace(second=0))
                       for (_, loc, _, _), m in zip(rows, minutes)}
+
+
+token = st.sampled_from(["Go", "go", "Go ", "", "Rust", "C#", "Élan", "SQL"])
+token_list = st.lists(token, min_size=1, max_size=9)
+
+
+@settings(max_examples=5, deadline=None)
+@given(lists=st.lists(st.tuples(token_list, token_list), min_size=1, max_size=12))
+def test_bridges_rebuild_token_sets(spark, lists):
+    from quarry.plans import survey as S
+
+    rows = [(i + 1, "3", "2", "Chile", "Master", ";".join(have), "PostgreSQL", ";".join(want), "Redis")
+            for i, (have, want) in enumerate(lists)]
+    schema = ("ResponseId bigint, YearsCode string, YearsCodePro string, Country string, EdLevel string, "
+              "LanguageHaveWorkedWith string, DatabaseHaveWorkedWith string, LanguageWantToWorkWith string, "
+              "DatabaseWantToWorkWith string")
+    raw = spark.createDataFrame(rows, schema)
+    tables = S.normalize(S.ingest(raw))
+    names = {r.id: r.name for r in tables["languages"].collect()}
+    assert sorted(names) == list(range(1, len(names) + 1))
+    assert [names[i] for i in sorted(names)] == sorted(names.values(), key=lambda s: s.encode())
+    have = {}
+    for r in tables["answer_languages_have"].collect():
+        have.setdefault(r.answer_id, set()).add(names[r.language_id])
+    for i, (h, w) in enumerate(lists):
+        joined = ";".join(h)
+        if joined in ("NA", "") or ";".join(w) in ("NA", ""):
+            assert i + 1 not in have  # a list that reads as missing drops the answer
+            continue
+        assert have.get(i + 1) == set(joined.split(";"))
+    assert S.fk_orphans(tables).count() == 0 and S.key_violations(tables).count() == 0
