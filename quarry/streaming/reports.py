@@ -37,13 +37,15 @@ def drain_batch_writer(out_dir: str):
 
 
 def run_drain_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, dedup_delay: str = DRAIN_DEDUP_DELAY) -> None:
+                     max_files_per_trigger: int | None = None, dedup_delay: str = DRAIN_DEDUP_DELAY,
+                     state_partitions: int | None = None) -> None:
     """Drain new messages once each; copies of a message_id (same sent_at) are dropped."""
     msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
     unique = (msgs.withColumn("_et", event_time(F.col("sent_at")))
               .withWatermark("_et", dedup_delay)
               .dropDuplicatesWithinWatermark(["message_id"]).drop("_et"))
-    run_available(unique.writeStream.foreachBatch(drain_batch_writer(out_dir)), checkpoint_dir)
+    run_available(unique.writeStream.foreachBatch(drain_batch_writer(out_dir)), checkpoint_dir,
+                  state_partitions=state_partitions)
 
 
 def report_runs_writer(out_dir: str):
@@ -60,7 +62,8 @@ def report_runs_writer(out_dir: str):
 
 def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None,
-                           dedup_delay: str = DRAIN_DEDUP_DELAY) -> None:
+                           dedup_delay: str = DRAIN_DEDUP_DELAY,
+                           state_partitions: int | None = None) -> None:
     """Incremental report: each run drains new messages once and reports only them.
 
     Locations are filled from their first to their last minute within the run;
@@ -71,7 +74,8 @@ def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     unique = (msgs.withColumn("_et", event_time(F.col("sent_at")))
               .withWatermark("_et", dedup_delay)
               .dropDuplicatesWithinWatermark(["message_id"]).drop("_et"))
-    run_available(unique.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir)
+    run_available(unique.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir,
+                  state_partitions=state_partitions)
 
 
 def minute_means_stream(messages: DataFrame, lateness: str = REPORT_LATENESS) -> DataFrame:
@@ -89,9 +93,10 @@ def minute_means_stream(messages: DataFrame, lateness: str = REPORT_LATENESS) ->
 
 
 def run_minute_report_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                             max_files_per_trigger: int | None = None, lateness: str = REPORT_LATENESS) -> None:
+                             max_files_per_trigger: int | None = None, lateness: str = REPORT_LATENESS,
+                             state_partitions: int | None = None) -> None:
     """Append closed minutes to a Parquet file sink (exactly once through its commit log)."""
     msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
     means = minute_means_stream(msgs, lateness)
     run_available(means.writeStream.format("parquet").outputMode("append").option("path", out_dir),
-                  checkpoint_dir)
+                  checkpoint_dir, state_partitions=state_partitions)

@@ -51,7 +51,9 @@ def score_requests(requests: DataFrame, loader: Callable = functools.partial(has
 
 
 def run_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       state_partitions: int | None = None) -> None:
     """Score every request that has arrived; results go to a Parquet file sink (exactly once)."""
     reqs = file_stream(spark, source_dir, SCHEMAS["embed_requests"], max_files_per_trigger)
-    run_available(score_requests(reqs).writeStream.format("parquet").option("path", out_dir), checkpoint_dir)
+    run_available(score_requests(reqs).writeStream.format("parquet").option("path", out_dir), checkpoint_dir,
+                  state_partitions=state_partitions)
