@@ -100,3 +100,11 @@ def run_minute_report_stream(spark: SparkSession, source_dir: str, out_dir: str,
     means = minute_means_stream(msgs, lateness)
     run_available(means.writeStream.format("parquet").outputMode("append").option("path", out_dir),
                   checkpoint_dir, state_partitions=state_partitions)
+
+
+def read_minute_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closed minutes emitted so far, gap-filled per location at read time."""
+    from quarry.operators.timeseries import gap_filled_report
+
+    means = spark.read.schema(MEANS_COLUMNS).parquet(out_dir)
+    return gap_filled_report(means, ["location_id"])

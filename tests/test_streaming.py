@@ -139,6 +139,9 @@ def test_minute_report_stream_equals_batch_means(spark, tmp_path):
     rs.run_minute_report_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     got = spark.read.schema(rs.MEANS_COLUMNS).parquet(out).filter(F.col("location_id") != "~tick")
     assert_same(rows_of(got), rows_of(R.location_minute_means(spark, folder)), "minute stream")
+    filled = rs.read_minute_report(spark, out).filter(F.col("location_id") != "~tick")
+    assert_same(rows_of(filled), rows_of(R.minute_report(read_table(spark, folder, "measurement_messages"))),
+                "filled on read")
 
 
 def test_drain_stream_once_each(spark, tmp_path):
