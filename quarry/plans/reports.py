@@ -261,13 +261,6 @@ SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
        max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature
 FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
-
-def parse_iso_timestamp_col(name: str):
-    """The measurement time parser, as used by these jobs."""
-    from quarry.functions.time import parse_iso_timestamp
-
-    return parse_iso_timestamp(F.col(name))
-
 MESSAGE_DELAY_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
 SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
        avg(date_diff('microsecond', ts, sent_at) / 1e6) AS mean_delay_seconds,

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.time import parse_iso_timestamp
 from quarry.operators import timeseries as ts
 from quarry.plans import reports as r
 
@@ -70,7 +71,7 @@ def test_timestamp_parsing_edges(spark):
              "2026-03-04T10:12:33.5-05:00", "", "n/a", "2026-13-45T99:00:00", "yesterday", None,
              "2026-02-30 10:00:00", "2026-03-04T10:12:33.1234567", " 2026-03-04 10:12:33"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [x[0] for x in df.select(r.parse_iso_timestamp_col("t")).collect()]
+    got = [x[0] for x in df.select(parse_iso_timestamp(F.col("t"))).collect()]
     assert got[:4] == [dt.datetime(2026, 3, 4, 10, 12, 33, 123456), dt.datetime(2026, 3, 4, 10, 12, 33),
                        dt.datetime(2026, 3, 4, 10, 12, 33), dt.datetime(2026, 3, 4, 10, 12, 33, 500000)]
     assert got[4:] == [None] * 8
