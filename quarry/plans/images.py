@@ -1,8 +1,10 @@
 """Image jobs over ``image_files`` (decoded files in Spark's image layout).
 
 Selection is a JVM filter; per-image tensor work runs in ``mapInPandas`` with
-NumPy, a few images per Arrow batch (one output tensor is about 600 KB), so a
-task never holds more than a small batch of images in memory.
+NumPy.  Input batches are capped in bytes by Spark
+(``spark.sql.execution.arrow.maxBytesPerBatch``) and results are yielded every
+``IMAGES_PER_BATCH`` images (one 224x224 tensor is about 600 KB), so a task
+never holds more than a small batch of tensors in memory.
 """
 
 from __future__ import annotations
@@ -45,28 +47,32 @@ def select_images(files: DataFrame, suffix: str = IMAGE_SUFFIX) -> DataFrame:
     return files.filter(F.col("path").endswith(suffix)).withColumn("decodable", F.col("height") > 0)
 
 
-def _small_batches(spark: SparkSession) -> None:
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > IMAGES_PER_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(IMAGES_PER_BATCH))
+def _tensor_chunks(pdf: pd.DataFrame, to_tensor) -> Iterator[pd.DataFrame]:
+    """Apply ``to_tensor(row)`` to each image, yielding every ``IMAGES_PER_BATCH`` results."""
+    paths, shapes, datas = [], [], []
+    for row in pdf.itertuples(index=False):
+        t = to_tensor(row)
+        paths.append(row.path)
+        shapes.append(np.array(t.shape, dtype=np.int32))
+        datas.append(t.reshape(-1))
+        if len(paths) == IMAGES_PER_BATCH:
+            yield pd.DataFrame({"path": paths, "shape": shapes, "data": datas})
+            paths, shapes, datas = [], [], []
+    if paths:
+        yield pd.DataFrame({"path": paths, "shape": shapes, "data": datas})
 
 
 def _normalize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_tensor(row):
+        return im.normalize_chw(im.to_rgb_hwc(row.data, row.height, row.width, row.n_channels))
+
     for pdf in batches:
-        shapes, datas = [], []
-        for row in pdf.itertuples(index=False):
-            rgb = im.to_rgb_hwc(row.data, row.height, row.width, row.n_channels)
-            t = im.normalize_chw(rgb)
-            shapes.append(np.array(t.shape, dtype=np.int32))
-            datas.append(t.reshape(-1))
-        yield pd.DataFrame({"path": pdf["path"].to_numpy(), "shape": shapes, "data": datas})
+        yield from _tensor_chunks(pdf, to_tensor)
 
 
 def normalize_images(selected: DataFrame) -> DataFrame:
     """Decodable images -> (path, shape [3, H, W], normalised float data), at their own size."""
-    spark = selected.sparkSession
-    ship_package(spark)
-    _small_batches(spark)
+    ship_package(selected.sparkSession)
     ok = selected.filter(F.col("height") > 0).select("path", "height", "width", "n_channels", "data")
     return ok.mapInPandas(_normalize_batches, TENSOR_SCHEMA)
 
@@ -94,21 +100,17 @@ def augment_one(rgb: np.ndarray, rng: np.random.Generator, size=OUTPUT_SIZE, hfl
 
 
 def _augment_batches(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    def to_tensor(row):
+        rng = np.random.default_rng(_seed_for(seed, row.path))
+        return augment_one(im.to_rgb_hwc(row.data, row.height, row.width, row.n_channels), rng)
+
     for pdf in batches:
-        shapes, datas = [], []
-        for row in pdf.itertuples(index=False):
-            rng = np.random.default_rng(_seed_for(seed, row.path))
-            t = augment_one(im.to_rgb_hwc(row.data, row.height, row.width, row.n_channels), rng)
-            shapes.append(np.array(t.shape, dtype=np.int32))
-            datas.append(t.reshape(-1))
-        yield pd.DataFrame({"path": pdf["path"].to_numpy(), "shape": shapes, "data": datas})
+        yield from _tensor_chunks(pdf, to_tensor)
 
 
 def augment_images(selected: DataFrame, seed: int = 0) -> DataFrame:
     """Decodable images -> augmented (path, shape [3, 224, 224], data); seeded per (seed, path)."""
-    spark = selected.sparkSession
-    ship_package(spark)
-    _small_batches(spark)
+    ship_package(selected.sparkSession)
     ok = selected.filter(F.col("height") > 0).select("path", "height", "width", "n_channels", "data")
     return ok.mapInPandas(functools.partial(_augment_batches, seed=seed), TENSOR_SCHEMA)
 
