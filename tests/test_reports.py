@@ -109,3 +109,41 @@ def test_spine_rejects_huge_span(spark):
     means = ts.minute_means(ts.parse_measurements(df), ["location_id"])
     with pytest.raises(Exception, match="time spine wider"):
         ts.time_spine(means, ["location_id"]).count()
+
+
+def _usable_by_group(spark, folder, hourly):
+    rows = r.measurement_parse(spark, folder).filter(F.col("ts").isNotNull()).collect()
+    groups = {}
+    for x in rows:
+        key = (x.location_id, x.ts.replace(minute=0, second=0, microsecond=0)) if hourly else x.location_id
+        groups.setdefault(key, []).append(x)
+    return groups
+
+
+def test_approx_distinct_within_bound(spark):
+    folder = data_dir("sf0.01")
+    groups = _usable_by_group(spark, folder, hourly=True)
+    got = {(x.location_id, x.hour): x.n_sensors_est for x in r.approx_distinct_sensors_hourly(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for k, rows in groups.items():
+        exact = len({x.sensor_id for x in rows})
+        assert abs(got[k] - exact) <= 0.05 * exact
+
+
+def test_approx_quantiles_within_rank_bound(spark):
+    import math as m
+
+    folder = data_dir("sf0.01")
+    groups = _usable_by_group(spark, folder, hourly=False)
+    got = {x.location_id: x for x in r.approx_temperature_quantiles(spark, folder).collect()}
+    for loc, rows in groups.items():
+        temps = sorted(x.temperature for x in rows if x.temperature is not None and not m.isnan(x.temperature))
+        if not temps:
+            assert loc not in got
+            continue
+        g = got[loc]
+        n = len(temps)
+        assert g.n_readings == n
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            ranks = [i + 1 for i, t in enumerate(temps) if t == v]
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1
