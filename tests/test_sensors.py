@@ -281,3 +281,19 @@ def test_reject_reasons_daily(spark, ref, scale):
         per[key] = per.get(key, 0) + 1
     expected = [(*k, v) for k, v in per.items()]
     assert_same(rows_of(S.reject_reasons_daily(spark, data_dir(scale))), _sorted(expected), "reject_reasons_daily")
+
+
+def test_intake_feeds_report_through_the_queue(spark, tmp_path):
+    """Sensor job -> JSON measurement messages -> queue reader -> minute report, end to end."""
+    from quarry.operators import timeseries as ts
+    from quarry.sources.files import measurement_source
+
+    folder = data_dir("sf0.001")
+    out = str(tmp_path / "intake")
+    rows = S.sensor_intake(spark, folder, out_dir=out)
+    queue = measurement_source(spark, "queue", path=f"{out}/measurements")
+    assert queue.count() == rows.filter(F.col("status_code") == 200).count()
+    msgs = queue.withColumn("message_id", F.monotonically_increasing_id())
+    report = ts.gap_filled_report(ts.minute_means(ts.parse_measurements(msgs), ["location_id"]), ["location_id"])
+    direct = S.accepted_minute_report(spark, folder)
+    assert_same(rows_of(report), rows_of(direct), "queue report")
