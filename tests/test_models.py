@@ -41,6 +41,7 @@ def test_pooling_golden(spark):
 
 
 def test_citation_golden(spark):
+    # Made-up titles and model completions for the test.
     calls = spark.createDataFrame([(1, "LSTM", " A\nB\t "), (2, "", "\r\n 　"), (3, None, None)],
                                   "call_id bigint, inputs string, raw_output string")
     got = {r.call_id: (r.prompt, r.citation) for r in calls.select(

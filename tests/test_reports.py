@@ -47,6 +47,7 @@ def _report(spark, rows):
 
 
 def test_golden_minute_reports(spark):
+    # Made-up measurements for the test.
     assert _report(spark, [(1, "A", 100.0, "2025-01-01 00:12:00")]) == [("A", "00:12", 100.0)]
     assert _report(spark, [(1, "A", 100.0, "2025-01-01 00:12:00"), (2, "A", 50.0, "2025-01-01 00:12:00"),
                            (3, "A", 150.0, "2025-01-01 00:12:00")]) == [("A", "00:12", 100.0)]

@@ -210,6 +210,7 @@ def _events(spark, rows):
 
 def test_golden_sensor_cases(spark):
     t0 = dt.datetime(2025, 1, 1)
+    # Made-up readings and registry rows for the test.
     cases = [("1", 2000, None), ("2", 1500, True), ("3", 1800, False), ("4", 25000, None),
              ("5", 25000, True), ("6", 15000, None), ("7", 500, None), ("8", 10, None)]
     events = _events(spark, [(i, t0, json.dumps({"sensor_id": s, "location_id": "A", "value": v}))

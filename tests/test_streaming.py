@@ -83,6 +83,7 @@ def test_intake_stream_small(spark, tmp_path):
         return {"seq": seq, "received_at": t0 + dt.timedelta(minutes=minutes),
                 "body": json.dumps({"sensor_id": sid, "location_id": loc, "value": value})}
 
+    # Made-up device readings for the test.
     events = [ev(1, 0, 1, 7, 2000), ev(2, 1, 1, 7, 25000), ev(3, 2, 1, 8, 1500),  # trips, stays broken elsewhere
               ev(4, 3, 2, 7, 10), ev(5, 4, 2, 7, 10), ev(6, 70, 2, 7, 10),        # repeat inside and after 1 h
               ev(7, -300, 3, 9, 3000), ev(8, 5, 4, 9, 500),                       # a late row is still judged

@@ -57,6 +57,7 @@ def _raw(spark, rows):
 
 
 def test_golden_normalisation(spark):
+    # Made-up survey answers for the test.
     rows = [
         (1, "10", "5", "Poland", "Master", "Python;SQL", "PostgreSQL", "Rust;Python", "Redis", "NA"),
         (2, "3", "1", "Korea, South", "Bachelor", "Go;Go", "Redis", "Go", "Redis;SQLite", "NA"),
