@@ -70,7 +70,7 @@ def citation_generation_job(spark: SparkSession, folder: str) -> DataFrame:
     return generate_citations(_calls(spark, folder))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+# ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------
 
 def _whitespace_sql() -> str:
     from quarry.functions.numeric import PYTHON_WHITESPACE

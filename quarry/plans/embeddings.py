@@ -117,7 +117,7 @@ def sentence_embedding_job(spark: SparkSession, folder: str, out_dir: str | None
     return read_json_lines(spark, path)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+# ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------
 
 SENTENCE_MEAN_POOL_SQL = r"""
 WITH v AS (SELECT DISTINCT ON (request_id, sentence_no) * FROM sentence_vectors),

@@ -145,6 +145,6 @@ def image_augmentation_job(spark: SparkSession, folder: str, seed: int = 0,
     return write_tensors(augment_images(select_images(_files(spark, folder)), seed), path)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+# ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------
 
 IMAGE_SELECT_SQL = "SELECT path, height > 0 AS decodable FROM image_files WHERE suffix(path, 'JPEG')"

@@ -162,7 +162,7 @@ def message_delay_hourly(spark: SparkSession, folder: str,
         F.max(delay).alias("max_delay_seconds"),
         F.count_if(delay > F.lit(float(retention_seconds))).alias("n_over_retention"))
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------------
+# ---- SQL statement of the result (DuckDB, tables registered as views under their names) -----------------------
 
 _PARSED_MESSAGES_CTE = r"""
 parsed AS (

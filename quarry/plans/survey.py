@@ -410,7 +410,7 @@ def survey_dimension_merge(spark: SparkSession, folder: str, state_dir: str | No
     return dim
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------------
+# ---- SQL statement of the result (DuckDB, tables registered as views under their names) -----------------------
 
 def _lenient_int_sql(col: str) -> str:
     t = f"trim({col})"

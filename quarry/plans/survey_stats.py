@@ -115,7 +115,7 @@ def language_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
         "survey_year", "language", "n_have", (F.col("n_have") / F.col("_n")).alias("share"))
 
 
-# ---- reference SQL ----------------------------------------------------------------------------
+# ---- SQL statement of the result ----------------------------------------------------------------------------
 
 def _have_want_select(kind: str) -> str:
     return f"""

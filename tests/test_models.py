@@ -1,4 +1,4 @@
-"""Embedding, citation and image jobs against NumPy / Python statements and reference SQL."""
+"""Embedding, citation and image jobs against NumPy / Python statements and SQL statement of the result."""
 
 import numpy as np
 import pytest
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,query,sql,tables", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, scale, name, query, sql, tables):
+def test_matches_sql_statement(spark, duck, scale, name, query, sql, tables):
     folder = data_dir(scale)
     register_views(duck, folder, tables)
     assert_same(rows_of(query(spark, folder)), duck_rows(duck, sql), f"{name}@{scale}", rel=1e-5, abs_=1e-6)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from quarry.operators import sensors as ops
 from quarry.operators.timeseries import gap_filled_report, minute_means, parse_measurements
 
-from .sensor_reference import parse, payload_key
+from .sensor_rules import parse, payload_key
 
 T0 = dt.datetime(2026, 3, 1)
 

@@ -1,4 +1,4 @@
-"""Report jobs against reference SQL over the measurement table, plus golden cases."""
+"""Report jobs against SQL statement of the result over the measurement table, plus golden cases."""
 
 import datetime as dt
 
@@ -33,7 +33,7 @@ SCALED = [(scale, *c) for c in CASES for scale in (["sf0.001"] if c[0] in SPINE_
 
 
 @pytest.mark.parametrize("scale,name,query,sql", SCALED, ids=[f"{c[1]}-{c[0]}" for c in SCALED])
-def test_matches_reference_sql(spark, duck, scale, name, query, sql):
+def test_matches_sql_statement(spark, duck, scale, name, query, sql):
     folder = data_dir(scale)
     register_views(duck, folder, ["measurement_messages"])
     assert_same(rows_of(query(spark, folder)), duck_rows(duck, sql), f"{name}@{scale}")

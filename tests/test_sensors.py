@@ -12,7 +12,7 @@ from quarry.plans import sensors as S
 
 from .compare import assert_same, norm, rows_of
 from .conftest import data_dir
-from .sensor_reference import Pipeline, celsius, in_range, status_of
+from .sensor_rules import Pipeline, celsius, in_range, status_of
 
 SCALES = ["odd", "sf0.01"]
 

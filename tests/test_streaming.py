@@ -20,7 +20,7 @@ from quarry.streaming.common import read_batches
 
 from .compare import assert_same, norm, rows_of
 from .conftest import data_dir
-from .sensor_reference import in_range, load, parse, payload_key
+from .sensor_rules import in_range, load, parse, payload_key
 
 EVENT_SCHEMA = pa.schema([("seq", pa.int64()), ("received_at", pa.timestamp("us")), ("body", pa.string())])
 
@@ -39,7 +39,7 @@ def chunks(rows, n):
     return [rows[i:i + size] for i in range(0, len(rows), size)]
 
 
-def stream_reference(events: list[dict], registry: dict) -> tuple[dict, dict]:
+def stream_rule(events: list[dict], registry: dict) -> tuple[dict, dict]:
     """Kept rows and acceptance under the arrival-order (seq) rule."""
     by_seq = {}
     for e in sorted(events, key=lambda e: e["seq"]):
@@ -116,7 +116,7 @@ def test_intake_stream_matches_rule_on_odd_table(spark, tmp_path):
     registry = {}
     for sid, ok, at in sorted(registry_rows, key=lambda r: (r[2] is not None, r[2])):
         registry[sid] = ok
-    kept, accepted = stream_reference(events, registry)
+    kept, accepted = stream_rule(events, registry)
     out = _run_intake(spark, tmp_path, events, registry_rows, n_chunks=4, rounds=2)
     got = read_batches(spark, f"{out}/intake", ss.INTAKE_COLUMNS)
     assert_same(rows_of(got.select("seq", "received_at", "sensor_id", "location_id", "value")),

@@ -1,4 +1,4 @@
-"""Survey ETL and analyses against reference SQL, plus golden and property cases."""
+"""Survey ETL and analyses against SQL statement of the result, plus golden and property cases."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, scale, name, query, sql):
+def test_matches_sql_statement(spark, duck, scale, name, query, sql):
     folder = data_dir(scale)
     register_views(duck, folder, ["survey_responses"])
     assert_same(rows_of(query(spark, folder)), duck_rows(duck, sql), f"{name}@{scale}")
