@@ -261,3 +261,19 @@ def reject_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined raw rows per arrival day and reason (copies of a seq counted once)."""
     rej = ops.rejects(_events(spark, folder))
     return rej.groupBy(F.to_date("received_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def sensor_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: how often consecutive accepted readings change status band.
+
+    Spots sensors oscillating around a band threshold.  Readings are taken in
+    (received_at, seq) order; a hot sensor is split over many tasks by the
+    range-partitioned sort and stitched at task boundaries.
+    """
+    from quarry.operators.ordered import changes_per_key
+
+    ok = _intake(spark, folder).filter(F.col("status_code") == 200)
+    out = changes_per_key(ok, "sensor_id", ["received_at", "seq"], "status")
+    return out.select(F.col("key").alias("sensor_id"), F.col("n_rows").alias("n_accepted"),
+                      F.col("n_changes").alias("n_transitions"), F.col("first_value").alias("first_status"),
+                      F.col("last_value").alias("last_status"))

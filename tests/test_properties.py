@@ -106,3 +106,32 @@ def test_bridges_rebuild_token_sets(spark, lists):
             continue
         assert have.get(i + 1) == set(joined.split(";"))
     assert S.fk_orphans(tables).count() == 0 and S.key_violations(tables).count() == 0
+
+
+@pytest.mark.parametrize("batch", [2, 10000])
+@settings(max_examples=10, deadline=None)
+@given(seq=st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.sampled_from(["X", "Y", "Z"])),
+                    min_size=1, max_size=60),
+       parts=st.integers(min_value=1, max_value=7))
+def test_changes_per_key_any_partitioning(spark, batch, seq, parts):
+    from quarry.operators.ordered import changes_per_key
+
+    rows = [(k, i, v) for i, (k, v) in enumerate(seq)]
+    expected = {}
+    for k, i, v in rows:
+        e = expected.setdefault(k, [0, 0, v, v])
+        e[0] += 1
+        e[1] += e[3] != v
+        e[3] = v
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep keys split over tasks
+    try:
+        df = spark.createDataFrame(rows, "k string, pos int, v string")
+        out = changes_per_key(df, "k", ["pos"], "v")
+        got = {r.key: [r.n_rows, r.n_changes, r.first_value, r.last_value] for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == expected

@@ -298,3 +298,18 @@ def test_intake_feeds_report_through_the_queue(spark, tmp_path):
     report = ts.gap_filled_report(ts.minute_means(ts.parse_measurements(msgs), ["location_id"]), ["location_id"])
     direct = S.accepted_minute_report(spark, folder)
     assert_same(rows_of(report), rows_of(direct), "queue report")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_status_transitions(spark, ref, scale):
+    p = ref[scale]
+    per = {}
+    for r in sorted(p.intake.values(), key=lambda r: (r[1], r[0])):
+        if r[5] != 200:
+            continue
+        e = per.setdefault(r[2], [0, 0, r[7], r[7]])
+        e[0] += 1
+        e[1] += e[3] != r[7]
+        e[3] = r[7]
+    expected = [(s, *v) for s, v in per.items()]
+    assert_same(rows_of(S.sensor_status_transitions(spark, data_dir(scale))), _sorted(expected), "transitions")
