@@ -104,7 +104,8 @@ def retention_cutoff(spark: SparkSession, folder: str, as_of: dt.datetime | None
     if as_of is None:
         return msgs.select("message_id", "sent_at", "location_id", "temperature", "timestamp").limit(0)
     cutoff = as_of - dt.timedelta(seconds=retention_seconds)
-    return (msgs.filter(F.col("sent_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    # Text to timestamp_ntz keeps the wall clock whatever the session or machine time zone.
+    return (msgs.filter(F.col("sent_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
             .select("message_id", "sent_at", "location_id", "temperature", "timestamp"))
 
 
