@@ -17,7 +17,7 @@ from quarry.functions.time import floor_hour
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
 from quarry.session import work_path
-from quarry.sources.tables import read_spread, read_table
+from quarry.sources.tables import read_spread
 
 REPORT_KEYS = ["location_id"]
 RETENTION_SECONDS = 3600

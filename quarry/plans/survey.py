@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.functions.survey import MISSING_SENTINELS, lenient_int, snake_case, split_list
 from quarry.operators import checks
