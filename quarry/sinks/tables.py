@@ -1,4 +1,9 @@
-"""Table writers that survive retries and executor loss."""
+"""Table writers that survive retries and executor loss.
+
+Small markers and pointers (``_DONE``, ``_LATEST``) go through Hadoop's
+FileSystem API, reached from the session, so they work on whatever storage
+the cluster uses (HDFS, object stores, local disk).
+"""
 
 from __future__ import annotations
 
