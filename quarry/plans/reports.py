@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import usable
-from quarry.functions.time import floor_hour
+from quarry.functions.time import floor_hour, floor_minute
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
 from quarry.session import work_path
@@ -163,6 +163,22 @@ def message_delay_hourly(spark: SparkSession, folder: str,
         F.max(delay).alias("max_delay_seconds"),
         F.count_if(delay > F.lit(float(retention_seconds))).alias("n_over_retention"))
 
+
+def location_status_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and minute, drained messages in each status band (and without a status).
+
+    Sits next to the minute means to show alert pressure; one hash aggregate.
+    """
+    rows = _timed(spark, folder)
+
+    def n(status):
+        return F.count_if(F.col("status") == status) if status else F.count_if(F.col("status").isNull())
+
+    return rows.groupBy("location_id", floor_minute(F.col("ts")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n_messages"), n("TEMPERATURE_TOO_LOW").alias("n_too_low"),
+        n("OK").alias("n_ok"), n("TEMPERATURE_TOO_HIGH").alias("n_too_high"),
+        n("TEMPERATURE_CRITICAL").alias("n_critical"), n(None).alias("n_no_status"))
+
 # ---- SQL statement of the result (DuckDB, tables registered as views under their names) -----------------------
 
 _PARSED_MESSAGES_CTE = r"""
@@ -268,3 +284,12 @@ SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
        max(date_diff('microsecond', ts, sent_at) / 1e6) AS max_delay_seconds,
        count(*) FILTER (WHERE date_diff('microsecond', ts, sent_at) / 1e6 > 3600) AS n_over_retention
 FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+STATUS_MINUTES_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
+SELECT location_id, date_trunc('minute', ts) AS minute, count(*) AS n_messages,
+       count(*) FILTER (WHERE status = 'TEMPERATURE_TOO_LOW') AS n_too_low,
+       count(*) FILTER (WHERE status = 'OK') AS n_ok,
+       count(*) FILTER (WHERE status = 'TEMPERATURE_TOO_HIGH') AS n_too_high,
+       count(*) FILTER (WHERE status = 'TEMPERATURE_CRITICAL') AS n_critical,
+       count(*) FILTER (WHERE status IS NULL) AS n_no_status
+FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2"""

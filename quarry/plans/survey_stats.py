@@ -115,6 +115,30 @@ def language_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
         "survey_year", "language", "n_have", (F.col("n_have") / F.col("_n")).alias("share"))
 
 
+
+PAY_QUANTILES = (0.25, 0.5, 0.75)
+PAY_ACCURACY = 10_000
+
+
+def survey_pay_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language worked with: answers with a numeric yearly pay, and its approximate quartiles.
+
+    Pay is the lenient integer reading of ``ConvertedCompYearly`` (kept next to
+    the processed columns for this analysis); answers without one are left out.
+    The quartiles come from a mergeable sketch, so a language listed by most
+    answers is combined map-side like any other.
+    """
+    from quarry.functions.survey import lenient_int
+
+    raw = _responses(spark, folder).withColumn("_pay", lenient_int("ConvertedCompYearly").cast("bigint"))
+    rows = complete(ingest(raw, ("_pay",)).filter(F.col("_pay").isNotNull()))
+    links = rows.select(F.explode(F.array_distinct("language_have_worked_with")).alias("language"),
+                        F.col("_pay").alias("pay"))
+    q = F.percentile_approx("pay", list(PAY_QUANTILES), PAY_ACCURACY)
+    return links.groupBy("language").agg(F.count(F.lit(1)).alias("n_answers"), q.alias("_q")).select(
+        "language", "n_answers", F.col("_q")[0].alias("pay_p25"), F.col("_q")[1].alias("pay_median"),
+        F.col("_q")[2].alias("pay_p75"))
+
 # ---- SQL statement of the result ----------------------------------------------------------------------------
 
 def _have_want_select(kind: str) -> str:

@@ -24,6 +24,7 @@ CASES = [
     ("location_report_runs", r.location_report_runs, r.REPORT_RUNS_SQL),
     ("location_hourly_temperature", r.location_hourly_temperature, r.HOURLY_TEMPERATURE_SQL),
     ("message_delay_hourly", r.message_delay_hourly, r.MESSAGE_DELAY_SQL),
+    ("location_status_minutes", r.location_status_minutes, r.STATUS_MINUTES_SQL),
 ]
 
 

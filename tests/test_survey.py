@@ -133,3 +133,25 @@ def test_snake_names_query(spark):
     got = S.survey_snake_case_names(spark, data_dir("sf0.001")).collect()
     assert [r.position for r in got] == list(range(1, 17))
     assert got[0].snake_name == "response_id"
+
+
+def test_pay_by_language_quartiles(spark):
+    import math
+
+    folder = data_dir("sf0.01")
+    raw = S._responses(spark, folder).withColumn("_pay", lenient_int("ConvertedCompYearly"))
+    rows = S.complete(S.ingest(raw, ("_pay",))).collect()
+    pays = {}
+    for r in rows:
+        for lang in set(r.language_have_worked_with):
+            pays.setdefault(lang, []).append(r._pay)
+    got = {g.language: g for g in T.survey_pay_by_language(spark, folder).collect()}
+    assert set(got) == set(pays)
+    for lang, values in pays.items():
+        values.sort()
+        g = got[lang]
+        n = len(values)
+        assert g.n_answers == n
+        for q, v in ((0.25, g.pay_p25), (0.5, g.pay_median), (0.75, g.pay_p75)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(rk - q * n) for rk in ranks) <= 0.01 * n + 1, (lang, q, v)
