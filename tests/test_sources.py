@@ -81,3 +81,33 @@ def test_catalog_table_schema(spark, tmp_path):
     again = Fs.write_catalog_table(df.withColumn("b", F.lit("y")), "catalog_write_test",
                                    _parse_datatype_string("a bigint, b string"), str(tmp_path / "t2"))
     assert [r.b for r in again.collect()] == ["y"]
+
+
+def test_versioned_table_pointer(spark, tmp_path):
+    from quarry.sinks.tables import read_versioned, write_versioned
+
+    base = str(tmp_path / "registry")
+    assert read_versioned(spark, base) is None
+    write_versioned(spark.createDataFrame([("a", True)], "sensor_id string, working_ok boolean"), base)
+    write_versioned(spark.createDataFrame([("a", False)], "sensor_id string, working_ok boolean"), base)
+    assert [tuple(r) for r in read_versioned(spark, base).collect()] == [("a", False)]
+
+
+def test_replays_resume_from_stored_steps(spark, tmp_path):
+    from quarry.plans import sensors as S
+    from quarry.plans import survey as V
+
+    from .conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    state = str(tmp_path / "days")
+    first = sorted(tuple(r) for r in S.registry_daily_replay(spark, folder, state_dir=state).collect())
+    markers = sorted((tmp_path / "days").glob("day=*/_DONE"))
+    stamps = [m.stat().st_mtime_ns for m in markers]
+    again = sorted(tuple(r) for r in S.registry_daily_replay(spark, folder, state_dir=state).collect())
+    assert again == first and len(markers) == len(first)
+    assert [m.stat().st_mtime_ns for m in markers] == stamps  # finished days are not redone
+    years = str(tmp_path / "years")
+    dim1 = sorted(tuple(r) for r in V.survey_dimension_merge(spark, folder, state_dir=years).collect())
+    dim2 = sorted(tuple(r) for r in V.survey_dimension_merge(spark, folder, state_dir=years).collect())
+    assert dim1 == dim2 and len(dim1) == V.survey_languages(spark, folder).count()
