@@ -32,6 +32,10 @@ def build_session(app_name: str = "quarry", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        # Catalog tables here are external (their files live under paths the jobs name), so a
+        # local session's default database needs only a private folder, not the working directory.
+        conf["spark.sql.warehouse.dir"] = tempfile.mkdtemp(prefix="quarry-warehouse-")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
