@@ -30,6 +30,7 @@ from quarry.sources.tables import read_table
 SUBWORD_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK = 256
+BLOCKS_AT_ONCE = 1_000
 #: How many ids a word holds under selectors 0 to 13; each then takes 60 // count bits.
 COUNTS = [60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 15
@@ -38,10 +39,18 @@ SEGMENT_SCHEMA = ("part bigint, number bigint, doc_ids array<bigint>, lengths ar
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Simple-8b words of non-negative ids below 2**60, and the word at which each block starts.
-
-    All blocks are packed side by side: every round writes one word of each unfinished block.
-    """
+    """Simple-8b words of non-negative ids below 2**60, and the word at which each block starts."""
+    words, offsets, before = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], 0
+    for a in range(0, len(ids), BLOCK * BLOCKS_AT_ONCE):
+        coded, starts = _encode_blocks(ids[a:a + BLOCK * BLOCKS_AT_ONCE])
+        words.append(coded)
+        offsets.append(starts + before)
+        before += len(coded)
+    return np.concatenate(words), np.concatenate(offsets)
+
+
+def _encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pack all blocks side by side: every round writes one word of each unfinished block."""
     n = len(ids)
     blocks = -(-n // BLOCK)
     table = np.zeros((blocks, BLOCK + COUNTS[0]), dtype=np.uint64)
@@ -53,7 +62,7 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     choice = np.full((blocks, BLOCK), ESCAPE - 1, dtype=np.int64)
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[selector]
-        wide = np.cumsum(table >> np.uint64(60 // count) > 0, axis=1)
+        wide = np.cumsum(table >> np.uint64(60 // count) > 0, axis=1, dtype=np.int16)
         before = np.pad(wide, ((0, 0), (1, 0)))[:, :BLOCK]
         choice[wide[:, count - 1:count - 1 + BLOCK] == before] = selector
     at, row, out, owner = np.zeros(blocks, dtype=np.int64), np.arange(blocks), [], []
@@ -69,10 +78,9 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owner.append(row)
         at[row] += counts
         row = row[at[row] < sizes[row]]
-    owners = np.concatenate(owner) if owner else np.zeros(0, dtype=np.int64)
+    owners = np.concatenate(owner)
     order = np.argsort(owners, kind="stable")
-    words = np.concatenate(out)[order] if out else np.zeros(0, dtype=np.uint64)
-    return words, np.searchsorted(owners[order], np.arange(blocks))
+    return np.concatenate(out)[order], np.searchsorted(owners[order], np.arange(blocks))
 
 
 def decode(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
@@ -102,7 +110,7 @@ def _pieces(path: str) -> WordPieces:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    return WordPieces(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    return WordPieces(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], any_case=True)
 
 
 def write_token_files(documents: DataFrame, target: str, tokenizer: str, end_id: int = END_ID) -> None:

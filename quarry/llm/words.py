@@ -7,6 +7,7 @@ only handles each *distinct* word of a slice.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.session import ship_package
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 CACHED_WORDS = 400_000
 
 
@@ -90,24 +91,35 @@ def word_hash(word: str) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-class WordPieces(dict):
-    """Encoded pieces by word, as int32 bytes; starts afresh when it holds ``CACHED_WORDS`` words."""
+class WordPieces:
+    """Encodes words by a subword vocabulary, remembering up to ``CACHED_WORDS`` of them.
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
+    Vocabularies of byte-pair encoding never merge a letter or digit with a mark after it, so a word and
+    the marks at its end are encoded apart and "word", "word." and "word," share an entry.  ``prefix`` goes
+    before each word; ``any_case`` says that the vocabulary ignores case.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], prefix: str = "", any_case: bool = False):
+        self.encode, self.prefix, self.any_case, self.known = encode, prefix, any_case, {}
 
-    def __missing__(self, word: str) -> bytes:
-        pieces = np.array(self.encode(word), dtype=np.int32).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = pieces
-        return pieces
+    def _parts(self, word: str) -> tuple[str, str]:
+        core = word.rstrip(string.punctuation)
+        if not core or not core[-1].isalnum() or "<|" in word:  # the latter may be the name of a special token
+            return self.prefix + word, ""
+        return self.prefix + (core.lower() if self.any_case and core.isascii() else core), word[len(core):]
 
     def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces of ``words`` in order, and the number of pieces of each word."""
-        found = [self[w] for w in words]
-        return np.frombuffer(b"".join(found), dtype=np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        parts = [part for word in words for part in self._parts(word)]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        new = list({part for part in parts if part not in self.known})
+        for a in range(0, len(new), 10_000):
+            some = new[a:a + 10_000]
+            self.known.update((w, np.array(ids, dtype=np.int32).tobytes()) for w, ids in zip(some, self.encode(some)))
+        found = [self.known[part] for part in parts]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), dtype=np.int32), lengths.reshape(-1, 2).sum(1)
 
 
 def fold(key: str | Column, folds: int) -> Column:
