@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, e.g. "-2.345e+03".
-DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A decimal number with optional sign and fraction, no exponent, e.g. "7.", ".5".
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def round_half_even(col: Column | str, digits: int = 2) -> Column:
@@ -36,4 +36,4 @@ WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in PYTHON_WHITESPA
 
 def strip_whitespace(col: Column) -> Column:
     """Remove white space (Unicode included) at both ends."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")

@@ -10,12 +10,14 @@ from quarry.functions.time import iso_micros
 
 # Ids and the value are read as text: a JSON string keeps its characters, a JSON
 # number keeps its digits.  Non-finite number literals come back quoted.
-READING_JSON_SCHEMA = "sensor_id string, location_id string, value string, _corrupt_record string"
+READING_JSON_SCHEMA = "array<struct<sensor_id: string, location_id: string, value: string>>"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
+# Closes the array that a body is parsed in; text after the body's object would come before it.
+LAST_ITEM = "end of body"
 # How a non-finite JSON number literal reads back as text, and its value.
 NON_FINITE_LITERALS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
@@ -44,8 +46,13 @@ REJECT_BAD_VALUE = "bad_value"
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a reading body into a struct of text fields plus ``_corrupt_record``."""
-    return F.from_json(body, READING_JSON_SCHEMA, JSON_OPTIONS)
+    """Parse a body that is exactly one JSON object into a struct of text fields; else null.
+
+    The parser itself would ignore text after the object, so the body is read as the first of two
+    items of an array.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"sensor_id":"{LAST_ITEM}"}}]')), READING_JSON_SCHEMA, JSON_OPTIONS)
+    return F.when((F.size(items) == 2) & (items[1]["sensor_id"] == LAST_ITEM), items[0])
 
 
 def value_to_double(text: Column) -> Column:
@@ -56,8 +63,8 @@ def value_to_double(text: Column) -> Column:
     their value; anything else gives null.  Plain numbers, by far the most
     common case, take the first branch without any trimming.
     """
-    body = DECIMAL_WITH_EXPONENT[1:-1]
-    padded = f"^{WHITESPACE_CLASS}*{body}{WHITESPACE_CLASS}*$"
+    body = DECIMAL_WITH_EXPONENT.removeprefix("^").removesuffix(r"\z")
+    padded = f"^{WHITESPACE_CLASS}*{body}{WHITESPACE_CLASS}*\\z"
     expr = (F.when(text.rlike(DECIMAL_WITH_EXPONENT), text.try_cast("double"))
             .when(text.rlike(padded), strip_whitespace(text).try_cast("double")))
     for literal, number in NON_FINITE_LITERALS.items():
@@ -67,7 +74,7 @@ def value_to_double(text: Column) -> Column:
 
 def reject_reason(body: Column, parsed: Column, value: Column) -> Column:
     """Why a row is not a reading, or null when it is one."""
-    bad_json = body.isNull() | parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    bad_json = body.isNull() | parsed.isNull()
     missing = (parsed["sensor_id"].isNull() | parsed["location_id"].isNull()
                | parsed["value"].isNull())
     return (F.when(bad_json, F.lit(REJECT_BAD_JSON))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Date, 'T' or space, time, optional 1-6 digit fraction, optional zone offset.
 ISO_TIMESTAMP = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"([.][0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"([.][0-9]{1,6})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 
 

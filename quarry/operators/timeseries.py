@@ -18,9 +18,6 @@ from quarry.functions.numeric import round_half_even, usable
 from quarry.functions.time import floor_minute, iso_seconds, parse_iso_timestamp
 from quarry.operators.copies import drop_copies
 
-# Largest spine a single key may ask for; a wider range is almost surely bad data.
-MAX_SPINE_MINUTES = 60 * 24 * 366 * 5
-
 
 def parse_measurements(messages: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """One row per message_id with ``ts`` parsed from the ISO text (null if unparseable)."""
@@ -41,50 +38,38 @@ def minute_means(rows: DataFrame, keys: Sequence[str], ts_col: str = "ts",
                  F.count(usable(value_col)).alias("n_readings")))
 
 
-def _with_fill_minutes(means: DataFrame, keys: Sequence[str], max_minutes: int) -> DataFrame:
-    """Non-empty minutes with ``_fill``: the empty minutes up to the key's next non-empty minute.
+def _every_minute(means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each non-empty minute once for itself and for every empty one before the key's next, in ``_at``.
 
-    The window is over per-minute aggregates, so a key holds at most one row
-    per minute of its range whatever the raw volume.  A gap wider than
-    ``max_minutes`` is treated as bad data and fails the job.
+    The window is over per-minute aggregates, so a key holds at most one row per minute of its range
+    whatever the raw volume.  Gaps expand into days first and then into minutes, so a gap of many
+    years never makes a large array.
     """
-    w = Window.partitionBy(*keys).orderBy("minute")
-    nxt = F.lead("minute").over(w)
-    gap = F.timestamp_diff("MINUTE", F.col("minute"), F.col("_next")) - 1
-    one = F.expr("INTERVAL 1 MINUTE")
-    fill = (F.when(F.col("_next").isNull() | (gap < 1), F.array().cast("array<timestamp_ntz>"))
-            .when(gap <= max_minutes, F.sequence(F.col("minute") + one, F.col("_next") - one, one))
-            .otherwise(F.raise_error(F.lit(f"time spine wider than {max_minutes} minutes"))
-                       .cast("array<timestamp_ntz>")))
-    return means.withColumn("_next", nxt).withColumn("_fill", fill)
+    one, day = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 DAY")
+    following = F.lead("minute").over(Window.partitionBy(*keys).orderBy("minute"))
+    last = F.greatest(F.coalesce(following - one, F.col("minute")), F.col("minute"))
+    days = means.withColumn("_last", last).withColumn("_from", F.explode(F.sequence("minute", "_last", day)))
+    return days.withColumn("_at", F.explode(F.sequence("_from", F.least(F.col("_from") + day - one, F.col("_last")), one)))
 
 
-def time_spine(minutes: DataFrame, keys: Sequence[str], minute_col: str = "minute",
-               max_minutes: int = MAX_SPINE_MINUTES) -> DataFrame:
+def time_spine(minutes: DataFrame, keys: Sequence[str], minute_col: str = "minute") -> DataFrame:
     """Every minute from each key's first to last ``minute_col``, inclusive."""
     present = minutes.select(*keys, F.col(minute_col).alias("minute")).distinct()
-    filled = _with_fill_minutes(present, keys, max_minutes)
-    every = F.concat(F.array(F.col("minute")), F.col("_fill"))
-    return filled.select(*keys, F.explode(every).alias(minute_col))
+    return _every_minute(present, keys).select(*keys, F.col("_at").alias(minute_col))
 
 
-def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float = 0.0,
-                      digits: int = 2, max_minutes: int = MAX_SPINE_MINUTES) -> DataFrame:
+def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float = 0.0, digits: int = 2) -> DataFrame:
     """keys, minute, temperature (rounded; ``fill_value`` for empty minutes), n_readings.
 
     Each non-empty minute emits itself and the empty minutes before the next
     one, so no spine is joined back: one shuffle (by key) over the per-minute
     aggregates.
     """
-    filled = _with_fill_minutes(means, keys, max_minutes)
-    own = F.struct(F.col("minute").alias("m"),
-                   round_half_even(F.col("mean_temperature"), digits).alias("t"),
-                   F.col("n_readings").cast("bigint").alias("n"))
-    fills = F.transform(F.col("_fill"), lambda m: F.struct(m.alias("m"), F.lit(fill_value).alias("t"),
-                                                           F.lit(0).cast("bigint").alias("n")))
-    rows = filled.select(*keys, F.explode(F.concat(F.array(own), fills)).alias("_r"))
-    return rows.select(*keys, F.col("_r.m").alias("minute"), F.col("_r.t").alias("temperature"),
-                       F.col("_r.n").alias("n_readings"))
+    own = F.col("_at") == F.col("minute")
+    return _every_minute(means, keys).select(
+        *keys, F.col("_at").alias("minute"),
+        F.when(own, round_half_even(F.col("mean_temperature"), digits)).otherwise(F.lit(fill_value)).alias("temperature"),
+        F.when(own, F.col("n_readings")).otherwise(F.lit(0)).cast("bigint").alias("n_readings"))
 
 
 def report_map(report: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ REPORT_KEYS = ["location_id"]
 RETENTION_SECONDS = 3600
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+DISTINCT_LOG_BUCKETS = 14
 
 MESSAGE_COLUMNS = ["message_id", "sent_at", "sensor_id", "location_id", "temperature", "status"]
 
@@ -130,10 +130,10 @@ def location_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
         F.max(t).alias("max_temperature"))
 
 
-def approx_distinct_sensors_hourly(spark: SparkSession, folder: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sensors per location and hour."""
+def approx_distinct_sensors_hourly(spark: SparkSession, folder: str, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
+    """HyperLogLog estimate of distinct sensors per location and hour."""
     return _timed(spark, folder).groupBy("location_id", floor_hour(F.col("ts")).alias("hour")).agg(
-        F.approx_count_distinct("sensor_id", rsd).cast("double").alias("n_sensors_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", log_buckets)).cast("double").alias("n_sensors_est"))
 
 
 def approx_temperature_quantiles(spark: SparkSession, folder: str,

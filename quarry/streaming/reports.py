@@ -16,9 +16,8 @@ from quarry.functions.numeric import usable
 from quarry.functions.time import floor_minute, parse_iso_timestamp
 from quarry.sinks.tables import write_text
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.common import event_time, file_stream, run_available
+from quarry.streaming.common import committed_batches, event_time, file_stream, run_available
 
-DRAIN_DEDUP_DELAY = "1 hour"
 REPORT_LATENESS = "4 hours"
 MESSAGE_COLUMNS = ("message_id bigint, sent_at timestamp_ntz, sensor_id string, location_id string, "
                    "temperature double, status string, timestamp string")
@@ -27,43 +26,59 @@ MEANS_COLUMNS = ("location_id string, minute timestamp_ntz, mean_temperature dou
                  "n_readings bigint")
 
 
-def drain_batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(target)
-        write_text(batch.sparkSession, f"{target}/_DONE", str(batch_id))
+def new_messages(batch: DataFrame, batch_id: int, drained: str) -> DataFrame:
+    """The messages of a micro-batch that no earlier batch under ``drained`` holds, each once.
+
+    Copies of a message share its ``sent_at``, so only earlier messages from the batch's own range of
+    send times are read.  No message is ever too late, and a retried batch gives the same rows.
+    """
+    unique = batch.dropDuplicates(["message_id"])
+    spark = batch.sparkSession
+    if not any(done < batch_id for done in committed_batches(spark, drained)):
+        return unique
+    first, last = batch.agg(F.min("sent_at"), F.max("sent_at")).first()
+    earlier = spark.read.schema("message_id bigint, sent_at timestamp_ntz, batch_id bigint").parquet(drained).filter(
+        (F.col("batch_id") < batch_id) & (F.col("sent_at").between(F.lit(first), F.lit(last)) | F.col("sent_at").isNull()))
+    return unique.join(earlier.select("message_id"), "message_id", "left_anti").select(*batch.columns)
+
+
+def _write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    target = f"{out_dir}/batch_id={int(batch_id)}"
+    rows.write.mode("overwrite").parquet(target)
+    write_text(rows.sparkSession, f"{target}/_DONE", str(batch_id))
 
-    return write
+
+def drain_batch_writer(out_dir: str):
+    """foreachBatch function: write the messages that no earlier run drained."""
+    return lambda batch, batch_id: _write_batch(new_messages(batch, batch_id, out_dir), out_dir, batch_id)
 
 
 def run_drain_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, dedup_delay: str = DRAIN_DEDUP_DELAY,
-                     state_partitions: int | None = None) -> None:
-    """Drain new messages once each; copies of a message_id (same sent_at) are dropped."""
+                     max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
+    """Drain every message once, however late it or its copies arrive."""
     msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
-    unique = (msgs.withColumn("_et", event_time(F.col("sent_at")))
-              .withWatermark("_et", dedup_delay)
-              .dropDuplicatesWithinWatermark(["message_id"]).drop("_et"))
-    run_available(unique.writeStream.foreachBatch(drain_batch_writer(out_dir)), checkpoint_dir,
-                  state_partitions=state_partitions)
+    run_available(msgs.writeStream.foreachBatch(drain_batch_writer(out_dir)), checkpoint_dir, state_partitions=state_partitions)
 
 
 def report_runs_writer(out_dir: str):
-    """foreachBatch function: the gap-filled minute report of exactly the messages this run drained."""
+    """foreachBatch function: the gap-filled minute report of exactly the messages this run drained.
+
+    The drained messages themselves are recorded beside the reports, in ``<out_dir>-drained``.
+    """
     from quarry.plans.reports import minute_report
 
+    drained = f"{out_dir.rstrip('/')}-drained"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/batch_id={int(batch_id)}"
-        minute_report(batch).write.mode("overwrite").parquet(target)
-        write_text(batch.sparkSession, f"{target}/_DONE", str(batch_id))
+        _write_batch(new_messages(batch, batch_id, drained), drained, batch_id)
+        recorded = batch.sparkSession.read.schema(MESSAGE_COLUMNS).parquet(f"{drained}/batch_id={int(batch_id)}")
+        _write_batch(minute_report(recorded), out_dir, batch_id)
 
     return write
 
 
 def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int | None = None,
-                           dedup_delay: str = DRAIN_DEDUP_DELAY,
-                           state_partitions: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
     """Incremental report: each run drains new messages once and reports only them.
 
     Locations are filled from their first to their last minute within the run;
@@ -71,18 +86,18 @@ def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     each run's ``batch_id``.
     """
     msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
-    unique = (msgs.withColumn("_et", event_time(F.col("sent_at")))
-              .withWatermark("_et", dedup_delay)
-              .dropDuplicatesWithinWatermark(["message_id"]).drop("_et"))
-    run_available(unique.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir,
-                  state_partitions=state_partitions)
+    run_available(msgs.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir, state_partitions=state_partitions)
 
 
 def minute_means_stream(messages: DataFrame, lateness: str = REPORT_LATENESS) -> DataFrame:
-    """Streaming messages -> (location_id, minute, mean, n_messages, n_readings), append mode."""
+    """Streaming messages -> (location_id, minute, mean, n_messages, n_readings), append mode.
+
+    The watermark follows the earlier of a message's measurement and send time, so a device clock that
+    runs ahead cannot close other devices' minutes.  Such a device's minutes may come in parts.
+    """
     timed = (messages.withColumn("ts", parse_iso_timestamp(F.col("timestamp")))
              .filter(F.col("ts").isNotNull())
-             .withColumn("_et", event_time(F.col("ts")))
+             .withColumn("_et", event_time(F.least("ts", "sent_at")))
              .withWatermark("_et", lateness)
              .dropDuplicatesWithinWatermark(["message_id"]))
     grouped = timed.groupBy("location_id", F.window("_et", "1 minute").alias("_w"),
@@ -106,5 +121,10 @@ def read_minute_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The closed minutes emitted so far, gap-filled per location at read time."""
     from quarry.operators.timeseries import gap_filled_report
 
-    means = spark.read.schema(MEANS_COLUMNS).parquet(out_dir)
+    parts = spark.read.schema(MEANS_COLUMNS).parquet(out_dir)
+    n = F.sum("n_readings")
+    mean = F.when(F.count("mean_temperature") <= 1, F.max("mean_temperature")).otherwise(
+        F.sum(F.col("mean_temperature") * F.col("n_readings")) / n)
+    means = parts.groupBy("location_id", "minute").agg(
+        mean.alias("mean_temperature"), F.sum("n_messages").alias("n_messages"), n.alias("n_readings"))
     return gap_filled_report(means, ["location_id"])

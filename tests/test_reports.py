@@ -47,36 +47,28 @@ def _report(spark, rows):
     return [(x.location_id, x.minute.strftime("%H:%M"), x.temperature) for x in out]
 
 
-def test_golden_minute_reports(spark):
-    # Made-up measurements for the test.
-    assert _report(spark, [(1, "A", 100.0, "2025-01-01 00:12:00")]) == [("A", "00:12", 100.0)]
-    assert _report(spark, [(1, "A", 100.0, "2025-01-01 00:12:00"), (2, "A", 50.0, "2025-01-01 00:12:00"),
-                           (3, "A", 150.0, "2025-01-01 00:12:00")]) == [("A", "00:12", 100.0)]
-    assert _report(spark, [(1, "A", 100.0, "2025-01-01 00:12:00"), (2, "A", 50.0, "2025-01-01 00:15:00")]) == [
-        ("A", "00:12", 100.0), ("A", "00:13", 0.0), ("A", "00:14", 0.0), ("A", "00:15", 50.0)]
-    assert _report(spark, [(1, "A", 10.0, "2025-01-01 00:12:59.999999"), (2, "A", 20.0, "2025-01-01T00:13:00")]) == [
-        ("A", "00:12", 10.0), ("A", "00:13", 20.0)]
-    assert _report(spark, [(1, "A", 10.0, "2025-01-01 00:12:00"), (2, "A", 10.0, "2025-01-01 00:12:00"),
-                           (3, "A", 11.0, "2025-01-01 00:12:00")]) == [("A", "00:12", 10.33)]
-    assert _report(spark, [(1, "A", 0.125, "2025-01-01 00:12:00")]) == [("A", "00:12", 0.12)]
-    assert _report(spark, [(1, "A", 10.0, "2025-01-01 00:12:00"), (2, "A", float("nan"), "2025-01-01 00:12:00")]) == [
-        ("A", "00:12", 10.0)]
-    # Two locations: each filled only inside its own range.
-    two = _report(spark, [(1, "A", 1.0, "2025-01-01 00:10:00"), (2, "A", 2.0, "2025-01-01 00:12:00"),
-                          (3, "B", 3.0, "2025-01-01 00:30:00")])
-    assert two == [("A", "00:10", 1.0), ("A", "00:11", 0.0), ("A", "00:12", 2.0), ("B", "00:30", 3.0)]
-    assert _report(spark, []) == []
+def test_minute_means_and_filling(spark):
+    def at(*rows):
+        return _report(spark, [(i, place, value, f"2026-05-09T{time}") for i, (place, value, time) in enumerate(rows)])
+
+    assert at() == []
+    # the last microsecond of a minute belongs to it; the empty minutes between two hours are filled
+    assert at(("roof", 8.0, "06:58:59.999999"), ("roof", 9.0, "06:58:00"), ("roof", 4.0, "07:01:30")) == [
+        ("roof", "06:58", 8.5), ("roof", "06:59", 0.0), ("roof", "07:00", 0.0), ("roof", "07:01", 4.0)]
+    # halves round to even, NaN does not count, and a location is filled inside its own range only
+    assert at(("cave", 2.375, "01:00:00"), ("cave", float("nan"), "01:00:01"), ("well", 0.625, "03:00:00")) == [
+        ("cave", "01:00", 2.38), ("well", "03:00", 0.62)]
 
 
 def test_timestamp_parsing_edges(spark):
     texts = ["2026-03-04T10:12:33.123456", "2026-03-04 10:12:33", "2026-03-04T10:12:33+00:00",
              "2026-03-04T10:12:33.5-05:00", "", "n/a", "2026-13-45T99:00:00", "yesterday", None,
-             "2026-02-30 10:00:00", "2026-03-04T10:12:33.1234567", " 2026-03-04 10:12:33"]
+             "2026-02-30 10:00:00", "2026-03-04T10:12:33.1234567", " 2026-03-04 10:12:33", "2026-03-04 10:12:33\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [x[0] for x in df.select(parse_iso_timestamp(F.col("t"))).collect()]
     assert got[:4] == [dt.datetime(2026, 3, 4, 10, 12, 33, 123456), dt.datetime(2026, 3, 4, 10, 12, 33),
                        dt.datetime(2026, 3, 4, 10, 12, 33), dt.datetime(2026, 3, 4, 10, 12, 33, 500000)]
-    assert got[4:] == [None] * 8
+    assert got[4:] == [None] * 9
 
 
 def test_gap_summary_brute_force(spark):
@@ -105,12 +97,12 @@ def test_report_map_matches_report(spark):
         assert dict(maps[loc].report) == entries
 
 
-def test_spine_rejects_huge_span(spark):
-    rows = [(1, "A", 1.0, "0001-01-01 00:00:00"), (2, "A", 1.0, "2025-01-01 00:00:00")]
-    df = spark.createDataFrame(rows, "message_id bigint, location_id string, temperature double, timestamp string")
-    means = ts.minute_means(ts.parse_measurements(df), ["location_id"])
-    with pytest.raises(Exception, match="time spine wider"):
-        ts.time_spine(means, ["location_id"]).count()
+def test_ten_year_gap_gives_every_minute(spark):
+    ends = [dt.datetime(2015, 2, 3, 4, 5), dt.datetime(2025, 2, 3, 4, 6)]
+    minutes = spark.createDataFrame([("A", m) for m in ends], "location_id string, minute timestamp_ntz")
+    n, distinct, first, last = ts.time_spine(minutes, ["location_id"]).agg(
+        F.count("*"), F.countDistinct("minute"), F.min("minute"), F.max("minute")).first()
+    assert n == distinct == (ends[1] - ends[0]).total_seconds() / 60 + 1 and [first, last] == ends
 
 
 def _usable_by_group(spark, folder, hourly):
@@ -123,7 +115,7 @@ def _usable_by_group(spark, folder, hourly):
 
 
 def test_approx_distinct_within_bound(spark):
-    folder = data_dir("sf0.01")
+    folder = data_dir("sf0.1")
     groups = _usable_by_group(spark, folder, hourly=True)
     got = {(x.location_id, x.hour): x.n_sensors_est for x in r.approx_distinct_sensors_hourly(spark, folder).collect()}
     assert set(got) == set(groups)

@@ -208,26 +208,40 @@ def _events(spark, rows):
     return spark.createDataFrame(rows, "seq bigint, received_at timestamp_ntz, body string")
 
 
-def test_golden_sensor_cases(spark):
-    t0 = dt.datetime(2025, 1, 1)
-    # Made-up readings and registry rows for the test.
-    cases = [("1", 2000, None), ("2", 1500, True), ("3", 1800, False), ("4", 25000, None),
-             ("5", 25000, True), ("6", 15000, None), ("7", 500, None), ("8", 10, None)]
-    events = _events(spark, [(i, t0, json.dumps({"sensor_id": s, "location_id": "A", "value": v}))
-                             for i, (s, v, _) in enumerate(cases)])
-    registry = spark.createDataFrame([(s, ok, t0) for s, _, ok in cases if ok is not None],
-                                     "sensor_id string, working_ok boolean, updated_at timestamp_ntz")
-    dedup = ops.dedup_readings(ops.readings(events))
-    intake = {r.sensor_id: r for r in ops.intake(ops.latch_readings(dedup, registry)).collect()}
-    expected = {"1": (200, "OK", 66.153972), "2": (200, "OK", 74.597698), "3": (204, None, None),
-                "4": (204, None, None), "5": (204, None, None), "6": (200, "TEMPERATURE_TOO_LOW", 16.000998),
-                "7": (200, "TEMPERATURE_TOO_HIGH", 110.699699), "8": (200, "TEMPERATURE_CRITICAL", 325.899524)}
-    for s, (code, status, temp) in expected.items():
-        r = intake[s]
-        assert (r.status_code, r.status) == (code, status)
-        assert (r.temperature is None) if temp is None else abs(r.temperature - temp) < 1e-6
-    reg = {r.sensor_id: r.working_ok for r in ops.registry_update(registry, dedup).collect()}
-    assert reg == {"1": True, "2": True, "3": False, "4": False, "5": False, "6": True, "7": True, "8": True}
+def test_range_and_band_edges(spark):
+    """The valid range includes both ends, and a band starts exactly at its bound."""
+    def celsius(ohms):
+        x = math.log(ohms)
+        return 1 / (0.001129148 + 0.000234125 * x + 8.76741e-8 * x ** 3) - 273.15
+
+    def ohms_at(bound):
+        low, high = 1.0, 20000.0  # resistance falls as temperature rises
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if celsius(middle) > bound else (low, middle)
+        return low
+
+    values = {"lowest": 1, "highest": 20000, "under": 0.999, "over": 20000.001}
+    bands = {"lowest": "TEMPERATURE_CRITICAL", "highest": "TEMPERATURE_TOO_LOW", "under": None, "over": None}
+    for bound, below, above in ((20, "TEMPERATURE_TOO_LOW", "OK"), (100, "OK", "TEMPERATURE_TOO_HIGH"),
+                                (250, "TEMPERATURE_TOO_HIGH", "TEMPERATURE_CRITICAL")):
+        values |= {f"below{bound}": ohms_at(bound) + 0.01, f"above{bound}": ohms_at(bound) - 0.01}
+        bands |= {f"below{bound}": below, f"above{bound}": above}
+    day = dt.datetime(2026, 7, 1)
+    events = _events(spark, [(i, day, json.dumps({"sensor_id": s, "location_id": "hall", "value": v}))
+                             for i, (s, v) in enumerate(values.items())])
+    registry = spark.createDataFrame([], "sensor_id string, working_ok boolean, updated_at timestamp_ntz")
+    found = {r.sensor_id: r for r in ops.intake(ops.latch_readings(ops.dedup_readings(ops.readings(events)), registry)).collect()}
+    assert {s: r.status for s, r in found.items()} == bands
+    assert all(abs(r.temperature - celsius(values[s])) < 1e-6 for s, r in found.items() if r.status)
+
+
+def test_a_body_is_one_json_object(spark):
+    good = '{"sensor_id": 1, "location_id": "hall", "value": 7}'
+    # made-up broken bodies
+    bodies = [good, good + " xyz", good + '{"a": 1}', good + "]", good.replace('"', "'"), f"[{good}]", "null", '"text"', "", good + ", " + good]
+    day = dt.datetime(2026, 7, 1)
+    assert [r.seq for r in ops.readings(_events(spark, [(i, day, b) for i, b in enumerate(bodies)])).collect()] == [0]
 
 
 def test_latch_never_resets_and_follows_sensor_across_locations(spark):

@@ -134,7 +134,8 @@ def test_minute_report_stream_equals_batch_means(spark, tmp_path):
         deliver(part, schema, source, i)
         rs.run_minute_report_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     last = msgs[-1]["sent_at"]
-    tick = dict(msgs[-1], message_id=-1, location_id="~tick", timestamp=(last + dt.timedelta(days=1)).isoformat())
+    later = last + dt.timedelta(days=1)
+    tick = dict(msgs[-1], message_id=-1, location_id="~tick", sent_at=later, timestamp=later.isoformat())
     deliver([tick], schema, source, 99)
     rs.run_minute_report_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     got = spark.read.schema(rs.MEANS_COLUMNS).parquet(out).filter(F.col("location_id") != "~tick")
@@ -144,6 +145,23 @@ def test_minute_report_stream_equals_batch_means(spark, tmp_path):
                 "filled on read")
 
 
+def test_late_and_future_dated_messages_are_not_lost(spark, tmp_path):
+    """Made-up deliveries: one clock runs years ahead, and one message comes two hours late."""
+    noon = dt.datetime(2026, 5, 9, 12)
+    schema = pq.read_schema(f"{data_dir('sf0.001')}/measurement_messages.parquet")
+    source, drained, means = (str(tmp_path / name) for name in ("source", "drained", "means"))
+    sent = [(0, noon), (0, dt.datetime(2030, 1, 1)), (-120, None), (5, None), (5, None), (1_440, None)]
+    for i, (minutes, measured) in enumerate(sent):
+        at = noon + dt.timedelta(minutes=minutes)
+        message = {"message_id": min(i, 4) if i != 4 else 3, "sent_at": at, "sensor_id": "1", "location_id": str(i), "temperature": 1.0,
+                   "status": "OK", "timestamp": (measured or at).isoformat()}
+        deliver([message], schema, source, i)
+        rs.run_drain_stream(spark, source, drained, str(tmp_path / "c1"), max_files_per_trigger=1)
+        rs.run_minute_report_stream(spark, source, means, str(tmp_path / "c2"), max_files_per_trigger=1)
+    assert sorted(r.location_id for r in read_batches(spark, drained, rs.MESSAGE_COLUMNS).collect()) == ["0", "1", "2", "3", "5"]
+    assert {r.location_id for r in spark.read.schema(rs.MEANS_COLUMNS).parquet(means).collect()} >= {"0", "1", "2", "3"}
+
+
 def test_drain_stream_once_each(spark, tmp_path):
     folder = data_dir("odd")
     msgs = load(folder, "measurement_messages")
