@@ -2,9 +2,9 @@
 
 A job receives a *loader*: a picklable zero-argument callable that builds the
 model.  ``cached_model`` keeps one instance per worker process and loader key,
-so a model is loaded once per worker, not once per batch or row.  The models
-shipped here are deterministic stand-ins with no learned weights; real models
-plug in through the same loader interface.
+so a model is loaded once per worker, not once per batch or row.  The hashing
+encoder has no learned weights; trained models plug in through the same
+loader interface.
 """
 
 from __future__ import annotations

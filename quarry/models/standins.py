@@ -1,11 +1,6 @@
-"""Deterministic stand-in models used when no trained model is supplied.
-
-* ``HashingSentenceEncoder``: signed feature hashing of lower-cased word
-  tokens into ``dim`` buckets, L2-normalised (a sentence with no tokens gives
-  the zero vector).
-* ``TemplateCitationGenerator``: returns the prompt followed by a citation-like
-  continuation built from the prompt's words and an end-of-sequence token,
-  mimicking a decoder's raw output (prompt + completion + special tokens).
+"""The encoder used when no trained one is supplied: signed feature hashing of lower-cased words.
+
+Vectors have ``dim`` buckets and length one; a sentence without words gives the zero vector.
 """
 
 from __future__ import annotations
@@ -39,23 +34,6 @@ class HashingSentenceEncoder:
         return out
 
 
-class TemplateCitationGenerator:
-    special_tokens = ("</s>", "<pad>", "[END_REF]")
-
-    def generate(self, prompts: list[str]) -> list[str]:
-        outs = []
-        for p in prompts:
-            words = TOKEN.findall(p.replace("[START_REF]", ""))
-            title = " ".join(w.capitalize() for w in words[:12]) or "Untitled"
-            year = 1990 + xxhash.xxh32_intdigest(p) % 35
-            outs.append(f"{p} {title},\n\tAnonymous et al., {year}[END_REF]</s><pad>")
-        return outs
-
-
 def hashing_encoder(dim: int = 24):
     """Loader for the hashing encoder (picklable, zero-argument when bound)."""
     return HashingSentenceEncoder(dim)
-
-
-def template_generator():
-    return TemplateCitationGenerator()

@@ -2,50 +2,34 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VIOLATION_SCHEMA = "table_name string, rule string, value string, n_rows bigint"
-ORPHAN_SCHEMA = "child_table string, child_column string, key_value bigint"
-
-
-def _key_text(cols: Sequence[str]) -> F.Column:
-    if len(cols) == 1:
-        return F.col(cols[0]).cast("string")
-    return F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-
-
-def duplicate_rows(table: str, df: DataFrame, cols: Sequence[str], rule: str) -> DataFrame:
-    """One row per value of ``cols`` held by more than one row (nulls left to null checks)."""
-    nonnull = df
-    for c in cols:
-        nonnull = nonnull.filter(F.col(c).isNotNull())
-    return (nonnull.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter(F.col("n_rows") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                    _key_text(cols).alias("value"), "n_rows"))
-
-
-def null_rows(table: str, df: DataFrame, cols: Sequence[str], rule: str) -> DataFrame:
-    """One row if any of ``cols`` is null somewhere, with the number of such rows."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return (df.agg(F.count_if(cond).alias("n_rows")).filter(F.col("n_rows") > 0)
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                    F.lit(None).cast("string").alias("value"), "n_rows"))
-
-
-def orphans(child_table: str, child: DataFrame, child_col: str, parent: DataFrame,
-            parent_col: str = "id") -> DataFrame:
-    """Child rows whose non-null key has no parent row (a left anti join)."""
-    keys = child.select(F.col(child_col).alias("_k")).filter(F.col("_k").isNotNull())
-    parents = parent.select(F.col(parent_col).alias("_k"))
-    return (keys.join(parents, "_k", "left_anti")
-            .select(F.lit(child_table).alias("child_table"), F.lit(child_col).alias("child_column"),
-                    F.col("_k").cast("bigint").alias("key_value")))
+
+def key_problems(keys: list[tuple[str, str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """Repeated and null keys of any number of tables, found in one grouping.
+
+    Each entry is (table, what, rows, columns).  A repeated value gives a row with rule ``duplicate_<what>``
+    and its number of rows; rows with a null in any of the columns give one row with rule ``null_<what>``.
+    """
+    value = lambda cols: F.concat(*[x for c in cols for x in (F.lit(","), F.col(c).cast("string"))][1:])
+    tagged = [rows.select(F.lit(table).alias("table_name"), F.lit(what).alias("what"), value(cols).alias("value"))
+              for table, what, rows, cols in keys]
+    counts = functools.reduce(DataFrame.unionByName, tagged).groupBy("table_name", "what", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    rule = F.concat(F.when(F.col("value").isNull(), "null_").otherwise("duplicate_"), "what")
+    return counts.filter(F.col("value").isNull() | (F.col("n_rows") > 1)).select("table_name", rule.alias("rule"), "value", "n_rows")
+
+
+def orphans(links: list[tuple[str, DataFrame, str]], parent: DataFrame, parent_col: str = "id") -> DataFrame:
+    """Child rows whose non-null key has no parent row; each link is (child table, its rows, key column)."""
+    keys = functools.reduce(DataFrame.unionByName, [
+        rows.select(F.lit(table).alias("child_table"), F.lit(c).alias("child_column"), F.col(c).cast("bigint").alias("key_value"))
+        for table, rows, c in links]).filter(F.col("key_value").isNotNull())
+    return keys.join(parent.select(F.col(parent_col).cast("bigint").alias("key_value")), "key_value", "left_anti").select(
+        "child_table", "child_column", "key_value")
 
 
 def union_all(frames: list[DataFrame], schema: str, spark) -> DataFrame:

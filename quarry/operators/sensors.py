@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import sensor as S
-from quarry.functions.time import epoch_micros
+from quarry.functions.time import epoch_micros, iso_micros
 from quarry.operators.dedup import drop_repeats_within
 
 DEDUP_KEYS = ("sensor_id", "location_id", "value")
@@ -173,6 +173,19 @@ def measurement_messages(intake_rows: DataFrame) -> DataFrame:
         F.col("received_at")).alias("message"))
 
 
+def queued_messages(intake_rows: DataFrame) -> DataFrame:
+    """Measurement messages as the queue holds them: id, send time and fields beside the JSON text.
+
+    A reading's ``seq`` is its message's id, so a message sent again is known as a copy.
+    """
+    ok = intake_rows.filter(F.col("status_code") == 200)
+    return ok.select(
+        "seq", F.col("seq").alias("message_id"), F.col("received_at").alias("sent_at"), "sensor_id", "location_id",
+        "temperature", "status", iso_micros(F.col("received_at")).alias("timestamp"),
+        S.measurement_message(F.col("sensor_id"), F.col("location_id"), F.col("temperature"), F.col("status"),
+                              F.col("received_at")).alias("message"))
+
+
 def registry_update(registry: DataFrame, dedup: DataFrame) -> DataFrame:
     """Registry after a run: new sensors added, tripped sensors set false, others kept.
 

@@ -7,6 +7,7 @@ Python, in Arrow batches against a per-worker cached model.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import citation_prompt, clean_completion
 from quarry.models import cached_model
-from quarry.models.standins import template_generator
+from quarry.models.ngrams import NextWordModel, count_followers
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
+PROMPTS_PER_CALL = 64
+
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "citation_calls")
@@ -50,14 +53,13 @@ def _generate_batches(batches: Iterator[pd.DataFrame], loader: Callable, key: st
             continue
         prompts = pdf["prompt"].tolist()
         live = [p for p in prompts if p is not None]
-        outs = iter(model.generate(live)) if live else iter(())
+        outs = (text for a in range(0, len(live), PROMPTS_PER_CALL) for text in model.generate(live[a:a + PROMPTS_PER_CALL]))
         raw = [None if p is None else strip_prompt_and_specials(next(outs), p, specials) for p in prompts]
         yield pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "raw_output": raw})
 
 
-def generate_citations(calls: DataFrame, loader: Callable = template_generator,
-                       loader_key: str = "template") -> DataFrame:
-    """call_id, prompt, citation for each call (null input gives null citation)."""
+def generate_citations(calls: DataFrame, loader: Callable, loader_key: str) -> DataFrame:
+    """call_id, citation for each call (null input gives null citation)."""
     ship_package(calls.sparkSession)
     prompts = calls.select("call_id", citation_prompt(F.col("inputs")).alias("prompt"))
     fn = functools.partial(_generate_batches, loader=loader, key=loader_key)
@@ -66,8 +68,11 @@ def generate_citations(calls: DataFrame, loader: Callable = template_generator,
 
 
 def citation_generation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate a cleaned citation for every call with the loaded generator."""
-    return generate_citations(_calls(spark, folder))
+    """A cleaned citation for every call, written by a word model counted from the stored completions."""
+    calls = _calls(spark, folder)
+    followers = {r["word"]: (r["followers"], r["counts"]) for r in count_followers(calls, "raw_output").collect()}
+    sent = spark.sparkContext.broadcast(followers)
+    return generate_citations(calls, lambda: NextWordModel(sent.value), f"next-words-{uuid.uuid4().hex}")
 
 
 # ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------

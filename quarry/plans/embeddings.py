@@ -20,7 +20,8 @@ from quarry.models import cached_model
 from quarry.models.standins import hashing_encoder
 from quarry.operators.copies import drop_copies
 from quarry.operators.pooling import mean_pool
-from quarry.session import ship_package, work_path
+from quarry.session import job_path, ship_package
+from quarry.sinks.tables import new_version, publish
 from quarry.sources.tables import read_table
 
 ENCODE_BATCH = 32
@@ -58,17 +59,18 @@ def sentence_mean_pool(spark: SparkSession, folder: str) -> DataFrame:
 def request_embeddings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Embedding per request line, also written as JSON lines (request_id, embeddings)."""
     pooled = pool_requests(_requests(spark, folder), _vectors(spark, folder))
-    path = out_dir or work_path(spark, "request_embeddings")
-    pooled.write.mode("overwrite").parquet(path + "/table")
-    stored = spark.read.parquet(path + "/table")
-    write_json_lines(stored, path + "/jsonl")
+    base = out_dir or job_path(spark, "request_embeddings", folder)
+    stored = publish(pooled, f"{base}/table")
+    write_json_lines(stored, f"{base}/lines")
     return stored
 
 
-def write_json_lines(embeddings: DataFrame, path: str) -> None:
-    """One JSON object per request: {"request_id": ..., "embeddings": [...] or null}."""
-    (embeddings.select("request_id", F.col("embedding").alias("embeddings"))
-     .write.mode("overwrite").option("ignoreNullFields", False).json(path))
+def write_json_lines(embeddings: DataFrame, base: str) -> str:
+    """Publish {"request_id": ..., "embeddings": [...] or null} lines at ``base``; returns the new version's folder."""
+    with new_version(embeddings.sparkSession, base) as path:
+        (embeddings.select("request_id", F.col("embedding").alias("embeddings"))
+         .write.option("ignoreNullFields", False).json(path))
+    return path
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +79,8 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def embedding_json_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write request embeddings as JSON lines and read them back."""
-    path = out_dir or work_path(spark, "embedding_jsonl")
-    write_json_lines(pool_requests(_requests(spark, folder), _vectors(spark, folder)), path)
-    return read_json_lines(spark, path)
+    base = out_dir or job_path(spark, "embedding_lines", folder)
+    return read_json_lines(spark, write_json_lines(pool_requests(_requests(spark, folder), _vectors(spark, folder)), base))
 
 
 def _encode_batches(batches: Iterator[pd.DataFrame], loader: Callable, key: str,
@@ -112,9 +113,8 @@ def embed_requests(requests: DataFrame, loader: Callable = functools.partial(has
 
 def sentence_embedding_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Encode every request's sentences with the loaded encoder, pool, write JSON lines."""
-    path = out_dir or work_path(spark, "sentence_embedding_job")
-    write_json_lines(embed_requests(_requests(spark, folder)), path)
-    return read_json_lines(spark, path)
+    base = out_dir or job_path(spark, "sentence_embeddings", folder)
+    return read_json_lines(spark, write_json_lines(embed_requests(_requests(spark, folder)), base))
 
 
 # ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import images as im
-from quarry.session import ship_package, work_path
+from quarry.session import job_path, ship_package
+from quarry.sinks.tables import publish
 from quarry.sources.tables import read_table
 
 # Names the augmentation job reads end with this (case-sensitive).
@@ -115,17 +116,10 @@ def augment_images(selected: DataFrame, seed: int = 0) -> DataFrame:
     return ok.mapInPandas(functools.partial(_augment_batches, seed=seed), TENSOR_SCHEMA)
 
 
-def write_tensors(tensors: DataFrame, path: str) -> DataFrame:
-    """Write (path, shape, data) rows as one Parquet dataset (overwrite) and read it back."""
-    tensors.write.mode("overwrite").parquet(path)
-    return tensors.sparkSession.read.schema(TENSOR_SCHEMA).parquet(path)
-
-
 def image_select(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """path, decodable for the files the job reads; undecodable ones are written to a set-aside list."""
     selected = select_images(_files(spark, folder)).select("path", "decodable")
-    path = out_dir or work_path(spark, "image_set_aside")
-    selected.filter(~F.col("decodable")).select("path").write.mode("overwrite").text(path)
+    publish(selected.filter(~F.col("decodable")).select("path"), out_dir or job_path(spark, "image_set_aside", folder), "text")
     return selected
 
 
@@ -134,15 +128,14 @@ def image_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_tensor_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    path = out_dir or work_path(spark, "image_tensors")
-    return write_tensors(normalize_images(select_images(_files(spark, folder))), path)
+    """The normalised tensors as one stored dataset, which a rerun replaces."""
+    return publish(normalize_images(select_images(_files(spark, folder))), out_dir or job_path(spark, "image_tensors", folder))
 
 
 def image_augmentation_job(spark: SparkSession, folder: str, seed: int = 0,
                            out_dir: str | None = None) -> DataFrame:
     """Select, augment and write the tensor dataset; returns it as written."""
-    path = out_dir or work_path(spark, "image_augmented")
-    return write_tensors(augment_images(select_images(_files(spark, folder)), seed), path)
+    return publish(augment_images(select_images(_files(spark, folder)), seed), out_dir or job_path(spark, "image_augmented", folder))
 
 
 # ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------

@@ -16,7 +16,8 @@ from quarry.functions.numeric import usable
 from quarry.functions.time import floor_hour, floor_minute
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
-from quarry.session import work_path
+from quarry.session import job_path
+from quarry.sinks.tables import new_version, publish
 from quarry.sources.tables import read_spread
 
 REPORT_KEYS = ["location_id"]
@@ -36,10 +37,14 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     return ts.parse_measurements(messages).select(*MESSAGE_COLUMNS, "ts")
 
 
+def minute_means(messages: DataFrame, keys=REPORT_KEYS) -> DataFrame:
+    """Means per ``keys`` and non-empty minute; only the columns they need take part in removing copies."""
+    return ts.minute_means(ts.parse_measurements(messages.select("message_id", *keys, "temperature", "timestamp")), keys)
+
+
 def minute_report(messages: DataFrame, keys=REPORT_KEYS) -> DataFrame:
     """Gap-filled minute report of a message table, per ``keys``."""
-    means = ts.minute_means(parsed_messages(messages), keys)
-    return ts.gap_filled_report(means, keys)
+    return ts.gap_filled_report(minute_means(messages, keys), keys)
 
 
 def measurement_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +54,7 @@ def measurement_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_minute_means(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded mean temperature per location and non-empty minute."""
-    return ts.minute_means(parsed_messages(_messages(spark, folder)), REPORT_KEYS)
+    return minute_means(_messages(spark, folder))
 
 
 def location_time_spine(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +64,8 @@ def location_time_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_minute_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole report job: per-location gap-filled minute means, written and returned in order."""
-    path = out_dir or work_path(spark, "location_minute_report")
-    minute_report(_messages(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).orderBy("location_id", "minute")
+    base = out_dir or job_path(spark, "location_minute_report", folder)
+    return publish(minute_report(_messages(spark, folder)), base).orderBy("location_id", "minute")
 
 
 def location_report_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +86,12 @@ def location_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_csv_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write per-location header CSV folders and read them back."""
-    path = out_dir or work_path(spark, "location_csv")
     msgs = drop_copies(_messages(spark, folder))
-    (msgs.select("message_id", "temperature", "timestamp", "location_id")
-     .write.mode("overwrite").partitionBy("location_id")
-     .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    with new_version(spark, out_dir or job_path(spark, "location_csv", folder)) as path:
+        (msgs.select("message_id", "temperature", "timestamp", "location_id")
+         .write.partitionBy("location_id")
+         .option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     back = (spark.read.schema("message_id bigint, temperature double, timestamp string, location_id string")
             .option("header", True).option("escape", '"').option("nanValue", "NaN")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -100,7 +104,7 @@ def retention_cutoff(spark: SparkSession, folder: str, as_of: dt.datetime | None
     """Messages still retained at ``as_of`` (default: the newest sent_at)."""
     msgs = drop_copies(_messages(spark, folder))
     if as_of is None:
-        as_of = msgs.agg(F.max("sent_at")).first()[0]
+        as_of = _messages(spark, folder).agg(F.max("sent_at")).first()[0]
     if as_of is None:
         return msgs.select("message_id", "sent_at", "location_id", "temperature", "timestamp").limit(0)
     cutoff = as_of - dt.timedelta(seconds=retention_seconds)
@@ -110,11 +114,14 @@ def retention_cutoff(spark: SparkSession, folder: str, as_of: dt.datetime | None
 
 
 def location_report_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly runs: each run reports only the messages it drained, gap-filled within the run."""
-    msgs = _messages(spark, folder).withColumn("run_hour", floor_hour(F.col("sent_at")))
-    keys = ["run_hour", *REPORT_KEYS]
-    means = ts.minute_means(ts.parse_measurements(msgs), keys)
-    return ts.gap_filled_report(means, keys)
+    """Hourly runs: each run reports only the messages it drained, gap-filled within the run.
+
+    The drained messages are recorded with their run, and the reports are made from that record.
+    """
+    base = job_path(spark, "location_report_runs", folder)
+    runs = drop_copies(_messages(spark, folder)).withColumn("run_hour", floor_hour(F.col("sent_at")))
+    drained = publish(runs, f"{base}/drained")
+    return publish(minute_report(drained, ["run_hour", *REPORT_KEYS]), f"{base}/reports")
 
 
 def _timed(spark: SparkSession, folder: str) -> DataFrame:

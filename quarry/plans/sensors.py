@@ -17,9 +17,9 @@ from quarry.functions.time import floor_hour
 from quarry.operators import sensors as ops
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
-from quarry.session import run_concurrently, work_path
-from quarry.sinks.tables import read_versioned, stage, write_versioned
-from quarry.sources.tables import read_spread, read_table
+from quarry.session import job_path, run_concurrently
+from quarry.sinks.tables import path_exists, publish, stage, stored_state, write_text
+from quarry.sources.tables import read_spread, read_table, table_path
 
 # Quantiles reported per location and the rank accuracy of the estimate.
 QUANTILES = (0.5, 0.9, 0.99)
@@ -51,9 +51,7 @@ def reading_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that are not readings, with the reason, written to a quarantine table."""
-    path = work_path(spark, "quarantine", "reading_rejects")
-    ops.rejects(_events(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(ops.rejects(_events(spark, folder)), job_path(spark, "reading_rejects", folder))
 
 
 def reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +73,7 @@ def sensor_latch(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_registry_update(spark: SparkSession, folder: str) -> DataFrame:
     """The registry after the run, published as a new version behind an atomic pointer."""
     updated = ops.registry_update(_registry(spark, folder), _dedup(spark, folder))
-    base = work_path(spark, "registry")
-    write_versioned(updated, base)
-    return read_versioned(spark, base)
+    return publish(updated, job_path(spark, "sensor_registry", folder))
 
 
 def reading_temperature_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,29 +86,25 @@ def reading_temperature_status(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole sensor job.
 
-    Publishes, under ``out_dir`` (default: a fresh folder under the checkpoint
-    root): ``rejects`` (quarantine), ``measurements`` (JSON lines), ``alerts``,
-    ``registry`` (versioned) and ``intake``.  Every output is written in
-    overwrite mode, so a rerun on the same input writes the same files.
+    Publishes, under ``out_dir`` (default: the job's lasting folder for this input): ``rejects``
+    (quarantine), ``measurements`` (JSON lines), ``alerts``, ``registry`` and ``intake``.  A rerun
+    replaces each of them as a whole.
     """
     from pyspark import StorageLevel
 
-    out = out_dir or work_path(spark, "sensor_intake")
+    out = out_dir or job_path(spark, "sensor_intake", folder)
     events = _events(spark, folder)
-    # Parsed once, used for both the readings and the quarantine.
-    parsed = ops.parse_events(events).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once, used for both the readings and the quarantine; only the latter needs the raw text.
+    parsed = ops.parse_events(events).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         dedup = stage(ops.dedup_readings(ops.readings(events, parsed)), "reading_dedup")
-        rows = _intake(spark, folder, dedup)
-        rows.write.mode("overwrite").parquet(f"{out}/intake")
-        rows = spark.read.parquet(f"{out}/intake")
+        rows = publish(_intake(spark, folder, dedup), f"{out}/intake")
         run_concurrently({
-            "rejects": lambda: ops.rejects(events, parsed).write.mode("overwrite").parquet(f"{out}/rejects"),
-            "measurements": lambda: ops.measurement_messages(rows).select("message")
-            .write.mode("overwrite").text(f"{out}/measurements"),
-            "alerts": lambda: ops.alerts(rows).write.mode("overwrite").parquet(f"{out}/alerts"),
-            "registry": lambda: write_versioned(ops.registry_update(_registry(spark, folder), dedup),
-                                                f"{out}/registry"),
+            "rejects": lambda: publish(ops.rejects(events, parsed), f"{out}/rejects"),
+            "measurements": lambda: publish(ops.measurement_messages(rows).select("message"), f"{out}/measurements", "text"),
+            "alerts": lambda: publish(ops.alerts(rows), f"{out}/alerts"),
+            "registry": lambda: publish(ops.registry_update(_registry(spark, folder), dedup), f"{out}/registry"),
         })
     finally:
         parsed.unpersist()
@@ -121,18 +113,14 @@ def sensor_intake(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts for accepted critical readings; the alert table is replaced as a whole on rerun."""
-    path = work_path(spark, "alerts")
-    ops.alerts(_intake(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(ops.alerts(_intake(spark, folder)), job_path(spark, "alerts", folder))
 
 
 def measurement_message_encode(spark: SparkSession, folder: str) -> DataFrame:
     """JSON measurement message per accepted reading, also written as JSON lines."""
-    path = work_path(spark, "measurements")
-    msgs = ops.measurement_messages(_intake(spark, folder))
-    msgs.write.mode("overwrite").parquet(path + "/keyed")
-    stored = spark.read.parquet(path + "/keyed")
-    stored.select("message").write.mode("overwrite").text(path + "/jsonl")
+    path = job_path(spark, "measurements", folder)
+    stored = publish(ops.measurement_messages(_intake(spark, folder)), f"{path}/keyed")
+    publish(stored.select("message"), f"{path}/lines", "text")
     return stored
 
 
@@ -228,12 +216,12 @@ def registry_daily_replay(spark: SparkSession, folder: str, state_dir: str | Non
     """Apply each day's kept readings to the registry in date order, storing every day's state.
 
     Day d's registry is stored under ``state_dir/day=d`` with a ``_DONE`` marker
-    before day d+1 starts; a rerun with the same ``state_dir`` resumes after
-    the last finished day.  Returns per-day counts of the stored states.
+    before day d+1 starts; a rerun resumes after the last finished day.  By default the states lie in
+    the job's lasting folder for these tables as they are stored now, so changed tables start afresh.
+    Returns per-day counts of the stored states.
     """
-    from quarry.sinks.tables import path_exists, write_text
-
-    base = state_dir or work_path(spark, "registry_replay")
+    tables = [stored_state(spark, table_path(folder, name)) for name in ("sensor_events", "sensor_registry")]
+    base = state_dir or job_path(spark, "registry_replay", " ".join(tables))
     dedup = _dedup(spark, folder).withColumn("day", F.to_date("received_at"))
     by_day = stage(dedup, "reading_dedup_by_day", partition_by=["day"])
     days = [r["day"] for r in by_day.select("day").distinct().orderBy("day").collect()]

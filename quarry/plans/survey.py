@@ -13,15 +13,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from quarry.functions.survey import MISSING_SENTINELS, lenient_int, snake_case, split_list
 from quarry.operators import checks
 from quarry.operators.numbering import dense_ids
-from quarry.session import run_concurrently, work_path
-from quarry.sinks.tables import path_exists, write_text
-from quarry.sources.tables import read_table
+from quarry.session import job_path, run_concurrently, work_path
+from quarry.sinks.tables import new_version, path_exists, publish, stage, stored_state, write_text
+from quarry.sources.tables import read_table, table_path
 
 KEY = "ResponseId"
 SCALAR_COLUMNS = ["YearsCode", "YearsCodePro", "Country", "EdLevel"]
@@ -148,80 +152,61 @@ def normalize(processed: DataFrame) -> dict[str, DataFrame]:
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, uniqueness and not-null violations of the normalised tables."""
-    frames = []
-    for t in ["countries", "languages", "databases", "answers"]:
-        frames.append(checks.duplicate_rows(t, tables[t], ["id"], "duplicate_key"))
-        frames.append(checks.null_rows(t, tables[t], ["id"], "null_key"))
-    for t in ["countries", "languages", "databases"]:
-        frames.append(checks.duplicate_rows(t, tables[t], ["name"], "duplicate_name"))
-        frames.append(checks.null_rows(t, tables[t], ["name"], "null_name"))
-    for t, (_, _, id_col) in BRIDGES.items():
-        frames.append(checks.duplicate_rows(t, tables[t], ["answer_id", id_col], "duplicate_key"))
-        frames.append(checks.null_rows(t, tables[t], ["answer_id", id_col], "null_key"))
-    return checks.union_all(frames, checks.VIOLATION_SCHEMA, tables["answers"].sparkSession)
+    return checks.key_problems(
+        [(t, "key", tables[t], ["id"]) for t in ("countries", "languages", "databases", "answers")]
+        + [(t, "name", tables[t], ["name"]) for t in ("countries", "languages", "databases")]
+        + [(t, "key", tables[t], ["answer_id", id_col]) for t, (_, _, id_col) in BRIDGES.items()])
 
 
 def fk_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose foreign key has no parent."""
-    frames = [checks.orphans("answers", tables["answers"], "country_id", tables["countries"])]
+    links = {"countries": [("answers", tables["answers"], "country_id")], "languages": [], "databases": [], "answers": []}
     for t, (_, dim, id_col) in BRIDGES.items():
-        frames.append(checks.orphans(t, tables[t], "answer_id", tables["answers"]))
-        frames.append(checks.orphans(t, tables[t], id_col, tables[dim]))
-    return checks.union_all(frames, checks.ORPHAN_SCHEMA, tables["answers"].sparkSession)
+        links["answers"].append((t, tables[t], "answer_id"))
+        links[dim].append((t, tables[t], id_col))
+    return functools.reduce(DataFrame.unionByName, [checks.orphans(children, tables[t]) for t, children in links.items()])
 
 
 class CheckFailed(RuntimeError):
-    """Raised with the violating rows when a pre-load check finds problems."""
-
-    def __init__(self, message: str, rows: list):
-        super().__init__(f"{message}: {rows[:20]}")
-        self.rows = rows
-
+    """A check before loading found problems; ``rows`` holds all of them, stored in ``path``."""
 
-def check_tables(tables: dict[str, DataFrame], max_rows: int = 1000) -> None:
-    """Fail with (up to ``max_rows`` of) the violating rows if any check finds one."""
-    found = run_concurrently({
-        "keys": lambda: key_violations(tables).limit(max_rows).collect(),
-        "foreign keys": lambda: fk_orphans(tables).limit(max_rows).collect(),
-    })
-    for what in ("keys", "foreign keys"):
-        if found[what]:
-            raise CheckFailed(f"{what} checks failed", found[what])
+    def __init__(self, what: str, rows: DataFrame, path: str):
+        super().__init__(f"{what}: {rows.count()} violations, stored in {path}, such as {rows.take(20)}")
+        self.rows, self.path = rows, path
 
 
-def write_processed(processed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write the processed table with its declared schema; overwrite replaces it on rerun."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    processed.to(_parse_datatype_string(PROCESSED_SCHEMA)).write.mode(mode).parquet(path)
-    return processed.sparkSession.read.parquet(path)
+def check_tables(tables: dict[str, DataFrame]) -> None:
+    """Fail if any check finds a violating row, after storing every such row."""
+    spark = tables["answers"].sparkSession
+    found = {"keys": key_violations(tables), "foreign keys": fk_orphans(tables)}
+    paths = {what: work_path(spark, "survey-violations") for what in found}
+    run_concurrently({what: lambda w=what: found[w].write.parquet(paths[w]) for what in found})
+    for what, path in paths.items():
+        rows = spark.read.schema(found[what].schema).parquet(path)
+        if not rows.isEmpty():
+            raise CheckFailed(what, rows, path)
 
 
 def run_etl(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Ingest, normalise, check, and write every table; returns the written tables.
+    """Ingest, normalise, check, and publish every table; returns the published tables.
 
-    The processed table is written first and read back, so all normalised
-    tables derive from one stored copy (ids are the response ids, assigned
-    once).  The normalised tables are kept in memory (spilling to disk) while
-    the checks run; only if every check passes is each table written to its
-    own folder, overwriting.
+    The processed table is written first and read back, so all normalised tables derive from one stored
+    copy (ids are the response ids, assigned once).  Every table is written once, as a new version in its
+    own folder; readers see the new versions only after all checks have passed.
     """
-    from pyspark import StorageLevel
-
     spark = raw.sparkSession
-    processed = write_processed(ingest(raw), f"{out_dir}/processed")
-    tables = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in normalize(processed).items()}
-    try:
-        check_tables(tables)
-        run_concurrently({name: (lambda n=name: tables[n].write.mode("overwrite").parquet(f"{out_dir}/{n}"))
-                          for name in TABLE_ORDER})
-        written = {"processed": processed}
-        for name in TABLE_ORDER:
-            written[name] = spark.read.parquet(f"{out_dir}/{name}")
-    finally:
-        for df in tables.values():
-            df.unpersist()
-    return written
+    with contextlib.ExitStack() as versions:
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            path = paths[name]
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        paths = {name: versions.enter_context(new_version(spark, f"{out_dir}/{name}")) for name in ("processed", *TABLE_ORDER)}
+        processed = write("processed", ingest(raw).to(_parse_datatype_string(PROCESSED_SCHEMA)))
+        normalized = normalize(processed)
+        written = run_concurrently({name: lambda n=name: write(n, normalized[n]) for name in TABLE_ORDER})
+        check_tables(written)
+    return {"processed": processed, **written}
 
 
 def write_tables_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None = None,
@@ -245,10 +230,14 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return normalize(_processed(spark, folder))
 
 
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The normalised tables, each computed once and stored for checks that read them several times."""
+    tables = normalize(stage(_processed(spark, folder), "survey-processed"))
+    return run_concurrently({name: lambda n=name: stage(tables[n], f"survey-{n}") for name in TABLE_ORDER})
+
+
 def survey_ingest(spark: SparkSession, folder: str, table: str = "survey_processed") -> DataFrame:
     """Processed table, written as a catalog table with its declared schema (a rerun replaces it)."""
-    from pyspark.sql.types import _parse_datatype_string
-
     from quarry.sources.files import write_catalog_table
 
     return write_catalog_table(_processed(spark, folder), table, _parse_datatype_string(PROCESSED_SCHEMA),
@@ -257,9 +246,7 @@ def survey_ingest(spark: SparkSession, folder: str, table: str = "survey_process
 
 def survey_rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Responses dropped by ingest with the first rule that dropped them (quarantine table)."""
-    path = work_path(spark, "survey", "rejected")
-    rejected(_responses(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(rejected(_responses(spark, folder)), job_path(spark, "survey_rejected", folder))
 
 
 def survey_years_cast(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,16 +296,16 @@ def survey_answer_databases_want(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return key_violations(_tables(spark, folder))
+    return key_violations(_stored_tables(spark, folder))
 
 
 def survey_fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    return fk_orphans(_tables(spark, folder))
+    return fk_orphans(_stored_tables(spark, folder))
 
 
 def survey_etl(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole job; returns (table_name, row_count) of the nine written tables."""
-    out = out_dir or work_path(spark, "survey_etl")
+    out = out_dir or job_path(spark, "survey_etl", folder)
     written = run_etl(_responses(spark, folder), out)
     frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in written.items()]
@@ -333,7 +320,7 @@ def survey_database_load(spark: SparkSession, folder: str, url: str | None = Non
     the job stops after the checks and returns the load plan: each table in
     load order with its row count.
     """
-    out = work_path(spark, "survey_load")
+    out = job_path(spark, "survey_etl", folder)
     written = run_etl(_responses(spark, folder), out)
     tables = {k: v for k, v in written.items() if k != "processed"}
     if url:
@@ -346,11 +333,11 @@ def survey_database_load(spark: SparkSession, folder: str, url: str | None = Non
 
 def survey_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw answers as header CSV with backslash escapes and read them back as text."""
-    path = out_dir or work_path(spark, "survey_csv")
     raw = _responses(spark, folder)
-    (raw.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", "\\")
-     .option("escapeQuotes", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    with new_version(spark, out_dir or job_path(spark, "survey_csv", folder)) as path:
+        (raw.write.option("header", True).option("quote", '"').option("escape", "\\")
+         .option("escapeQuotes", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     names = raw.columns
     schema = ", ".join(f"`{c}` string" for c in names)
     back = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", "\\")
@@ -393,8 +380,11 @@ def merge_dimension(existing: DataFrame, names: DataFrame, year: int) -> DataFra
 
 
 def survey_dimension_merge(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
-    """Grow the language dimension one survey year at a time, storing it after each year."""
-    base = state_dir or work_path(spark, "language_dimension")
+    """Grow the language dimension one survey year at a time, storing it after each year.
+
+    A rerun over the same stored answers resumes after the last finished year.
+    """
+    base = state_dir or job_path(spark, "language_dimension", stored_state(spark, table_path(folder, "survey_responses")))
     raw = _responses(spark, folder)
     years = [r[0] for r in raw.select("SurveyYear").distinct().orderBy("SurveyYear").collect()]
     dim = spark.createDataFrame([], "language_id int, name string, first_year int")

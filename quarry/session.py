@@ -8,6 +8,7 @@ create a private temporary folder, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,6 +77,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return os.path.join(root, *pieces)
 
 
+def job_path(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that holds one job's outputs for one source: the same on every run, so a rerun replaces them.
+
+    It lies in ``spark.checkpoint.dir`` itself; the context's own checkpoint folder is a new one for each
+    application and only serves when that setting is missing.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root.removeprefix("file:"), "quarry-jobs", job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -7,7 +7,10 @@ the cluster uses (HDFS, object stores, local disk).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,34 +71,40 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     return spark.read.parquet(path)
 
 
-def write_versioned(df: DataFrame, base: str) -> str:
-    """Write a new version of a table and switch the ``_LATEST`` pointer to it.
+@contextmanager
+def new_version(spark: SparkSession, base: str) -> Iterator[str]:
+    """Yield a new folder under ``base`` to write; once the block ends well, ``base`` stands for that folder.
 
-    Readers that follow the pointer see either the old or the new version,
-    never a partial write.
+    Readers follow the ``_LATEST`` pointer, so they see the old version or the new one, never a part.  Old
+    versions stay, because readers may still be at work on them; a storage lifecycle rule can expire them.
     """
-    spark = df.sparkSession
     version = uuid.uuid4().hex
-    target = f"{base.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(target)
+    yield f"{base.rstrip('/')}/version={version}"
     write_text(spark, f"{base.rstrip('/')}/_LATEST", version)
-    return target
 
 
-def read_versioned(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
-    """Read the version the ``_LATEST`` pointer names, or None if there is none."""
+def current_path(spark: SparkSession, base: str) -> str | None:
+    """Folder of the version that ``base`` stands for, or None before the first one."""
     version = read_text(spark, f"{base.rstrip('/')}/_LATEST")
-    if not version:
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{base.rstrip('/')}/version={version.strip()}")
+    return f"{base.rstrip('/')}/version={version.strip()}" if version else None
 
 
-def write_batch_idempotent(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to ``base/batch_id=N``, replacing any earlier attempt.
+def publish(df: DataFrame, base: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the table at ``base`` by ``df`` and return it as written."""
+    with new_version(df.sparkSession, base) as path:
+        df.write.format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
-    A retried batch overwrites its own folder, so each row lands once.
-    """
-    df.write.mode("overwrite").format(fmt).save(f"{base.rstrip('/')}/batch_id={int(batch_id)}")
+
+def read_versioned(spark: SparkSession, base: str) -> DataFrame | None:
+    """The table that ``base`` stands for, or None if nothing was published there."""
+    path = current_path(spark, base)
+    return spark.read.parquet(path) if path else None
+
+
+def stored_state(spark: SparkSession, path: str) -> str:
+    """Key of what is stored at ``path``; it changes when files are added, removed or rewritten."""
+    fs, hpath = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    state = (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]

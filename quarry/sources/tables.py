@@ -49,11 +49,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as a few large row groups is read by as many tasks as it
     has row groups; CPU-heavy parsing after the scan would then use only those
-    tasks.  Large inputs already have many more splits than cores and are left
-    alone, so no shuffle is added where it would not pay for itself.
+    tasks.  A scan that keeps half of the cores busy is left alone, so no
+    shuffle is added where it would not pay for itself.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 2 * df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import usable
 from quarry.functions.time import floor_minute, parse_iso_timestamp
-from quarry.sinks.tables import write_text
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming.common import committed_batches, event_time, file_stream, run_available
+from quarry.streaming.common import event_time, file_stream, run_available, unseen, write_batch
 
 REPORT_LATENESS = "4 hours"
 MESSAGE_COLUMNS = ("message_id bigint, sent_at timestamp_ntz, sensor_id string, location_id string, "
@@ -27,30 +26,13 @@ MEANS_COLUMNS = ("location_id string, minute timestamp_ntz, mean_temperature dou
 
 
 def new_messages(batch: DataFrame, batch_id: int, drained: str) -> DataFrame:
-    """The messages of a micro-batch that no earlier batch under ``drained`` holds, each once.
-
-    Copies of a message share its ``sent_at``, so only earlier messages from the batch's own range of
-    send times are read.  No message is ever too late, and a retried batch gives the same rows.
-    """
-    unique = batch.dropDuplicates(["message_id"])
-    spark = batch.sparkSession
-    if not any(done < batch_id for done in committed_batches(spark, drained)):
-        return unique
-    first, last = batch.agg(F.min("sent_at"), F.max("sent_at")).first()
-    earlier = spark.read.schema("message_id bigint, sent_at timestamp_ntz, batch_id bigint").parquet(drained).filter(
-        (F.col("batch_id") < batch_id) & (F.col("sent_at").between(F.lit(first), F.lit(last)) | F.col("sent_at").isNull()))
-    return unique.join(earlier.select("message_id"), "message_id", "left_anti").select(*batch.columns)
-
-
-def _write_batch(rows: DataFrame, out_dir: str, batch_id: int) -> None:
-    target = f"{out_dir}/batch_id={int(batch_id)}"
-    rows.write.mode("overwrite").parquet(target)
-    write_text(rows.sparkSession, f"{target}/_DONE", str(batch_id))
+    """The messages of a micro-batch that no earlier batch under ``drained`` holds, each once."""
+    return unseen(batch, batch_id, drained, "message_id", "sent_at")
 
 
 def drain_batch_writer(out_dir: str):
     """foreachBatch function: write the messages that no earlier run drained."""
-    return lambda batch, batch_id: _write_batch(new_messages(batch, batch_id, out_dir), out_dir, batch_id)
+    return lambda batch, batch_id: write_batch(new_messages(batch, batch_id, out_dir), out_dir, batch_id)
 
 
 def run_drain_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -70,9 +52,9 @@ def report_runs_writer(out_dir: str):
     drained = f"{out_dir.rstrip('/')}-drained"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(new_messages(batch, batch_id, drained), drained, batch_id)
+        write_batch(new_messages(batch, batch_id, drained), drained, batch_id)
         recorded = batch.sparkSession.read.schema(MESSAGE_COLUMNS).parquet(f"{drained}/batch_id={int(batch_id)}")
-        _write_batch(minute_report(recorded), out_dir, batch_id)
+        write_batch(minute_report(recorded), out_dir, batch_id)
 
     return write
 

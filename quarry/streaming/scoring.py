@@ -27,17 +27,17 @@ SCORE_SCHEMA = "request_id bigint, trace_id string, n_sentences int, embedding a
 def _score_batches(batches: Iterator[pd.DataFrame], loader: Callable, key: str) -> Iterator[pd.DataFrame]:
     model = cached_model(key, loader)
     for pdf in batches:
-        embeddings, counts = [], []
-        for inputs in pdf["inputs"]:
-            if inputs is None or len(inputs) == 0:
-                embeddings.append(None)
-                counts.append(None if inputs is None else 0)
-                continue
-            vecs = model.encode([s or "" for s in inputs])
-            embeddings.append(np.asarray(vecs, dtype=np.float64).mean(axis=0).astype(np.float32))
-            counts.append(len(inputs))
+        counts = pdf["inputs"].map(lambda x: 0 if x is None else len(x)).to_numpy(np.int64)
+        sentences = [s or "" for inputs in pdf["inputs"] if inputs is not None for s in inputs]
+        embeddings: list[np.ndarray | None] = [None] * len(pdf)
+        if sentences:
+            filled = np.flatnonzero(counts)
+            starts = (np.cumsum(counts) - counts)[filled]
+            means = np.add.reduceat(np.asarray(model.encode(sentences), dtype=np.float64), starts) / counts[filled, None]
+            for i, mean in zip(filled, means.astype(np.float32)):
+                embeddings[i] = mean
         yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "trace_id": pdf["trace_id"],
-                            "n_sentences": pd.array(counts, dtype="Int32"), "embedding": embeddings})
+                            "n_sentences": pd.array(np.where(pdf["inputs"].isna(), None, counts), dtype="Int32"), "embedding": embeddings})
 
 
 def score_requests(requests: DataFrame, loader: Callable = functools.partial(hashing_encoder, 24),
@@ -53,7 +53,10 @@ def score_requests(requests: DataFrame, loader: Callable = functools.partial(has
 def run_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None,
                        state_partitions: int | None = None) -> None:
-    """Score every request that has arrived; results go to a Parquet file sink (exactly once)."""
-    reqs = file_stream(spark, source_dir, SCHEMAS["embed_requests"], max_files_per_trigger)
+    """Score every request that has arrived, each once however often it was sent (results: a Parquet file sink).
+
+    The ids of scored requests are kept as state, since a copy may come at any time.
+    """
+    reqs = file_stream(spark, source_dir, SCHEMAS["embed_requests"], max_files_per_trigger).dropDuplicates(["request_id"])
     run_available(score_requests(reqs).writeStream.format("parquet").option("path", out_dir), checkpoint_dir,
                   state_partitions=state_partitions)

@@ -301,12 +301,13 @@ def test_reject_reasons_daily(spark, ref, scale):
 def test_intake_feeds_report_through_the_queue(spark, tmp_path):
     """Sensor job -> JSON measurement messages -> queue reader -> minute report, end to end."""
     from quarry.operators import timeseries as ts
+    from quarry.sinks.tables import current_path
     from quarry.sources.files import measurement_source
 
     folder = data_dir("sf0.001")
     out = str(tmp_path / "intake")
     rows = S.sensor_intake(spark, folder, out_dir=out)
-    queue = measurement_source(spark, "queue", path=f"{out}/measurements")
+    queue = measurement_source(spark, "queue", path=current_path(spark, f"{out}/measurements"))
     assert queue.count() == rows.filter(F.col("status_code") == 200).count()
     msgs = queue.withColumn("message_id", F.monotonically_increasing_id())
     report = ts.gap_filled_report(ts.minute_means(ts.parse_measurements(msgs), ["location_id"]), ["location_id"])

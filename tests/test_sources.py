@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.plans import images as I
 from quarry.sources import files as Fs
+from quarry.sources.tables import read_table
+
+from .conftest import data_dir
 
 
 def test_measurement_sources(spark, tmp_path):
@@ -84,12 +87,12 @@ def test_catalog_table_schema(spark, tmp_path):
 
 
 def test_versioned_table_pointer(spark, tmp_path):
-    from quarry.sinks.tables import read_versioned, write_versioned
+    from quarry.sinks.tables import publish, read_versioned
 
     base = str(tmp_path / "registry")
     assert read_versioned(spark, base) is None
-    write_versioned(spark.createDataFrame([("a", True)], "sensor_id string, working_ok boolean"), base)
-    write_versioned(spark.createDataFrame([("a", False)], "sensor_id string, working_ok boolean"), base)
+    publish(spark.createDataFrame([("a", True)], "sensor_id string, working_ok boolean"), base)
+    publish(spark.createDataFrame([("a", False)], "sensor_id string, working_ok boolean"), base)
     assert [tuple(r) for r in read_versioned(spark, base).collect()] == [("a", False)]
 
 
@@ -111,3 +114,28 @@ def test_replays_resume_from_stored_steps(spark, tmp_path):
     dim1 = sorted(tuple(r) for r in V.survey_dimension_merge(spark, folder, state_dir=years).collect())
     dim2 = sorted(tuple(r) for r in V.survey_dimension_merge(spark, folder, state_dir=years).collect())
     assert dim1 == dim2 and len(dim1) == V.survey_languages(spark, folder).count()
+
+
+def test_rerun_replaces_outputs(spark):
+    """A second run of a publishing job leaves one current copy, and a replay resumes from its stored days."""
+    from quarry.plans import sensors, survey
+    from quarry.session import job_path
+    from quarry.sinks.tables import read_versioned
+
+    folder = data_dir("sf0.001")
+    for _ in range(2):
+        alerts, counts = sensors.critical_alerts(spark, folder).count(), survey.survey_etl(spark, folder).collect()
+    assert read_versioned(spark, job_path(spark, "alerts", folder)).count() == alerts
+    for name, n in counts:
+        assert read_versioned(spark, f"{job_path(spark, 'survey_etl', folder)}/{name}").count() == n
+    assert sensors.registry_daily_replay(spark, folder).collect() == sensors.registry_daily_replay(spark, folder).collect()
+
+
+def test_failed_checks_store_every_violation(spark):
+    from quarry.plans import survey
+
+    tables = survey.normalize(survey.ingest(read_table(spark, data_dir("sf0.001"), "survey_responses")))
+    doubled = tables | {"answers": tables["answers"].union(tables["answers"])}
+    with pytest.raises(survey.CheckFailed) as failure:
+        survey.check_tables(doubled)
+    assert failure.value.rows.count() == tables["answers"].count()

@@ -106,6 +106,11 @@ def test_intake_stream_small(spark, tmp_path):
     assert reg == {"1": False, "2": True, "3": True, "4": True, "5": False, "7": False}
     msgs = read_batches(spark, f"{out}/measurements", "seq bigint, message string").collect()
     assert sorted(m.seq for m in msgs) == [1, 4, 6, 7, 8]
+    # The report stream reads what the sensor stream publishes; running it again reports nothing twice.
+    for _ in range(2):
+        rs.run_report_runs_stream(spark, f"{out}/measurements", str(tmp_path / "report"), str(tmp_path / "report-ckpt"))
+    report = read_batches(spark, str(tmp_path / "report"), rs.REPORT_COLUMNS).filter("n_readings > 0").collect()
+    assert sorted((r.location_id, r.n_readings) for r in report) == [("7", 1), ("7", 1), ("7", 1), ("9", 1), ("9", 1)]
 
 
 def test_intake_stream_matches_rule_on_odd_table(spark, tmp_path):
@@ -188,7 +193,7 @@ def test_scoring_stream_one_per_request(spark, tmp_path):
         deliver(part, schema, source, i)
         sc.run_scoring_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     got = spark.read.schema(sc.SCORE_SCHEMA).parquet(out).collect()
-    assert len(got) == len(reqs)
+    assert sorted(r.request_id for r in got) == sorted({r["request_id"] for r in reqs})
     for r in got:
         assert r.trace_id and len(r.trace_id) == 16
 
