@@ -2,7 +2,7 @@
 
 The forest's splits are fitted on a bounded sample, and every vector is then filed under one leaf of each
 tree.  A query walks all trees through one shared priority queue, always opening the branch whose
-splits it misses by least, until the leaves it reached hold enough of the sample.  Leaves and queries
+splits it misses by the smallest sum of squares, about its squared distance to that branch, until the leaves it reached hold enough of the sample.  Leaves and queries
 meet in a co-grouped shuffle, where exact double-precision distances rank the candidates.
 
 Of equal vectors only the ``k + 1`` with the smallest ids can be among the ``k`` nearest of anything, so
@@ -27,8 +27,8 @@ SAMPLE = 100_000
 TREES = 8
 LEAF = 100
 #: Share of each tree's vectors that a query's leaves hold on average, and the least number of sampled
-#: ones.  Evenly spread vectors of 64 dimensions need this much for a recall of 0.97; clustered ones less.
-PROBED_SHARE, PROBED_LEAST = 0.12, 2_000
+#: ones.  Evenly spread vectors of 64 dimensions need this much for a recall of 0.95; clustered ones less.
+PROBED_SHARE, PROBED_LEAST = 0.08, 2_000
 
 
 @dataclass
@@ -83,7 +83,7 @@ def probe(forest: list[Tree], vector: np.ndarray, wanted: int) -> list[tuple[int
         while node >= 0:
             margin = margins[i][node]
             near = int(margin > 0)
-            heapq.heappush(queue, (max(missed, abs(margin)), i, int(forest[i].children[node, 1 - near])))
+            heapq.heappush(queue, (missed + margin * margin, i, int(forest[i].children[node, 1 - near])))
             node = int(forest[i].children[node, near])
         found.append((i, -1 - node))
         held += int(forest[i].sizes[-1 - node])
