@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import decontaminate, language_model, links, mixing, neighbors, simhash, token_counts, token_files, toxicity
@@ -122,6 +123,16 @@ def test_unigram_baseline(spark, monkeypatch):
         assert row["train_tokens"] == sum(known.values()) and row["score"] < 0
 
 
+def test_model_learns_from_all_of_a_long_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language_model.SUBWORD_FILE)
+    cycle = "red green blue black white brown pink grey "
+    texts = spark.createDataFrame([(1, cycle * 5_000)], "doc_id bigint, text string")
+    model = language_model.fit(texts, language_model.word_counts(texts), path)
+    pieces, end = language_model.subwords(path)
+    ids, lengths = language_model.text_ids(pa.array([cycle * 20]), pieces, end)
+    assert model.log10(ids, lengths)[0] / 160 > -0.2  # by the words' counts alone it is -0.9
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
