@@ -31,12 +31,12 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn so that each source comes near its target share; some repeat, some stay out."""
-    return mixing.mix_sources(docs)
+    return mixing.dealt_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of all documents, and per document what the files hold."""
-    return token_files.encode_documents(docs)
+    """Token files of all documents in the order of the mix, and per document what the files hold."""
+    return token_files.encode_documents(docs, sharded=True)
 
 
 STAGES = [

@@ -112,11 +112,17 @@ def drawn(documents: DataFrame) -> DataFrame:
     return joined.withColumn("_shards", F.concat("shards", part))
 
 
+def dealt_mix(documents: DataFrame) -> DataFrame:
+    """The rows of ``mix_sources`` with their ``shard`` and their ``place`` in its shuffle, for writers that keep this order."""
+    rows = documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("_row"))
+    copies = drawn(rows).select("_row", "_hash", F.posexplode("_shards").alias("_copy", "shard"))
+    return copies.withColumn("place", F.xxhash64("_hash", "_copy")).repartition("shard").sortWithinPartitions("shard", "place").select(
+        "_row.*", "shard", "place")
+
+
 def mix_sources(documents: DataFrame) -> DataFrame:
     """The mixed documents, repeats included, shard by shard and shuffled within each; columns stay the same."""
-    rows = documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("_row"))
-    copies = drawn(rows).select("_row", "_hash", F.posexplode("_shards").alias("_copy", "_shard"))
-    return copies.withColumn("_order", F.xxhash64("_hash", "_copy")).repartition("_shard").sortWithinPartitions("_shard", "_order").select("_row.*")
+    return dealt_mix(documents).drop("shard", "place")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

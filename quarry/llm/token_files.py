@@ -1,9 +1,11 @@
 """Token-id files: whole texts as subword ids in word-aligned Simple-8b code.
 
 Format.  A file set is a Parquet table, so every store that Spark writes to can hold it and a retried
-task replaces its own files only.  Each row is a segment: consecutive documents in ascending ``doc_id``
-order.  Columns:
+task replaces its own files only.  Each row is a segment: consecutive documents in the order of the set,
+by ``doc_id`` or by shard and place.  Columns:
 
+* ``shard``: the shard that all documents of the segment are in; a shard's segments follow each other.
+  Null in sets without shards.
 * ``segment``: position of the segment in the set, from 0; ``first``: ids in all segments before it.
 * ``doc_ids``, ``lengths``: per document its id and its number of ids, the end id included.
 * ``words``: the ids as little-endian 64-bit words.  The top four bits select how many ids share the
@@ -17,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ BLOCKS_AT_ONCE = 1_000
 #: How many ids a word holds under selectors 0 to 13; each then takes 60 // count bits.
 COUNTS = [60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1]
 ESCAPE = 15
-SEGMENT_SCHEMA = ("part bigint, number bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, "
+SEGMENT_SCHEMA = ("part bigint, number bigint, shard bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, "
                   "offsets array<bigint>, n bigint")
 
 
@@ -113,21 +116,31 @@ def _pieces(path: str) -> WordPieces:
     return WordPieces(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], any_case=True)
 
 
-def write_token_files(documents: DataFrame, target: str, tokenizer: str, end_id: int = END_ID) -> None:
+def _shard_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches where a new shard starts."""
+    for batch in batches:
+        shards = batch.column("shard").fill_null(-1).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
+def write_token_files(documents: DataFrame, target: str, tokenizer: str, end_id: int = END_ID, sharded: bool = False) -> None:
     """Encode every whole text of ``documents`` (doc_id, text) and write the token files to ``target``.
 
+    Documents are in the order of their ids or, if ``sharded``, of their columns ``shard`` and ``place``.
     A null text gives only the end id.  Null ids come first; rows with equal ids follow each other in
     the order of their texts' hashes.  Texts cross the network once, to be in order; they are encoded
     after that, so the order's sampling pass reads keys only.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    ordered = keyed.repartitionByRange("doc_id", "key").sortWithinPartitions("doc_id", "key")
+    places, shard = (["shard", "place"], F.col("shard")) if sharded else ([], F.lit(None))
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("key"), *places)
+    ordered = keyed.repartitionByRange(*places, "doc_id", "key").sortWithinPartitions(*places, "doc_id", "key")
 
     def run(batches):
         part, pieces = TaskContext.get().partitionId(), _pieces(tokenizer)
-        for number, batch in enumerate(text_slices(batches)):
+        for number, batch in enumerate(text_slices(_shard_slices(batches))):
             words, codes, offsets = split_words(batch.column("text"), lower=False)
             flat, per_word = pieces.of(words)
             ids, each = gather(flat, per_word, codes)
@@ -136,13 +149,13 @@ def write_token_files(documents: DataFrame, target: str, tokenizer: str, end_id:
             coded, starts = encode(ids)
             one = lambda x, kind: pa.array([x], kind)
             yield pa.record_batch({
-                "part": one(part, pa.int64()), "number": one(number, pa.int64()),
+                "part": one(part, pa.int64()), "number": one(number, pa.int64()), "shard": batch.column("shard").slice(0, 1),
                 "doc_ids": pa.ListArray.from_arrays([0, batch.num_rows], batch.column("doc_id").cast(pa.int64())),
                 "lengths": one(lengths + 1, pa.list_(pa.int64())), "words": one(coded.astype("<u8").tobytes(), pa.binary()),
                 "offsets": one(starts, pa.list_(pa.int64())), "n": one(len(ids), pa.int64())})
 
     parts = f"{target.rstrip('/')}/segments"
-    ordered.select("doc_id", "text").mapInArrow(run, SEGMENT_SCHEMA).write.parquet(parts)
+    ordered.select("doc_id", "text", shard.cast("bigint").alias("shard")).mapInArrow(run, SEGMENT_SCHEMA).write.parquet(parts)
     # the place of each segment follows from the totals of the partitions, then from those within one
     found = spark.read.parquet(parts).select("part", "number", "n")
     totals = found.groupBy("part").agg(F.sum("n").alias("ids"), F.count("*").alias("segments"))
@@ -179,11 +192,11 @@ def document_digests(segments: DataFrame) -> DataFrame:
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def encode_documents(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizers: str | None = None, sharded: bool = False) -> DataFrame:
     """Write token files of ``documents`` to shared storage and report what they hold, read back from them."""
     spark = documents.sparkSession
     target = work_path(spark, "token-files")
-    write_token_files(documents, target, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], SUBWORD_FILE))
+    write_token_files(documents, target, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], SUBWORD_FILE), sharded=sharded)
     return document_digests(read_token_files(spark, target))
 
 

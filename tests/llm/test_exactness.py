@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from quarry.llm import decontaminate, language_model, links, mixing, neighbors, simhash, token_counts, token_files, toxicity
+from quarry.session import work_path
+from quarry.sinks.tables import stage
 
 
 def near_fingerprints():
@@ -154,6 +157,19 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.source_targets({"a": 10, "b": 90}, {"a": 1.0, "b": 1.0}) == {"a": 30.0, "b": 70.0}
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1_000)
+    rows = [(i, f"{i} " * 10, "ab"[i % 2]) for i in range(300)]
+    mixed = stage(corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string"), ""), "mixed")
+    wanted = mixed.orderBy("shard", "place").collect()
+    found = corpus_pipeline.encode(spark, mixed, "").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in wanted] and len({r["shard"] for r in wanted}) == 3
+    target = work_path(spark, "mixed-tokens")
+    token_files.write_token_files(mixed, target, os.path.join(os.environ["TOKENIZER_DIR"], token_files.SUBWORD_FILE), sharded=True)
+    segments = token_files.read_token_files(spark, target).orderBy("segment").collect()
+    assert [(r["shard"], i) for r in segments for i in r["doc_ids"]] == [(r["shard"], r["doc_id"]) for r in wanted]
+
+
 def test_quotas_split_exactly():
     quotas = np.array([128, 5, 0, 300])
     dealt = mixing.split_quotas(quotas, 7, np.random.default_rng(0))
