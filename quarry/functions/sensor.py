@@ -16,8 +16,6 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
-# Closes the array that a body is parsed in; text after the body's object would come before it.
-LAST_ITEM = "end of body"
 # How a non-finite JSON number literal reads back as text, and its value.
 NON_FINITE_LITERALS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
@@ -49,10 +47,19 @@ def parse_body(body: Column) -> Column:
     """Parse a body that is exactly one JSON object into a struct of text fields; else null.
 
     The parser itself would ignore text after the object, so the body is read as the first of two
-    items of an array.
+    items of an array.  The second one names a hash of the body, which no body can hold itself.
+
+    A non-finite number reads back as its name in quotes, as does a string that holds those quotes.  Where
+    that happens the value's type is looked up, and such a string becomes an empty one.
     """
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"sensor_id":"{LAST_ITEM}"}}]')), READING_JSON_SCHEMA, JSON_OPTIONS)
-    return F.when((F.size(items) == 2) & (items[1]["sensor_id"] == LAST_ITEM), items[0])
+    end = F.xxhash64(body).cast("string")
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',{"sensor_id":"'), end, F.lit('"}]')), READING_JSON_SCHEMA, JSON_OPTIONS)
+    reading = F.when((F.size(items) == 2) & (items[1]["sensor_id"] == end), items[0])
+    typed = F.from_json(body, "value variant", JSON_OPTIONS)["value"]
+    quoted = reading["value"].isin(list(NON_FINITE_LITERALS))
+    value = F.when(~quoted | (F.schema_of_variant(typed) == "DOUBLE"), reading["value"]).when(quoted, F.lit(""))
+    return F.when(reading.isNotNull(), F.struct(reading["sensor_id"].alias("sensor_id"), reading["location_id"].alias("location_id"),
+                                                value.alias("value")))
 
 
 def value_to_double(text: Column) -> Column:

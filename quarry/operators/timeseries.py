@@ -58,8 +58,9 @@ def time_spine(minutes: DataFrame, keys: Sequence[str], minute_col: str = "minut
     return _every_minute(present, keys).select(*keys, F.col("_at").alias(minute_col))
 
 
-def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float = 0.0, digits: int = 2) -> DataFrame:
-    """keys, minute, temperature (rounded; ``fill_value`` for empty minutes), n_readings.
+def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float = 0.0, digits: int = 2,
+                      carry: Sequence[str] = ()) -> DataFrame:
+    """keys, minute, temperature (rounded; ``fill_value`` for empty minutes), n_readings, and ``carry`` (null for empty minutes).
 
     Each non-empty minute emits itself and the empty minutes before the next
     one, so no spine is joined back: one shuffle (by key) over the per-minute
@@ -69,7 +70,8 @@ def gap_filled_report(means: DataFrame, keys: Sequence[str], fill_value: float =
     return _every_minute(means, keys).select(
         *keys, F.col("_at").alias("minute"),
         F.when(own, round_half_even(F.col("mean_temperature"), digits)).otherwise(F.lit(fill_value)).alias("temperature"),
-        F.when(own, F.col("n_readings")).otherwise(F.lit(0)).cast("bigint").alias("n_readings"))
+        F.when(own, F.col("n_readings")).otherwise(F.lit(0)).cast("bigint").alias("n_readings"),
+        *(F.when(own, F.col(c)).alias(c) for c in carry))
 
 
 def report_map(report: DataFrame, keys: Sequence[str]) -> DataFrame:

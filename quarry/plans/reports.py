@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import usable
 from quarry.functions.time import floor_hour, floor_minute
+from quarry.operators import report_state
 from quarry.operators import timeseries as ts
 from quarry.operators.copies import drop_copies
 from quarry.session import job_path
-from quarry.sinks.tables import new_version, publish
-from quarry.sources.tables import read_spread
+from quarry.sinks.tables import new_version, publish, stage, stored_state
+from quarry.sources.tables import read_spread, table_path
 
 REPORT_KEYS = ["location_id"]
 RETENTION_SECONDS = 3600
+# Waiting runs that are merged into the stored report with one commit.
+RUNS_PER_COMMIT = 24 * 7
+EPOCH = dt.datetime(1970, 1, 1)
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 DISTINCT_LOG_BUCKETS = 14
@@ -124,6 +128,34 @@ def location_report_runs(spark: SparkSession, folder: str) -> DataFrame:
     return publish(minute_report(drained, ["run_hour", *REPORT_KEYS]), f"{base}/reports")
 
 
+def location_report_merge(spark: SparkSession, folder: str, state_dir: str | None = None,
+                          runs_per_commit: int = RUNS_PER_COMMIT) -> DataFrame:
+    """The minute report that every hourly run merges its drained messages into, after the last run.
+
+    Unlike ``location_report_runs`` a minute has one row, whatever runs its messages came in.  Only runs after the
+    last one stored in ``state_dir`` are merged; by default it is the job's lasting folder for the table
+    as it is stored now.
+    """
+    base = state_dir or job_path(spark, "location_report_merge", stored_state(spark, table_path(folder, "measurement_messages")))
+    messages = _messages(spark, folder)
+    done = report_state.last_merged_run(spark, base)
+    if done is not None:
+        messages = messages.filter(F.col("sent_at") >= F.lit(str(EPOCH + dt.timedelta(hours=done + 1))).cast("timestamp_ntz"))
+    run = F.timestamp_diff("HOUR", F.lit(str(EPOCH)).cast("timestamp_ntz"), floor_hour("sent_at"))
+    drained = ts.parse_measurements(messages.select("message_id", "location_id", "temperature", "timestamp", "sent_at"))
+    counts = stage(report_state.run_counts(drained.withColumn("run", run)), "waiting-runs")
+    waiting = sorted(hour for (hour,) in counts.select("run").distinct().collect())
+    for i in range(0, len(waiting), runs_per_commit):
+        some = waiting[i:i + runs_per_commit]
+        report_state.merge_runs(spark, base, counts.filter(F.col("run").between(some[0], some[-1])), some[-1])
+
+    def hour(c: str) -> F.Column:
+        return (F.lit(str(EPOCH)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col(c).cast("int"))).alias(c)
+
+    return report_state.merged_report(spark, base).select(
+        "location_id", "minute", "temperature", "n_readings", "n_runs", hour("first_run"), hour("last_run"))
+
+
 def _timed(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_messages(_messages(spark, folder)).filter(F.col("ts").isNotNull())
 
@@ -277,6 +309,15 @@ SELECT s.run_hour, s.location_id, s.minute,
 FROM spine s LEFT JOIN means m
   ON s.run_hour = m.run_hour AND s.location_id = m.location_id AND s.minute = m.minute"""
 
+REPORT_MERGE_SQL = "WITH" + _REPORT_CTE + r""",
+runs AS (
+  SELECT location_id, date_trunc('minute', ts) AS minute, count(DISTINCT date_trunc('hour', sent_at)) AS n_runs,
+         min(date_trunc('hour', sent_at)) AS first_run, max(date_trunc('hour', sent_at)) AS last_run
+  FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.*, coalesce(n_runs, 0) AS n_runs, first_run, last_run
+FROM report r LEFT JOIN runs ON r.location_id = runs.location_id AND r.minute = runs.minute"""
+
 HOURLY_TEMPERATURE_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
 SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
        count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS n_readings,

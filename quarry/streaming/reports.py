@@ -5,6 +5,9 @@
 * ``run_minute_report_stream``: per-location one-minute means emitted once per
   minute when the watermark closes it (append mode); gaps are filled when the
   report is read (``gap_filled_report``), not in the stream.
+* ``run_report_merge_stream``: one stored report that every run merges its new
+  messages into, so late messages correct their minute.
+* ``run_sensor_report_stream``: raw readings in, merged report out.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import usable
 from quarry.functions.time import floor_minute, parse_iso_timestamp
+from quarry.operators import report_state
+from quarry.sinks.tables import path_exists
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.common import event_time, file_stream, run_available, unseen, write_batch
 
@@ -71,6 +76,49 @@ def run_report_runs_stream(spark: SparkSession, source_dir: str, out_dir: str, c
     run_available(msgs.writeStream.foreachBatch(report_runs_writer(out_dir)), checkpoint_dir, state_partitions=state_partitions)
 
 
+def report_merge_writer(out_dir: str):
+    """foreachBatch function: record the messages this run drained and merge them into the stored report.
+
+    Both steps carry the micro-batch's id, so a run that is repeated after a stop neither repeats nor loses a message.
+    """
+    drained = f"{out_dir}/drained"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_messages(batch, batch_id, drained), drained, batch_id)
+        recorded = batch.sparkSession.read.schema(MESSAGE_COLUMNS).parquet(f"{drained}/batch_id={int(batch_id)}")
+        timed = recorded.select("location_id", "temperature", parse_iso_timestamp("timestamp").alias("ts"), F.lit(batch_id).alias("run"))
+        report_state.merge_runs(batch.sparkSession, f"{out_dir}/report", report_state.run_counts(timed), batch_id)
+
+    return write
+
+
+def run_report_merge_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                            max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
+    """Merge all new messages into the report stored under ``out_dir``; read it with ``read_merged_report``."""
+    msgs = file_stream(spark, source_dir, SCHEMAS["measurement_messages"], max_files_per_trigger)
+    run_available(msgs.writeStream.foreachBatch(report_merge_writer(out_dir)), checkpoint_dir, state_partitions=state_partitions)
+
+
+def read_merged_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """location_id, minute, temperature, n_readings after the last run, gaps filled with zero."""
+    return report_state.merged_report(spark, f"{out_dir}/report").select("location_id", "minute", "temperature", "n_readings")
+
+
+def run_sensor_report_stream(spark: SparkSession, source_dir: str, registry: DataFrame, out_dir: str, checkpoint_dir: str,
+                             max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> None:
+    """One scheduled run of the whole sensor job: raw readings through intake into the merged minute report.
+
+    Intake publishes one measurement message per accepted reading, and the report reads nothing else.
+    """
+    from quarry.streaming.sensors import run_intake_stream
+
+    run_intake_stream(spark, source_dir, registry, out_dir, f"{checkpoint_dir}/sensors", max_files_per_trigger,
+                      state_partitions=state_partitions)
+    if path_exists(spark, f"{out_dir}/measurements"):
+        run_report_merge_stream(spark, f"{out_dir}/measurements", f"{out_dir}/minutes", f"{checkpoint_dir}/minutes",
+                                state_partitions=state_partitions)
+
+
 def minute_means_stream(messages: DataFrame, lateness: str = REPORT_LATENESS) -> DataFrame:
     """Streaming messages -> (location_id, minute, mean, n_messages, n_readings), append mode.
 

@@ -328,3 +328,16 @@ def test_status_transitions(spark, ref, scale):
         e[3] = r[7]
     expected = [(s, *v) for s, v in per.items()]
     assert_same(rows_of(S.sensor_status_transitions(spark, data_dir(scale))), _sorted(expected), "transitions")
+
+
+def test_bodies_that_only_look_like_readings(spark):
+    # Made-up bodies for the test: text that imitates a literal, and text after the object.
+    good = '{"sensor_id": 1, "location_id": 2, "value": %s}'
+    bodies = {1: good % r'"\"NaN\""', 2: good % "NaN", 3: good % "1" + ',{"sensor_id":"end of body"}]', 4: good % "1" + ' {"value": 2}',
+              5: good % "-Infinity", 6: good % r'"\"Infinity\""', 7: good % '" 7 "', 8: good % "1" + "]"}
+    rows = spark.createDataFrame([(seq, None, body) for seq, body in bodies.items()], "seq bigint, received_at timestamp_ntz, body string")
+    found = {r.seq: (r.reason, r.value) for r in ops.parse_events(rows).collect()}
+    assert found[2][0] is None and math.isnan(found[2][1])
+    assert found[5] == (None, -math.inf) and found[7] == (None, 7.0)
+    assert {seq: found[seq] for seq in (1, 6)} == {1: ("bad_value", None), 6: ("bad_value", None)}
+    assert [found[seq][0] for seq in (3, 4, 8)] == ["bad_json"] * 3
