@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.models import cached_model
 from quarry.models.standins import hashing_encoder
 from quarry.operators.copies import drop_copies
+from quarry.operators.nearest import most_similar
 from quarry.operators.pooling import mean_pool
 from quarry.session import job_path, ship_package
 from quarry.sinks.tables import new_version, publish
@@ -65,6 +66,13 @@ def request_embeddings(spark: SparkSession, folder: str, out_dir: str | None = N
     return stored
 
 
+def request_neighbors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Semantic search over all embedded requests: the other requests most similar to each one."""
+    pooled = pool_requests(_requests(spark, folder), _vectors(spark, folder))
+    found = most_similar(pooled.select(F.col("request_id").alias("id"), F.col("embedding").alias("vector")), k)
+    return found.select(F.col("id").alias("request_id"), "rank", F.col("neighbor").alias("neighbor_id"), "similarity")
+
+
 def write_json_lines(embeddings: DataFrame, base: str) -> str:
     """Publish {"request_id": ..., "embeddings": [...] or null} lines at ``base``; returns the new version's folder."""
     with new_version(embeddings.sparkSession, base) as path:

@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import images as im
@@ -116,6 +117,40 @@ def augment_images(selected: DataFrame, seed: int = 0) -> DataFrame:
     return ok.mapInPandas(functools.partial(_augment_batches, seed=seed), TENSOR_SCHEMA)
 
 
+def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte value occurs in each channel of a batch's images."""
+    for batch in batches:
+        counts = np.zeros((3, 256), dtype=np.int64)
+        sizes = [batch.column(c).to_pylist() for c in ("height", "width", "n_channels")]
+        for data, height, width, channels in zip(batch.column("data"), *sizes):
+            pixels = np.frombuffer(data.as_buffer(), np.uint8).reshape(height * width, channels)
+            for k in range(3):  # stored as B, G, R; a grey image has one channel for all three
+                counts[k] += np.bincount(pixels[:, 0 if channels == 1 else 2 - k], minlength=256)
+        yield pa.record_batch({"channel": np.repeat([0, 1, 2], 256), "value": np.tile(np.arange(256), 3), "n": counts.ravel(),
+                               "images": np.repeat(np.array([batch.num_rows, 0]), [1, 767])})
+
+
+def channel_stats(selected: DataFrame) -> DataFrame:
+    """channel, n_images, n_pixels, mean and deviation of byte / 255 over all pixels of the decodable images.
+
+    Tasks count byte values; counts of any number of images add up exactly, and the moments follow from them.
+    """
+    ok = selected.filter(F.col("height") > 0).select("height", "width", "n_channels", "data")
+    counts = ok.mapInArrow(_byte_counts, "channel bigint, value bigint, n bigint, images bigint")
+    sums = counts.groupBy("channel").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("value")).alias("s"),
+                                         F.sum(F.col("n") * F.col("value") * F.col("value")).alias("q"), F.sum("images").alias("images"))
+    mean = F.col("s") / F.col("n")
+    n_images = F.max("images").over(Window.partitionBy(F.lit(1)))  # three rows
+    return sums.select(F.element_at(F.array(*map(F.lit, "RGB")), F.col("channel").cast("int") + 1).alias("channel"), n_images.alias("n_images"),
+                       F.col("n").alias("n_pixels"), (mean / 255).alias("mean"),
+                       (F.sqrt(F.greatest(F.col("q") / F.col("n") - mean * mean, F.lit(0.0))) / 255).alias("deviation"))
+
+
+def image_channel_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation of each colour channel, to normalise the image set with its own values."""
+    return channel_stats(select_images(_files(spark, folder)))
+
+
 def image_select(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """path, decodable for the files the job reads; undecodable ones are written to a set-aside list."""
     selected = select_images(_files(spark, folder)).select("path", "decodable")

@@ -187,6 +187,27 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str,
 
 
 
+def sensor_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each sensor reads from the others at its location in the same hour, to find those that need calibration.
+
+    The mean of the others is the hour's total less the sensor's own part, so no reading is paired with another.
+    """
+    t = F.col("temperature")
+    rows = stage(_timed(spark, folder).filter(t.isNotNull() & ~F.isnan(t) & (F.abs(t) != F.lit(float("inf")))).select(
+        "sensor_id", "location_id", floor_hour("ts").alias("hour"), "temperature"), "finite-temperatures")
+    own = rows.groupBy("location_id", "hour", "sensor_id").agg(F.sum("temperature").alias("own"), F.count("*").alias("n"))
+    hour = ["location_id", "hour"]
+    every = own.groupBy(*hour).agg(F.sum("own").alias("all"), F.sum("n").alias("n_all"))
+    others = own.join(every, hour).filter("n_all > n").select(
+        *hour, "sensor_id", ((F.col("all") - F.col("own")) / (F.col("n_all") - F.col("n"))).alias("reference"))
+    offset = t - F.col("reference")
+    hourly = rows.join(others, [*hour, "sensor_id"]).groupBy("sensor_id", *hour).agg(
+        F.count("*").alias("n"), F.sum(offset).alias("offset"), F.sum(F.abs(offset)).alias("distance"))
+    return hourly.groupBy("sensor_id", "location_id").agg(
+        F.sum("n").alias("n_readings"), F.count("*").alias("n_hours"), (F.sum("offset") / F.sum("n")).alias("mean_offset"),
+        (F.sum("distance") / F.sum("n")).alias("mean_abs_offset"))
+
+
 def message_delay_hourly(spark: SparkSession, folder: str,
                          retention_seconds: int = RETENTION_SECONDS) -> DataFrame:
     """Queue delay (sent_at minus measurement time) per location and measurement hour.
@@ -318,6 +339,19 @@ runs AS (
 SELECT r.*, coalesce(n_runs, 0) AS n_runs, first_run, last_run
 FROM report r LEFT JOIN runs ON r.location_id = runs.location_id AND r.minute = runs.minute"""
 
+SENSOR_OFFSET_SQL = "WITH" + _PARSED_MESSAGES_CTE + r""",
+finite AS (
+  SELECT sensor_id, location_id, date_trunc('hour', ts) AS hour, temperature FROM parsed WHERE ts IS NOT NULL AND isfinite(temperature)
+),
+others AS (
+  SELECT a.sensor_id, a.location_id, a.hour, avg(b.temperature) AS reference
+  FROM (SELECT DISTINCT sensor_id, location_id, hour FROM finite) a
+  JOIN finite b ON a.location_id = b.location_id AND a.hour = b.hour AND a.sensor_id <> b.sensor_id GROUP BY 1, 2, 3
+)
+SELECT sensor_id, location_id, count(*) AS n_readings, count(DISTINCT hour) AS n_hours,
+       avg(temperature - reference) AS mean_offset, avg(abs(temperature - reference)) AS mean_abs_offset
+FROM finite JOIN others USING (sensor_id, location_id, hour) GROUP BY 1, 2"""
+
 HOURLY_TEMPERATURE_SQL = "WITH" + _PARSED_MESSAGES_CTE + r"""
 SELECT location_id, date_trunc('hour', ts) AS hour, count(*) AS n_messages,
        count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS n_readings,

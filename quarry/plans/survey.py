@@ -51,7 +51,8 @@ BRIDGES = {
     "answer_databases_have": ("database_have_worked_with", "databases", "database_id"),
     "answer_databases_want": ("database_want_to_work_with", "databases", "database_id"),
 }
-TABLE_ORDER = ["countries", "languages", "databases", "answers", *BRIDGES]
+DIMENSIONS = ["countries", "languages", "databases"]
+TABLE_ORDER = [*DIMENSIONS, "answers", *BRIDGES]
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,29 +120,30 @@ def names_of(rows: DataFrame, *list_cols: str) -> DataFrame:
     return rows.select(elems.alias("name")).filter(F.col("name").isNotNull()).distinct()
 
 
+def dimension_names(rows: DataFrame) -> DataFrame:
+    """(dim, name): the distinct names of all three dimensions."""
+    return (rows.select(F.lit("countries").alias("dim"), F.col("country").alias("name"))
+            .unionByName(names_of(rows, "language_have_worked_with", "language_want_to_work_with")
+                         .select(F.lit("languages").alias("dim"), "name"))
+            .unionByName(names_of(rows, "database_have_worked_with", "database_want_to_work_with")
+                         .select(F.lit("databases").alias("dim"), "name"))
+            .distinct())
+
+
 def dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     """The three dimensions, numbered together with one sort and one staged table."""
-    tagged = (rows.select(F.lit("countries").alias("dim"), F.col("country").alias("name"))
-              .unionByName(names_of(rows, "language_have_worked_with", "language_want_to_work_with")
-                           .select(F.lit("languages").alias("dim"), "name"))
-              .unionByName(names_of(rows, "database_have_worked_with", "database_want_to_work_with")
-                           .select(F.lit("databases").alias("dim"), "name"))
-              .distinct())
-    numbered = dense_ids(tagged, "name", group_col="dim")
-    return {d: numbered.filter(F.col("dim") == d).select("id", "name")
-            for d in ("countries", "languages", "databases")}
+    numbered = dense_ids(dimension_names(rows), "name", group_col="dim")
+    return {d: numbered.filter(F.col("dim") == d).select("id", "name") for d in DIMENSIONS}
 
 
-def normalize(processed: DataFrame) -> dict[str, DataFrame]:
-    """The eight normalised tables from the processed table."""
-    rows = complete(processed)
-    dims = dimensions(rows)
+def answer_tables(rows: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The fact table and the bridges of complete answers, with the ids of ``dims``."""
     countries = dims["countries"]
     answers = (rows.join(countries.select(F.col("id").alias("country_id"), F.col("name").alias("country")),
                          "country", "left")
                .select(F.col("response_id").alias("id"), "years_code", "years_code_pro", "country_id",
                        "ed_level"))
-    tables = {**dims, "answers": answers}
+    tables = {"answers": answers}
     for name, (list_col, dim, id_col) in BRIDGES.items():
         pairs = rows.select(F.col("response_id").alias("answer_id"),
                             F.explode(F.array_distinct(F.col(list_col))).alias("name"))
@@ -150,6 +152,13 @@ def normalize(processed: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def normalize(processed: DataFrame) -> dict[str, DataFrame]:
+    """The eight normalised tables from the processed table."""
+    rows = complete(processed)
+    dims = dimensions(rows)
+    return dims | answer_tables(rows, dims)
+
+
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, uniqueness and not-null violations of the normalised tables."""
     return checks.key_problems(
@@ -257,9 +266,9 @@ def survey_years_cast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_snake_case_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw column names of the survey table and their snake_case names."""
-    raw = _responses(spark, folder)
-    rows = [(i + 1, c, snake_case(c)) for i, c in enumerate(raw.columns)]
+    """Column names of the stored survey table, as its files have them, and their snake_case names."""
+    columns = spark.read.parquet(table_path(folder, "survey_responses")).columns
+    rows = [(i + 1, c, snake_case(c)) for i, c in enumerate(columns)]
     return spark.createDataFrame(rows, "position int, raw_name string, snake_name string")
 
 
@@ -455,6 +464,22 @@ SURVEY_ETL_SQL = "WITH " + SURVEY_BASE_CTE + "\n" + "\nUNION ALL ".join(
     for t, src in [("processed", "ingest"), ("countries", "countries"), ("languages", "languages"),
                    ("databases", "databases"), ("answers", "answers"), *[(b, b) for b in BRIDGES]])
 
+SURVEY_YEAR_LOAD_SQL = (
+    "WITH " + SURVEY_BASE_CTE + ",\n"
+    "years AS (SELECT DISTINCT CAST(SurveyYear AS INTEGER) AS survey_year FROM survey_responses),\n"
+    "dated AS (SELECT r.*, CAST(s.SurveyYear AS INTEGER) AS survey_year FROM rows_ r JOIN survey_responses s ON r.response_id = s.ResponseId),\n"
+    "firsts AS (\n" + "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, min(survey_year) AS survey_year FROM (SELECT survey_year, {names} AS name FROM dated) GROUP BY name"
+        for t, names in [("countries", "country"),
+                         ("languages", "unnest(list_concat(language_have_worked_with, language_want_to_work_with))"),
+                         ("databases", "unnest(list_concat(database_have_worked_with, database_want_to_work_with))")])
+    + "\nUNION ALL SELECT 'answers', survey_year FROM dated\nUNION ALL " + "\nUNION ALL ".join(
+        f"SELECT '{b}', d.survey_year FROM {b} x JOIN dated d ON x.answer_id = d.response_id" for b in BRIDGES) + "),\n"
+    "names AS (SELECT unnest([" + ", ".join(f"'{t}'" for t in TABLE_ORDER) + "]) AS table_name),\n"
+    "added AS (SELECT y.survey_year, n.table_name, count(f.table_name) AS rows_added FROM years y CROSS JOIN names n "
+    "LEFT JOIN firsts f ON f.table_name = n.table_name AND f.survey_year = y.survey_year GROUP BY 1, 2)\n"
+    "SELECT *, CAST(sum(rows_added) OVER (PARTITION BY table_name ORDER BY survey_year) AS BIGINT) AS total_rows FROM added")
+
 SURVEY_YEARS_CAST_SQL = ("SELECT ResponseId AS response_id, " + _lenient_int_sql("YearsCode") + " AS years_code, "
                          + _lenient_int_sql("YearsCodePro") + " AS years_code_pro FROM survey_responses")
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.plans.survey import SURVEY_BASE_CTE, _responses, complete, ingest, normalize
+from quarry.functions.survey import lenient_int
+from quarry.plans.survey import SURVEY_BASE_CTE, _lenient_int_sql, _responses, complete, ingest, normalize
 
 TOP_LANGUAGES = 5
 
@@ -104,6 +105,19 @@ def country_answer_counts(spark: SparkSession, folder: str) -> DataFrame:
                       "avg_years_code_pro")
 
 
+def survey_pay_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay by survey year, country and education level, and every subtotal of the three.
+
+    A column that stands for all its values is null.  Each subtotal is its own grouping, so it is taken over
+    answers, medians included, and stays apart from a real null.
+    """
+    raw = _responses(spark, folder)
+    pay = raw.select(F.col("ResponseId").alias("response_id"), F.col("SurveyYear").alias("survey_year"), lenient_int("ConvertedCompYearly").alias("pay"))
+    rows = complete(ingest(raw)).select("response_id", "country", "ed_level").join(pay, "response_id")
+    return rows.cube("survey_year", "country", "ed_level").agg(
+        F.count("*").alias("n_answers"), F.count("pay").alias("n_paid"), F.avg("pay").alias("mean_pay"), F.median("pay").alias("median_pay"))
+
+
 def language_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per survey year and language: answers that worked with it and their share of the year's answers."""
     rows = _rows(spark, folder, ("SurveyYear",))
@@ -128,8 +142,6 @@ def survey_pay_by_language(spark: SparkSession, folder: str) -> DataFrame:
     The quartiles come from a mergeable sketch, so a language listed by most
     answers is combined map-side like any other.
     """
-    from quarry.functions.survey import lenient_int
-
     raw = _responses(spark, folder).withColumn("_pay", lenient_int("ConvertedCompYearly").cast("bigint"))
     rows = complete(ingest(raw, ("_pay",)).filter(F.col("_pay").isNotNull()))
     links = rows.select(F.explode(F.array_distinct("language_have_worked_with")).alias("language"),
@@ -194,3 +206,10 @@ SELECT y.survey_year, l.name AS language, count(*) AS n_have, count(*) / max(p.n
 FROM answer_languages_have b JOIN years y ON b.answer_id = y.id JOIN languages l ON b.language_id = l.id
 JOIN per_year p ON p.survey_year = y.survey_year
 GROUP BY y.survey_year, l.name"""
+
+SURVEY_PAY_CUBE_SQL = "WITH " + SURVEY_BASE_CTE + f"""
+SELECT CAST(s.SurveyYear AS INTEGER) AS survey_year, r.country, r.ed_level, count(*) AS n_answers, count(s.pay) AS n_paid,
+       avg(s.pay) AS mean_pay, quantile_cont(CAST(s.pay AS DOUBLE), 0.5) AS median_pay
+FROM rows_ r JOIN (SELECT ResponseId, SurveyYear, {_lenient_int_sql("ConvertedCompYearly")} AS pay FROM survey_responses) s
+  ON r.response_id = s.ResponseId
+GROUP BY CUBE (s.SurveyYear, r.country, r.ed_level)"""
