@@ -7,7 +7,8 @@ survives a replaced word that falls on an ignored position.  ``MASKS`` ignore di
 2. A bitmap of fixed size tells which hashes can occur among them.  Texts are hashed at every position,
    and only positions that pass the bitmap leave the scan, each with the words around it.
 3. A shuffle join on the exact hash pairs those positions with benchmark spans, and each pair is
-   verified by comparing words along the same alignment on both sides of the hit.
+   verified by comparing the words around the hit along the same alignment.
+4. Each alignment that holds is then compared from end to end, once, whatever its length and number of hits.
 
 Words are lower-cased (A-Z) and compared without punctuation around them.  Items of fewer than
 ``SPAN`` words hold too little text to recognise and are never reported.
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.words import map_slices, record, split_words, word_hash
+from quarry.llm.words import map_slices, record, split_words, tidy, word_hash
 from quarry.session import ship_package
 from quarry.sinks.tables import stage
 from quarry.sources.tables import read_table
@@ -33,7 +34,6 @@ AROUND = 40
 BITMAP_BITS = 27
 #: An overlap scores its equal words less twice its replaced ones and must reach this.
 MIN_SCORE = 10
-SEEDS = "id bigint, key bigint, seed bigint, around binary, before int"
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +78,10 @@ def _spans(texts: DataFrame, bitmap=None) -> DataFrame:
         short = hashes.astype(np.uint32)
         return record({
             "id": pc.take(batch.column("id"), pa.array(row)), "key": pc.take(batch.column("key"), pa.array(row)),
-            "seed": seeds.view(np.int64), "before": pa.array(at - first, pa.int32()),
+            "seed": seeds.view(np.int64), "before": pa.array(at - first, pa.int32()), "place": at - offsets[row],
             "around": pa.array([short[a:b].tobytes() for a, b in zip(first, last)], pa.binary())})
 
-    return map_slices(texts, run, "id bigint, key bigint, seed bigint, before int, around binary")
+    return map_slices(texts, run, "id bigint, key bigint, seed bigint, before int, place bigint, around binary")
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
@@ -116,26 +116,48 @@ def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     bitmap = spark.sparkContext.broadcast(_bitmap(items))
     hits = _spans(texts.select(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"), "text"), bitmap)
     pairs = hits.join(items.select("seed", F.col("id").alias("item_id"), F.col("around").alias("item"),
-                                   F.col("before").alias("item_before")), "seed")
+                                   F.col("before").alias("item_before"), F.col("place").alias("item_place")), "seed")
 
     def verify(batches):
         for batch in batches:
-            rows = batch.to_pydict()
-            kept, words = [], []
+            rows = batch.select(["around", "before", "item", "item_before"]).to_pydict()
+            kept = []
             for i, (a, m, b, n) in enumerate(zip(rows["around"], rows["before"], rows["item"], rows["item_before"])):
                 x, y, back = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32), min(m, n)
                 x, y = x[m - back:], y[n - back:]
                 both = min(len(x), len(y))
-                score, equal = overlap(x[:both] == y[:both])
-                if score >= min(MIN_SCORE, len(b) // 4):
+                if overlap(x[:both] == y[:both])[0] >= min(MIN_SCORE, len(b) // 4):
                     kept.append(i)
-                    words.append(equal)
-            yield record({"doc_id": batch.column("id").take(pa.array(kept, pa.int64())), "key": batch.column("key").take(pa.array(kept, pa.int64())),
-                          "item_id": batch.column("item_id").take(pa.array(kept, pa.int64())), "words": np.array(words, np.int64)})
+            found = batch.take(pa.array(kept, pa.int64()))
+            yield record({"doc_id": found.column("id"), "key": found.column("key"), "item_id": found.column("item_id"),
+                          "shift": pc.subtract(found.column("place"), found.column("item_place"))})
 
-    found = pairs.select("id", "key", "item_id", "around", "before", "item", "item_before").mapInArrow(
-        verify, "doc_id bigint, key bigint, item_id bigint, words bigint")
-    return found.groupBy("doc_id", "key", "item_id").agg(F.max("words").alias("words"))
+    aligned = stage(pairs.select("id", "key", "item_id", "around", "before", "item", "item_before", "place", "item_place").mapInArrow(
+        tidy(verify), "doc_id bigint, key bigint, item_id bigint, shift bigint").groupBy("doc_id", "key", "item_id").agg(
+        F.collect_set("shift").alias("shifts")), "aligned-passages")
+    return _whole_overlaps(aligned, texts, benchmark)
+
+
+def _whole_overlaps(aligned: DataFrame, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The longest overlap of each text and item along any of their alignments (doc_id, key, item_id, shifts)."""
+    sides = texts.select(F.col("doc_id").cast("bigint").alias("_id"), F.xxhash64("text").alias("_key"), F.col("text").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("_item"), F.col("text").alias("item"))
+    both = aligned.join(sides, aligned["doc_id"].eqNullSafe(sides["_id"]) & (aligned["key"] == sides["_key"])).join(
+        items, aligned["item_id"].eqNullSafe(items["_item"])).select("doc_id", "key", "item_id", "shifts", "text", "item")
+
+    def run(batch):
+        (x, a), (y, b) = _word_hashes(batch.column("text")), _word_hashes(batch.column("item"))
+        words = []
+        for i, shifts in enumerate(batch.column("shifts").to_pylist()):
+            longest = 0
+            for shift in shifts:
+                text, item = x[a[i]:a[i + 1]][max(shift, 0):], y[b[i]:b[i + 1]][max(-shift, 0):]
+                n = min(len(text), len(item))
+                longest = max(longest, overlap(text[:n] == item[:n])[1])
+            words.append(longest)
+        return record({**{c: batch.column(c) for c in ("doc_id", "key", "item_id")}, "words": np.array(words, np.int64)})
+
+    return map_slices(both, run, "doc_id bigint, key bigint, item_id bigint, words bigint").dropDuplicates(["doc_id", "key", "item_id"])
 
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ from quarry.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 FULL_CELL = 5_000
+#: Each fingerprint goes into 70 cells, so tasks take this many of them at a time.
+TASK_PRINTS = 20_000
 LOW_BITS = 0x5555555555555555
 #: The four groups (bytes of the packed point) that each cell of the grid compares.
 CELLS = list(combinations(range(8), 4))
@@ -90,7 +92,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS, full_cell: int = FUL
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("the grid finds pairs of up to four differing bits")
-    prints = prints.select("print")
+    prints = prints.select("print").repartition(-(-prints.count() // TASK_PRINTS) or 1, "print")
     masks = [sum(255 << 8 * g for g in groups) for groups in CELLS]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     cells = prints.select("print", _point(F.col("print")).alias("point")).select(

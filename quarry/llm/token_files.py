@@ -16,7 +16,6 @@ by ``doc_id`` or by shard and place.  Columns:
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quarry.llm.words import WordPieces, gather, map_slices, record, split_words, sums, text_slices
+from quarry.llm.words import WordPieces, gather, map_slices, record, split_words, sums, text_slices, tidy
 from quarry.session import ship_package, work_path
 from quarry.sources.tables import read_table
 
@@ -106,9 +105,11 @@ def decode(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
-@functools.lru_cache(maxsize=2)
 def _pieces(path: str) -> WordPieces:
-    """Encoder of single words; no word of this vocabulary's texts spans white space."""
+    """Encoder of single words; no word of this vocabulary's texts spans white space.
+
+    Each task loads its own, so that workers hold neither vocabulary nor words once the task has ended.
+    """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -155,7 +156,7 @@ def write_token_files(documents: DataFrame, target: str, tokenizer: str, end_id:
                 "offsets": one(starts, pa.list_(pa.int64())), "n": one(len(ids), pa.int64())})
 
     parts = f"{target.rstrip('/')}/segments"
-    ordered.select("doc_id", "text", shard.cast("bigint").alias("shard")).mapInArrow(run, SEGMENT_SCHEMA).write.parquet(parts)
+    ordered.select("doc_id", "text", shard.cast("bigint").alias("shard")).mapInArrow(tidy(run), SEGMENT_SCHEMA).write.parquet(parts)
     # the place of each segment follows from the totals of the partitions, then from those within one
     found = spark.read.parquet(parts).select("part", "number", "n")
     totals = found.groupBy("part").agg(F.sum("n").alias("ids"), F.count("*").alias("segments"))
@@ -189,7 +190,7 @@ def document_digests(segments: DataFrame) -> DataFrame:
                               "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends)], np.int64)})
 
     return segments.select("doc_ids", "lengths", "words", "offsets", "n", "first").mapInArrow(
-        run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+        tidy(run), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def encode_documents(documents: DataFrame, tokenizers: str | None = None, sharded: bool = False) -> DataFrame:

@@ -7,7 +7,10 @@ only handles each *distinct* word of a slice.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +21,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.session import ship_package
 
-SLICE_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+SLICE_BYTES = 4 << 20
+#: Memory that remembered words may take, their fixed cost in Python included.
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 250
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -32,6 +37,24 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(a, b - a)
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Let a task's function on batches give its free memory back when it ends.
+
+    Spark keeps Python workers for later tasks, and the allocators of C and Arrow keep what those freed.
+    """
+    @functools.wraps(run)
+    def tidied(batches):
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+            if trim:
+                trim(0)
+
+    return tidied
+
+
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
                column: str = "text") -> DataFrame:
     """Apply ``function`` to every slice of ``df``'s rows, on the executors."""
@@ -41,7 +64,7 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
         for part in text_slices(batches, column):
             yield function(part)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(tidy(run), schema)
 
 
 def record(columns: dict) -> pa.RecordBatch:
@@ -71,7 +94,10 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[list[str], np.ndar
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of each run of ``values`` between neighbouring offsets; an empty run gives zero."""
-    return np.diff(np.concatenate(([0], np.cumsum(values)))[offsets])
+    if not len(values):
+        return np.zeros(len(offsets) - 1, dtype=np.int64)
+    totals = np.cumsum(values, dtype=np.int32 if values.dtype == bool and len(values) < 1 << 31 else None)
+    return np.diff(np.where(offsets > 0, totals[offsets - 1], 0).astype(np.int64 if totals.dtype.kind in "bi" else totals.dtype))
 
 
 def gather(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +118,7 @@ def word_hash(word: str) -> int:
 
 
 class WordPieces:
-    """Encodes words by a subword vocabulary, remembering up to ``CACHED_WORDS`` of them.
+    """Encodes words by a subword vocabulary, remembering up to ``CACHE_BYTES`` of them.
 
     Vocabularies of byte-pair encoding never merge a letter or digit with a mark after it, so a word and
     the marks at its end are encoded apart and "word", "word." and "word," share an entry.  ``prefix`` goes
@@ -100,23 +126,26 @@ class WordPieces:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], prefix: str = "", any_case: bool = False):
-        self.encode, self.prefix, self.any_case, self.known = encode, prefix, any_case, {}
+        self.encode, self.prefix, self.any_case, self.known, self.held = encode, prefix, any_case, {}, 0
 
     def _parts(self, word: str) -> tuple[str, str]:
         core = word.rstrip(string.punctuation)
-        if not core or not core[-1].isalnum() or "<|" in word:  # the latter may be the name of a special token
+        # Vocabularies lower and compose letters first, and some letters then end in a mark of their own.
+        last = core[-1:] if core[-1:].isascii() else unicodedata.normalize("NFC", core[-1].lower())[-1]
+        if not last.isalnum() or "<|" in word:  # the latter may be the name of a special token
             return self.prefix + word, ""
         return self.prefix + (core.lower() if self.any_case and core.isascii() else core), word[len(core):]
 
     def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces of ``words`` in order, and the number of pieces of each word."""
         parts = [part for word in words for part in self._parts(word)]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
         new = list({part for part in parts if part not in self.known})
         for a in range(0, len(new), 10_000):
             some = new[a:a + 10_000]
             self.known.update((w, np.array(ids, dtype=np.int32).tobytes()) for w, ids in zip(some, self.encode(some)))
+            self.held += sum(4 * len(w) + len(self.known[w]) + ENTRY_BYTES for w in some)
         found = [self.known[part] for part in parts]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), dtype=np.int32), lengths.reshape(-1, 2).sum(1)
