@@ -19,7 +19,7 @@ import os
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.words import CACHED_WORDS, map_slices, record, split_words, sums
+from quarry.llm.words import WordCache, map_slices, record, split_words, sums
 from quarry.sources.tables import read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -43,7 +43,7 @@ def unigram_vocabulary(path: str) -> list[tuple[str, float]]:
     return [(piece, -math.log(rank) - total) for rank, piece in enumerate(pieces, 1)]
 
 
-class TokenCounter(dict):
+class TokenCounter(WordCache):
     """Number of tokens by word."""
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
@@ -57,10 +57,7 @@ class TokenCounter(dict):
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = n = self.count(WORD_MARK + word)
-        return n
+        return self.keep(word, self.count(WORD_MARK + word))
 
     def count(self, text: str) -> int:
         """Tokens on the best path through ``text``."""

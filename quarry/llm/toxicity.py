@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm.words import CACHED_WORDS, fold, gather, map_slices, record, split_words, sums
+from quarry.llm.words import WordCache, fold, gather, map_slices, record, split_words, sums
 from quarry.sinks.tables import stage
 from quarry.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def word_features(word: str) -> list[str]:
     return [bare, *(bare[:n] + "-" for n in STEMS if n < len(bare))] if bare else []
 
 
-class KnownFeatures(dict):
+class KnownFeatures(WordCache):
     """Numbers of the chosen features that a word has."""
 
     def __init__(self, names: list[str]):
@@ -55,10 +55,7 @@ class KnownFeatures(dict):
         self.numbers = {name: i for i, name in enumerate(names)}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found = tuple(self.numbers[f] for f in word_features(word) if f in self.numbers)
-        return found
+        return self.keep(word, tuple(self.numbers[f] for f in word_features(word) if f in self.numbers))
 
 
 def text_features(texts: pa.Array, known: KnownFeatures) -> tuple[np.ndarray, np.ndarray]:

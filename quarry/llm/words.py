@@ -117,6 +117,20 @@ def word_hash(word: str) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
+class WordCache(dict):
+    """Remembers something about each word; starts anew once it holds ``CACHE_BYTES``."""
+
+    held = 0
+
+    def keep(self, word: str, value):
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        self.held += 4 * len(word) + ENTRY_BYTES
+        self[word] = value
+        return value
+
+
 class WordPieces:
     """Encodes words by a subword vocabulary, remembering up to ``CACHE_BYTES`` of them.
 
