@@ -16,6 +16,7 @@ NORM_MEAN = (0.485, 0.456, 0.406)
 NORM_STD = (0.229, 0.224, 0.225)
 # Grey conversion weights (R, G, B).
 GREY_WEIGHTS = (0.2989, 0.587, 0.114)
+ROWS_AT_ONCE = 128
 
 
 def to_rgb_hwc(data: bytes, height: int, width: int, n_channels: int) -> np.ndarray:
@@ -36,54 +37,43 @@ def normalize_chw(rgb: np.ndarray, mean=NORM_MEAN, std=NORM_STD) -> np.ndarray:
     return ((x - m) / s).transpose(2, 0, 1).copy()
 
 
-def _resample_axis(img: np.ndarray, out_len: int, axis: int) -> np.ndarray:
-    """Antialiased linear (triangle filter) resampling along one axis."""
-    in_len = img.shape[axis]
-    scale = in_len / out_len
-    support = max(scale, 1.0)
-    centers = (np.arange(out_len) + 0.5) * scale
-    lo = np.floor(centers - support).astype(int)
-    taps = int(math.ceil(2 * support)) + 2
-    idx = lo[:, None] + np.arange(taps)[None, :]
-    w = np.maximum(0.0, 1.0 - np.abs((idx + 0.5 - centers[:, None]) / support))
-    valid = (idx >= 0) & (idx < in_len)
-    w = np.where(valid, w, 0.0)
-    w /= np.maximum(w.sum(axis=1, keepdims=True), 1e-12)
-    idx = np.clip(idx, 0, in_len - 1)
-    moved = np.moveaxis(img, axis, 0)
-    gathered = moved[idx]  # (out_len, taps, ...)
-    out = np.einsum("ot,ot...->o...", w, gathered)
-    return np.moveaxis(out, 0, axis)
+def _mean_weights(size: int, new_size: int) -> np.ndarray:
+    """(new_size, size) matrix: each new pixel is a mean of the old ones around it, weighted by closeness."""
+    step = size / new_size
+    centres = (np.arange(new_size)[:, None] + 0.5) * step
+    weights = np.clip(1 - np.abs(np.arange(size) + 0.5 - centres) / max(step, 1.0), 0, None)
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Bilinear resize with antialiasing of a float (H, W, C) image, aspect ratio ignored."""
-    out = _resample_axis(img, height, 0)
-    return _resample_axis(out, width, 1)
-
-
-def random_resized_crop_box(h: int, w: int, rng: np.random.Generator, scale=(0.08, 1.0),
-                            ratio=(3 / 4, 4 / 3), tries: int = 10) -> tuple[int, int, int, int]:
-    """(top, left, height, width) of a random crop; centre crop after ``tries`` misses."""
-    area = h * w
-    log_ratio = (math.log(ratio[0]), math.log(ratio[1]))
-    for _ in range(tries):
-        target = area * rng.uniform(scale[0], scale[1])
-        aspect = math.exp(rng.uniform(*log_ratio))
-        cw = int(round(math.sqrt(target * aspect)))
-        ch = int(round(math.sqrt(target / aspect)))
-        if 0 < cw <= w and 0 < ch <= h:
-            top = int(rng.integers(0, h - ch + 1))
-            left = int(rng.integers(0, w - cw + 1))
-            return top, left, ch, cw
-    in_ratio = w / h
-    if in_ratio < ratio[0]:
-        cw, ch = w, int(round(w / ratio[0]))
-    elif in_ratio > ratio[1]:
-        ch, cw = h, int(round(h * ratio[1]))
-    else:
-        cw, ch = w, h
-    return (h - ch) // 2, (w - cw) // 2, ch, cw
+    """Smoothed linear resize of an (H, W, C) image to floats, aspect ratio ignored.
+
+    Rows are converted and summed ``ROWS_AT_ONCE`` at a time, so a large image is never copied whole.
+    """
+    down, across = _mean_weights(img.shape[0], height), _mean_weights(img.shape[1], width)
+    rows = np.zeros((height, img.shape[1] * img.shape[2]))
+    for start in range(0, len(img), ROWS_AT_ONCE):
+        part = img[start:start + ROWS_AT_ONCE]
+        rows += down[:, start:start + len(part)] @ part.reshape(len(part), -1).astype(np.float64)
+    return across @ rows.reshape(height, *img.shape[1:])
+
+
+def draw_crop(height: int, width: int, rng: np.random.Generator, share=(0.08, 1.0), aspect=(3 / 4, 4 / 3)) -> tuple[slice, slice]:
+    """Rows and columns of a random part that covers a ``share`` of the image.
+
+    The area comes first; the ratio of width to height is then drawn, evenly on a log scale, from those in ``aspect``
+    at which that area fits into the image.  In a very long or tall image the area is at most what some ratio allows.
+    """
+    roomiest = np.clip(width / height, *aspect)
+    area = min(height * width * rng.uniform(*share), width**2 / roomiest, height**2 * roomiest)
+    narrowest, widest = np.clip([area / height**2, width**2 / area], *aspect)
+    ratio = narrowest * (widest / narrowest) ** rng.random()
+    part = []
+    for whole, length in ((height, np.sqrt(area / ratio)), (width, np.sqrt(area * ratio))):
+        length = int(np.clip(np.rint(length), 1, whole))
+        start = int(rng.integers(whole - length, endpoint=True))
+        part.append(slice(start, start + length))
+    return part[0], part[1]
 
 
 def rotate_nearest(img: np.ndarray, degrees: float, fill: float = 0.0) -> np.ndarray:

@@ -86,10 +86,8 @@ def _seed_for(seed: int, path: str) -> int:
 def augment_one(rgb: np.ndarray, rng: np.random.Generator, size=OUTPUT_SIZE, hflip_p: float = 0.25,
                 vflip_p: float = 0.25, max_degrees: float = 45.0, grey_p: float = 0.1) -> np.ndarray:
     """The eight augmentation steps on one uint8 RGB image; returns float32 (3, H, W)."""
-    x = rgb.astype(np.float64)
-    x = im.resize(x, *size)
-    top, left, ch, cw = im.random_resized_crop_box(size[0], size[1], rng)
-    x = im.resize(x[top:top + ch, left:left + cw], *size)
+    x = im.resize(rgb, *size)
+    x = im.resize(x[im.draw_crop(*size, rng)], *size)
     if rng.random() < hflip_p:
         x = x[:, ::-1]
     if rng.random() < vflip_p:

@@ -1,5 +1,7 @@
 """Embedding, citation and image jobs against NumPy / Python statements and SQL statement of the result."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -136,5 +138,39 @@ def test_augmentation_steps():
     assert rot[10, 10, 0] == 1.0 and rot[0, 0, 0] == 0.0
     grey = im.grey_three_channels(img)
     assert np.allclose(grey[..., 0], grey[..., 2])
-    top, left, h, w = im.random_resized_crop_box(100, 200, np.random.default_rng(1))
-    assert 0 <= top and top + h <= 100 and 0 <= left and left + w <= 200
+
+
+def test_resize_against_single_pixels():
+    img = np.random.default_rng(3).integers(0, 256, size=(300, 7, 3)).astype(np.uint8)
+    got = im.resize(img, 40, 11)
+    for y, x in ((0, 0), (17, 5), (39, 10)):
+        want, total = np.zeros(3), 0.0
+        for i in range(300):
+            for j in range(7):
+                w = max(0, 1 - abs(i + 0.5 - (y + 0.5) * 7.5) / 7.5) * max(0, 1 - abs(j + 0.5 - (x + 0.5) * 7 / 11))
+                want, total = want + w * img[i, j], total + w
+        assert np.allclose(got[y, x], want / total)
+
+
+def test_resize_of_a_large_image_copies_little():
+    img = np.zeros((2000, 3000, 3), dtype=np.uint8)
+    tracemalloc.start()
+    im.resize(img, 224, 224)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * img.nbytes
+
+
+@pytest.mark.parametrize("height,width", [(224, 224), (100, 200), (1000, 10), (3, 500), (1, 1)])
+def test_crops_fit_and_vary(height, width):
+    rng = np.random.default_rng(1)
+    shares = []
+    for _ in range(500):
+        rows, columns = im.draw_crop(height, width, rng)
+        h, w = rows.stop - rows.start, columns.stop - columns.start
+        assert 0 <= rows.start < rows.stop <= height and 0 <= columns.start < columns.stop <= width
+        if min(h, w) > 20:
+            assert 0.7 < w / h < 1.4
+        shares.append(h * w / (height * width))
+    if height == width == 224:
+        assert min(shares) < 0.12 and max(shares) > 0.95 and 0.5 < np.mean(shares) < 0.58
