@@ -3,121 +3,137 @@
 Per key, rows are taken in (time, tie-breaker) order; a row is kept when no row
 has been kept yet or the last kept row is at least ``expiry`` earlier.  The
 decision for a row depends on earlier decisions, so it is a fold, not a window
-aggregate.  We run it as one streaming pass per partition: hash-partition by
-key, sort within partitions (spillable), and walk the sorted rows in Arrow
-batches carrying three values of state (Arrow batches, so NaN values pass
-through untouched).  Memory stays O(batch) whatever the
-size of a key.  Rows whose gap to the previous row of their key is at least
-the expiry are kept without looking back, so the Python loop only visits rows
-of dense runs.
+aggregate.  It runs in two passes over sorted rows:
+
+1. Each key is cut into slices of ``SLICE_EXPIRIES`` expiries, so a key that holds
+   a third of all rows is spread over many tasks.  A slice does not know which row
+   was kept last before it, so it drops only the rows that would go whatever that was.
+2. The rows left are folded key by key.  Dropped rows decide nothing, so the result
+   is that of one fold over all rows, and a busy key arrives here much thinned.
+
+Rows travel as Arrow batches and are sorted by Spark, which can spill.  A task keeps one
+number in the second pass, and in the first the undecided times of one key within one expiry.
+Rows whose gap to the previous row of their key is at least the expiry are kept without
+looking back, so the Python loop only visits rows of dense runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_micros
 from quarry.session import ship_package
 
+SLICE_EXPIRIES = 24
 
-def _same_key_as_previous(keys: list[pa.Array], float_key: list[bool]) -> np.ndarray:
-    """Element i (i >= 1) is True when row i has the same key as row i-1; NaN equals NaN.
 
-    Uses Arrow's vectorised comparisons, so string keys never become Python objects.
-    """
-    n = len(keys[0])
-    same = np.ones(n, dtype=bool)
-    if n < 2:
-        same[:] = False
-        return same
-    acc = None
-    for arr, is_float in zip(keys, float_key):
-        cur, prev = arr.slice(1), arr.slice(0, n - 1)
-        eq = pc.fill_null(pc.equal(cur, prev), False)
-        if is_float:
-            eq = pc.or_(eq, pc.and_(pc.fill_null(pc.is_nan(cur), False), pc.fill_null(pc.is_nan(prev), False)))
-        acc = eq if acc is None else pc.and_(acc, eq)
-    same[1:] = acc.to_numpy(zero_copy_only=False)
-    same[0] = False
-    return same
-
-
-def _scalar_equal(a, b, is_float: bool) -> bool:
-    if is_float and a is not None and b is not None and a != a and b != b:
+class _LastKept:
+    """Keeps a row if the last kept one is an expiry away."""
+
+    def __init__(self, expiry: int):
+        self.expiry = expiry
+
+    def restart(self, time: int) -> None:
+        self.last = time
+
+    def keeps(self, time: int) -> bool:
+        if time - self.last < self.expiry:
+            return False
+        self.last = time
         return True
-    return a == b
-
-
-def _fold_keep(keys: list[pa.Array], float_key: list[bool], times: np.ndarray, expiry: int,
-               carry: dict) -> np.ndarray:
-    """Keep flags for one sorted batch; ``carry`` holds the state across batches."""
-    same = _same_key_as_previous(keys, float_key)
-    if carry["key"] is not None:
-        first = [arr[0].as_py() for arr in keys]
-        same[0] = all(_scalar_equal(x, y, f) for x, y, f in zip(first, carry["key"], float_key))
-    prev_t = np.empty_like(times)
-    prev_t[1:] = times[:-1]
-    prev_t[0] = carry["time"] if carry["time"] is not None else times[0]
-    # A row far enough from its predecessor is kept whatever came before it.
-    keep = ~same | (times - prev_t >= expiry)
-    dense = np.flatnonzero(~keep)
-    last_kept = carry["last_kept"]
-    prev_i = -1
-    for i in dense:
-        if i - 1 != prev_i:
-            # Row i-1 is in the same key and was kept without looking back.
-            last_kept = times[i - 1]
-        if times[i] - last_kept >= expiry:
-            keep[i] = True
-            last_kept = times[i]
-        prev_i = i
-    kept_idx = np.flatnonzero(keep)
-    if len(kept_idx):
-        carry["last_kept"] = int(times[kept_idx[-1]])
-    carry["key"] = [arr[len(arr) - 1].as_py() for arr in keys]
-    carry["time"] = int(times[-1])
-    return keep
+
+
+class _MayBeKept:
+    """Keeps a row of a slice if some last kept row before the slice would lead to it."""
+
+    def __init__(self, expiry: int):
+        self.expiry = expiry
+
+    def restart(self, time: int) -> None:
+        length = self.expiry * SLICE_EXPIRIES
+        self.open_until = time // length * length + self.expiry
+        self.previous, self.waiting = time, deque([time])
+
+    def keeps(self, time: int) -> bool:
+        # A row kept before the slice can hide all rows up to any point of the slice's first expiry, so the next may be kept.
+        kept = self.previous < min(self.open_until, time)
+        while self.waiting and time - self.waiting[0] >= self.expiry:
+            self.waiting.popleft()
+            kept = True
+        if kept:
+            self.waiting.append(time)
+        self.previous = time
+        return kept
+
+
+def _equal(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Whether values are equal one by one; NaN equals NaN, null equals nothing."""
+    same = pc.equal(a, b)
+    if pa.types.is_floating(a.type):
+        same = pc.or_(same, pc.and_(pc.is_nan(a), pc.is_nan(b)))
+    return pc.fill_null(same, False).to_numpy(zero_copy_only=False)
+
+
+def _fold(batches: Iterator[pa.RecordBatch], keys: Sequence[str], time_col: str, expiry: int, slice_length: int | None,
+          rule: _LastKept | _MayBeKept) -> Iterator[pa.RecordBatch]:
+    """The rows of sorted batches that ``rule`` keeps; with ``slice_length`` every slice of a key stands for itself."""
+    before = None  # the last row of the batch before
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        rows = [batch.column(batch.schema.get_field_index(k)) for k in (*keys, time_col)]
+        rows[-1] = rows[-1].cast(pa.int64())
+        previous = [pa.concat_arrays([b, c.slice(0, len(c) - 1)]) for b, c in zip(before or [c.slice(0, 1) for c in rows], rows)]
+        now, earlier = rows[-1].to_numpy(), previous[-1].to_numpy()
+        near = now - earlier < expiry
+        for column, shifted in zip(rows[:-1], previous):
+            near &= _equal(column, shifted)
+        if slice_length:
+            near &= now // slice_length == earlier // slice_length
+        if before is None:
+            near[0] = False
+        before = [c.slice(len(c) - 1) for c in rows]
+        keep = ~near
+        decided = -1  # the last row that the rule has seen
+        for i in np.flatnonzero(near).tolist():
+            if i - 1 != decided:
+                rule.restart(int(now[i - 1]))
+            keep[i] = rule.keeps(int(now[i]))
+            decided = i
+        if decided != len(now) - 1:
+            rule.restart(int(now[-1]))
+        yield batch.filter(pa.array(keep))
+
+
+def _folding(rule: type, keys: Sequence[str], time_col: str, expiry: int, slice_length: int | None = None) -> Callable:
+    return lambda batches: _fold(batches, keys, time_col, expiry, slice_length, rule(expiry))
 
 
 def drop_repeats_within(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak_col: str,
                         expiry_seconds: int = 3600, num_partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` that survive the expiry rule, with the same columns.
 
-    ``keys`` may include double columns; NaN equals NaN and -0.0 equals 0.0.
+    ``keys`` may include double columns; NaN equals NaN and -0.0 equals 0.0.  Keys and times must not be null.
     Rows with the same key, time and tie-breaker (exact copies) collapse to one.
     """
     ship_package(df.sparkSession)
-    schema = df.schema
-    float_key = [str(schema[k].dataType) in ("DoubleType()", "FloatType()") for k in keys]
-    norm = [f"__k{i}" for i in range(len(keys))]
-    work = df
-    for name, key, is_float in zip(norm, keys, float_key):
-        col = F.col(key)
-        if is_float:
-            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        work = work.withColumn(name, col)
-    work = work.withColumn("__t", epoch_micros(F.col(time_col)))
-    parts = [num_partitions] if num_partitions else []
-    work = work.repartition(*parts, *norm).sortWithinPartitions(*norm, "__t", tiebreak_col)
     expiry = int(expiry_seconds * 1_000_000)
-    out_schema = work.schema
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carry = {"key": None, "time": None, "last_kept": None}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            names = batch.schema.names
-            key_arrays = [batch.column(names.index(n)) for n in norm]
-            times = batch.column(names.index("__t")).to_numpy(zero_copy_only=False).astype("int64")
-            keep = _fold_keep(key_arrays, float_key, times, expiry, carry)
-            yield batch.filter(pa.array(keep))
-
-    kept = work.mapInArrow(fold, out_schema)
-    return kept.drop(*norm, "__t")
+    length = expiry * SLICE_EXPIRIES
+
+    def plain(key: str) -> Column:
+        is_float = df.schema[key].dataType.typeName() in ("double", "float")
+        return F.when(F.col(key) == 0, F.lit(0.0)).otherwise(F.col(key)) if is_float else F.col(key)
+
+    by_key, order = [plain(k) for k in keys], [F.col(time_col), F.col(tiebreak_col)]
+    parts = [num_partitions] if num_partitions else []
+    slices = df.repartition(*parts, *by_key, F.floor(epoch_micros(F.col(time_col)) / length)).sortWithinPartitions(*by_key, *order)
+    thinned = slices.mapInArrow(_folding(_MayBeKept, keys, time_col, expiry, length), df.schema)
+    whole = thinned.repartition(*parts, *by_key).sortWithinPartitions(*by_key, *order)
+    return whole.mapInArrow(_folding(_LastKept, keys, time_col, expiry), df.schema)

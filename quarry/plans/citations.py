@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import citation_prompt, clean_completion
 from quarry.models import cached_model
-from quarry.models.ngrams import NextWordModel, count_followers
+from quarry.models.ngrams import NextWordModel, count_followers, count_subjects
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -67,12 +67,18 @@ def generate_citations(calls: DataFrame, loader: Callable, loader_key: str) -> D
     return generated.select("call_id", clean_completion(F.col("raw_output")).alias("citation"))
 
 
+def count_citation_model(calls: DataFrame) -> NextWordModel:
+    """The next-word model of the stored completions and the titles they were written for; its size is bounded."""
+    texts = calls.select(F.col("inputs").alias("title"), "raw_output")
+    return NextWordModel([tuple(r) for r in count_subjects(texts, "title", "raw_output").collect()],
+                         [tuple(r) for r in count_followers(texts, "raw_output").collect()])
+
+
 def citation_generation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A cleaned citation for every call, written by a word model counted from the stored completions."""
+    """A cleaned citation for every call, on the subject of its title."""
     calls = _calls(spark, folder)
-    followers = {r["word"]: (r["followers"], r["counts"]) for r in count_followers(calls, "raw_output").collect()}
-    sent = spark.sparkContext.broadcast(followers)
-    return generate_citations(calls, lambda: NextWordModel(sent.value), f"next-words-{uuid.uuid4().hex}")
+    sent = spark.sparkContext.broadcast(count_citation_model(calls))
+    return generate_citations(calls, lambda: sent.value, f"next-words-{uuid.uuid4().hex}")
 
 
 # ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------

@@ -63,6 +63,18 @@ def test_citation_generation_strips_prompt_and_specials(spark):
             assert "[START_REF]" not in text and "</s>" not in text and "\n" not in text and text == text.strip()
 
 
+def test_citations_follow_their_title(spark):
+    # Made-up titles and completions; one word follows another only once in a thousand.
+    rows = [("deep sea", "on whales and waves")] * 500 + [("far stars", "on comets and orbits")] * 499 + [("far stars", "on quasars"), (None, None), ("", "")]
+    model = C.count_citation_model(spark.createDataFrame(rows, "inputs string, raw_output string"))
+    sea, stars = (model.next_words(f"{title} [START_REF]", "on") for title in ("deep sea", "far stars"))
+    assert sea["whales"] > 2 * sea["comets"] and stars["comets"] > 2 * stars["whales"]
+    assert all(p > 0 for p in (*sea.values(), *stars.values())) and abs(sum(sea.values()) - 1) < 1e-6
+    assert model.generate(["deep sea"]) == model.generate(["deep sea"])
+    empty = C.count_citation_model(spark.createDataFrame([("a", None)], "inputs string, raw_output string"))
+    assert empty.generate(["deep sea"]) == ["deep sea </s>"]
+
+
 def test_sentence_embedding_job_matches_local_encoding(spark):
     from quarry.models.standins import HashingSentenceEncoder
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quarry.operators import sensors as ops
+from quarry.operators.dedup import drop_repeats_within
 from quarry.operators.timeseries import gap_filled_report, minute_means, parse_measurements
 
 from .sensor_rules import parse, payload_key
@@ -135,3 +136,21 @@ def test_changes_per_key_any_partitioning(spark, batch, seq, parts):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == expected
+
+
+@pytest.mark.parametrize("seed,mean_gap", [(0, 3), (1, 20), (2, 90), (3, 400)])
+def test_a_busy_payload_is_folded_in_slices(spark, seed, mean_gap):
+    """Readings made up for the test: one payload for weeks, each expiry (100 s) holding up to dozens of copies."""
+    draw = random.Random(seed)
+    at, rows = 0, []
+    for seq in range(4000):
+        at += draw.choice([0, 1, draw.randrange(2 * mean_gap)])
+        rows.append((seq, T0 + dt.timedelta(seconds=at), "busy" if seq % 10 else "rare", draw.choice([0.0, -0.0]) if seq % 2 else float("nan")))
+    last, want = {}, set()
+    for seq, time, name, value in rows:
+        key = (name, str(abs(value)))
+        if key not in last or (time - last[key]).total_seconds() >= 100:
+            last[key] = time
+            want.add(seq)
+    df = spark.createDataFrame(rows, "seq bigint, at timestamp_ntz, name string, value double").repartition(5)
+    assert {r.seq for r in drop_repeats_within(df, ["name", "value"], "at", "seq", 100).collect()} == want
