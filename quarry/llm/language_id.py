@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
-Features are hashed runs of ``SIZES`` UTF-8 bytes, lower-cased (A-Z), with TF-IDF weights: the share of
+Features are hashed runs of ``SIZES`` characters, lower-cased (A-Z), with TF-IDF weights: the share of
 the text's n-grams times ``log((1 + rows) / (1 + rows that have it)) + 1``.  Document frequencies cover
 the whole texts of all training rows.  The regression is fitted on a bounded sample of labelled rows,
 about ``PER_LANGUAGE`` of each language, by follow-the-regularised-leader with elastic-net penalties
@@ -32,10 +32,9 @@ NO_LANGUAGE = "und"
 
 def ngrams(texts: pa.Array):
     """Yield, for each n-gram size, the bucket of every n-gram of all texts and where each text's n-grams start."""
-    texts = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].astype(np.uint32)
-    offsets = offsets - offsets[0]
+    texts = pc.ascii_lower(pc.fill_null(texts, ""))
+    data = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
+    offsets = np.concatenate(([0], np.cumsum(pc.utf8_length(texts).to_numpy().astype(np.int64))))
     for n in SIZES:
         last = np.maximum(offsets[1:] - (n - 1), offsets[:-1])
         inside = np.zeros(len(data) + 1, dtype=np.int8)
@@ -43,7 +42,7 @@ def ngrams(texts: pa.Array):
         np.add.at(inside, last, -1)
         key = np.full(max(len(data) - n + 1, 0), n, dtype=np.uint32)
         for i in range(n):
-            key = key * np.uint32(257) + data[i:i + len(key)]
+            key = key * np.uint32(1_000_003) + data[i:i + len(key)]
         valid = np.cumsum(inside[:-1], dtype=np.int8)[:len(key)] > 0
         buckets = (key[valid] * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
         yield buckets, np.concatenate(([0], np.cumsum(last - offsets[:-1])))

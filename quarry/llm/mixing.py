@@ -9,6 +9,9 @@ every source between its two halves by a multivariate hypergeometric draw, which
 all blocks would fall, so every shard is a fair sample of the mix.  Shards then take disjoint runs
 of each source's permuted blocks, and the documents of a shard are shuffled within it.
 
+A null text has size 0 and is dealt like any other; an empty table gives an empty mix.  Columns of the documents
+pass through, whatever their names; only ``dealt_mix`` replaces those called ``shard`` and ``place``.
+
 The driver handles one number for each source and block, never documents.  All draws follow from fixed
 seeds and the documents' content, so reruns agree.
 """
@@ -24,7 +27,8 @@ from quarry.sources.tables import read_table
 BLOCKS = 128
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-SHARD_WORDS = 8_000_000
+#: Shards hold about this many words; small mixes are dealt to ``LEAST_SHARDS`` smaller ones.
+SHARD_WORDS, LEAST_SHARDS = 8_000_000, 8
 PLAN = "plan_source string, plan_block int, source_size bigint, target double, shards array<int>, edge_shard int, edge_hash bigint"
 
 
@@ -86,7 +90,7 @@ def plan_mix(documents: DataFrame) -> DataFrame:
         .withColumn("middle", F.sum("size").over(run) - F.col("size") / 2).filter("middle < wanted")
     cut = {r[0]: r[1] for r in reached.groupBy("source").agg(F.max("_hash")).collect()}
     quotas = np.array([len(draws[s]) for s in names], dtype=np.int64)
-    shards = max(1, min(int(sum(sizes.values()) // SHARD_WORDS), int(quotas.sum()))) if names else 1
+    shards = max(1, min(max(int(sum(sizes.values()) // SHARD_WORDS), LEAST_SHARDS), int(quotas.sum()))) if names else 1
     dealt = np.array(split_quotas(quotas, shards, rng)) if names else []
     plan = []
     for i, (s, (_, edge_block, _)) in enumerate(zip(names, edges)):
@@ -112,20 +116,26 @@ def drawn(documents: DataFrame) -> DataFrame:
     return joined.withColumn("_shards", F.concat("shards", part))
 
 
-def dealt_mix(documents: DataFrame) -> DataFrame:
-    """The rows of ``mix_sources`` with their ``shard`` and their ``place`` in its shuffle, for writers that keep this order."""
+def _copies(documents: DataFrame) -> DataFrame:
+    """One row for each copy that the mix takes: the document as ``_row``, its ``shard`` and its ``place`` there."""
     rows = documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("_row"))
     copies = drawn(rows).select("_row", "_hash", F.posexplode("_shards").alias("_copy", "shard"))
-    return copies.withColumn("place", F.xxhash64("_hash", "_copy")).repartition("shard").sortWithinPartitions("shard", "place").select(
-        "_row.*", "shard", "place")
+    return copies.withColumn("place", F.xxhash64("_hash", "_copy")).repartition("shard").sortWithinPartitions("shard", "place")
+
+
+def dealt_mix(documents: DataFrame) -> DataFrame:
+    """The rows of ``mix_sources`` with their ``shard`` and their ``place`` in its shuffle, for writers that keep this order."""
+    own = [F.col("_row").getField(c).alias(c) for c in documents.columns if c not in ("shard", "place")]
+    return _copies(documents).select(*own, "shard", "place")
 
 
 def mix_sources(documents: DataFrame) -> DataFrame:
     """The mixed documents, repeats included, shard by shard and shuffled within each; columns stay the same."""
-    return dealt_mix(documents).drop("shard", "place")
+    return _copies(documents).select("_row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix of all sources takes."""
+    """How many words of each document the mix of all sources takes, and the shards that hold its copies."""
     rows = drawn(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("_shards")).alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("_shards")).alias("taken"),
+                       F.array_sort("_shards").alias("shards"))

@@ -159,6 +159,7 @@ def test_mix_reaches_its_targets(spark):
 
 def test_token_files_keep_the_order_of_the_mix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_WORDS", 1_000)
+    monkeypatch.setattr(mixing, "LEAST_SHARDS", 1)
     rows = [(i, f"{i} " * 10, "ab"[i % 2]) for i in range(300)]
     mixed = stage(corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string"), ""), "mixed")
     wanted = mixed.orderBy("shard", "place").collect()
