@@ -9,7 +9,7 @@ differing bits, and reported by one cell only.
 
 A cell with more than ``FULL_CELL`` distinct fingerprints would cost time quadratic in its size.  Its
 fingerprints are linked instead through midpoints: two fingerprints differ in at most four bits exactly
-when some 64-bit value differs from both in at most two.
+when some 64-bit value differs from both in at most two, and likewise for fewer bits.
 """
 
 from __future__ import annotations
@@ -114,15 +114,17 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS, full_cell: int = FUL
 
 
 def _midpoint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Link each fingerprint to the smallest one that shares a midpoint with it; work is linear in the rows."""
+    """Link the fingerprints around each midpoint to the smallest of its inner ones; work is linear in the rows.
+
+    Inner ones differ from the midpoint in up to half of ``max_bits``, rounded down, the others in up to half, rounded
+    up.  So no link spans more than ``max_bits``, and every near pair has a midpoint that one of the two is an inner one of.
+    """
     flips = [0, *(1 << i for i in range(64)), *((1 << i) | (1 << j) for i, j in combinations(range(64), 2))]
-    signed = [m - (1 << 64) if m >> 63 else m for m in flips]
-    reach = [m for m in signed if m.bit_count() <= (max_bits + 1) // 2] if max_bits < 3 else signed
+    reach = [m - (1 << 64) if m >> 63 else m for m in flips if m.bit_count() <= (max_bits + 1) // 2]
     around = prints.select("print", F.explode(F.array(*map(F.lit, reach))).alias("flip")).select(
-        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"))
-    smallest = around.groupBy("middle").agg(F.min("print").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    return around.join(smallest, "middle").filter(F.col("print") != F.col("b")).filter(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("b"))) <= max_bits).select(F.col("print").alias("a"), "b").distinct()
+        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"), (F.bit_count("flip") <= max_bits // 2).alias("inner"))
+    smallest = around.groupBy("middle").agg(F.min(F.when(F.col("inner"), F.col("print"))).alias("b"), F.count("*").alias("n")).filter("n > 1")
+    return around.join(smallest, "middle").filter(F.col("print") != F.col("b")).select(F.col("print").alias("a"), "b").distinct()
 
 
 def near_duplicate_groups(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

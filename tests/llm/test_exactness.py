@@ -51,6 +51,15 @@ def test_fingerprint_links(spark, full_cell):
     assert {r["node"]: r["component"] for r in links.components(pairs).collect()} == grouped(wanted)
 
 
+@pytest.mark.parametrize("max_bits", range(5))
+def test_full_cells_lose_no_link(spark, max_bits):
+    prints = near_fingerprints()
+    wanted = {(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits}
+    pairs = stage(simhash.near_pairs(spark.createDataFrame([(p,) for p in prints], "print bigint"), max_bits, full_cell=0), "pairs")
+    assert all(((r["a"] ^ r["b"]) & (2**64 - 1)).bit_count() <= max_bits for r in pairs.collect())
+    assert {r["node"]: r["component"] for r in links.components(pairs).collect()} == grouped(wanted)
+
+
 def test_fingerprint_bits():
     import xxhash
 
