@@ -29,6 +29,8 @@ IMAGE_SUFFIX = "JPEG"
 TENSOR_SCHEMA = "path string, shape array<int>, data array<float>"
 IMAGES_PER_BATCH = 16
 OUTPUT_SIZE = (224, 224)
+# Readers decode a row group's rows together, and pixels that fill one file page take many times its size in memory.
+TENSOR_FILES = {"parquet.block.row.count.limit": IMAGES_PER_BATCH}
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,13 +164,13 @@ def image_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_tensor_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The normalised tensors as one stored dataset, which a rerun replaces."""
-    return publish(normalize_images(select_images(_files(spark, folder))), out_dir or job_path(spark, "image_tensors", folder))
+    return publish(normalize_images(select_images(_files(spark, folder))), out_dir or job_path(spark, "image_tensors", folder), **TENSOR_FILES)
 
 
 def image_augmentation_job(spark: SparkSession, folder: str, seed: int = 0,
                            out_dir: str | None = None) -> DataFrame:
     """Select, augment and write the tensor dataset; returns it as written."""
-    return publish(augment_images(select_images(_files(spark, folder)), seed), out_dir or job_path(spark, "image_augmented", folder))
+    return publish(augment_images(select_images(_files(spark, folder)), seed), out_dir or job_path(spark, "image_augmented", folder), **TENSOR_FILES)
 
 
 # ---- SQL statement of the result (DuckDB) ---------------------------------------------------------------------
