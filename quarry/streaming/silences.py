@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_micros
 from quarry.sinks import snapshots
-from quarry.sources.tables import SCHEMAS
-from quarry.streaming.common import file_stream, run_available
-from quarry.streaming.sensors import parsed_stream
+from quarry.streaming.common import run_available
+from quarry.streaming.sensors import event_stream, reading_writer
 
 QUIET_HOURS = 24
 # ``last`` is the newest reading of a span; of several at that time, the one with the highest seq.
@@ -75,9 +74,8 @@ def silence_writer(out_dir: str, quiet_hours: int = QUIET_HOURS):
 def run_silence_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None, quiet_hours: int = QUIET_HOURS) -> None:
     """One scheduled run over all readings that have arrived; read the list with ``read_silences``."""
-    parsed = parsed_stream(file_stream(spark, source_dir, SCHEMAS["sensor_events"], max_files_per_trigger))
-    heard = parsed.filter(F.col("reason").isNull()).select("sensor_id", "received_at", "seq", "location_id")
-    run_available(heard.writeStream.foreachBatch(silence_writer(out_dir, quiet_hours)), checkpoint_dir)
+    events = event_stream(spark, source_dir, max_files_per_trigger)
+    run_available(events.writeStream.foreachBatch(reading_writer(silence_writer(out_dir, quiet_hours))), checkpoint_dir)
 
 
 def read_silences(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,10 +6,14 @@ import math
 import os
 import time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.dedup import drop_repeats_on_arrival
+from quarry.operators.sensors import DEDUP_KEYS
 from quarry.plans import reports as R
 from quarry.sources.tables import read_table
 from quarry.streaming import reports as rs
@@ -218,3 +222,42 @@ def test_report_runs_stream_reports_each_run_alone(spark, tmp_path):
         batch = read_table(spark, folder, "measurement_messages").filter(F.col("message_id").isin(list(ids)))
         expected = R.minute_report(batch)
         assert_same(rows_of(got.filter(F.col("batch_id") == run).drop("batch_id")), rows_of(expected), f"run {run}")
+
+
+def test_readings_are_judged_in_order_of_arrival(spark):
+    """Made-up readings of three payloads, some of which arrive late."""
+    rng = np.random.default_rng(5)
+    start = dt.datetime(2026, 3, 1)
+    rows = [(seq, start + dt.timedelta(minutes=int(seq * 3 - rng.integers(0, 200) * (rng.random() < 0.3))), "1", "7", float(rng.choice([5.0, 0.0, np.nan])))
+            for seq in range(600)]
+    kept, last = [], {}
+    for seq, at, _, _, value in rows:
+        if repr(value) not in last or at - last[repr(value)] >= dt.timedelta(hours=1):
+            last[repr(value)] = at
+            kept.append(seq)
+    found = drop_repeats_on_arrival(spark.createDataFrame(rows, ss.KEPT_COLUMNS), DEDUP_KEYS, "received_at", "seq")
+    assert sorted(r.seq for r in found.collect()) == kept
+
+
+def test_a_repeated_micro_batch_replaces_its_outputs(spark, tmp_path):
+    """Made-up readings; the job stops after it wrote the registry that marks the sensor broken."""
+    at = dt.datetime(2026, 3, 1)
+    out = str(tmp_path)
+    batch = spark.createDataFrame([(1, at, "1", "7", 10.0), (2, at, "1", "7", 30_000.0)], ss.KEPT_COLUMNS)
+    publish = ss.intake_writer(out, spark.createDataFrame([], "sensor_id string, working_ok boolean, updated_at timestamp_ntz"))
+
+    def stopped(*args):
+        publish(*args)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        ss.keep_writer(f"{out}/state", stopped)(batch, 0)
+    for _ in range(2):
+        ss.keep_writer(f"{out}/state", publish)(batch, 0)
+    assert sorted((r.seq, r.status_code) for r in read_batches(spark, f"{out}/intake", ss.INTAKE_COLUMNS).collect()) == [(1, 200), (2, 204)]
+    assert [r.seq for r in read_batches(spark, f"{out}/alerts", ss.ALERT_COLUMNS).collect()] == [1]
+
+
+def test_one_file_is_parsed_by_several_tasks(spark, tmp_path):
+    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "one"))
+    assert ss.dealt(spark.read.parquet(str(tmp_path / "one"))).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
