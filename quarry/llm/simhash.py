@@ -108,7 +108,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS, full_cell: int = FUL
     differ = _point(a).bitwiseXOR(_point(b))
     equal = sum((F.when(F.shiftright(differ, 8 * g).bitwiseAND(255) == 0, 1 << g).otherwise(0) for g in range(8)), F.lit(0))
     reports = F.element_at(F.array(*map(F.lit, REPORTING_CELL)), equal + 1) == F.col("x.cell")
-    pairs = x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.place") == F.col("y.place")) & (a < b)
+    # Spark judges a table by its stored size and would take the 70 rows of each fingerprint for one small enough to send everywhere.
+    pairs = x.join(y.hint("merge"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.place") == F.col("y.place")) & (a < b)
                    & _near(a, b, max_bits) & reports).select(a.alias("a"), b.alias("b"))
     return pairs.union(_midpoint_links(hot, max_bits)) if crowded else pairs
 
@@ -124,7 +125,8 @@ def _midpoint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     around = prints.select("print", F.explode(F.array(*map(F.lit, reach))).alias("flip")).select(
         "print", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"), (F.bit_count("flip") <= max_bits // 2).alias("inner"))
     smallest = around.groupBy("middle").agg(F.min(F.when(F.col("inner"), F.col("print"))).alias("b"), F.count("*").alias("n")).filter("n > 1")
-    return around.join(smallest, "middle").filter(F.col("print") != F.col("b")).select(F.col("print").alias("a"), "b").distinct()
+    # Like the cells, midpoints are many more than the stored table's size suggests.
+    return around.join(smallest.hint("merge"), "middle").filter(F.col("print") != F.col("b")).select(F.col("print").alias("a"), "b").distinct()
 
 
 def near_duplicate_groups(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

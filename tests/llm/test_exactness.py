@@ -51,6 +51,14 @@ def test_fingerprint_links(spark, full_cell):
     assert {r["node"]: r["component"] for r in links.components(pairs).collect()} == grouped(wanted)
 
 
+@pytest.mark.parametrize("link", [simhash.near_pairs, lambda prints: simhash._midpoint_links(prints, 4)])
+def test_cells_of_a_small_table_are_not_broadcast(spark, capsys, link):
+    prints = stage(spark.createDataFrame([(p,) for p in near_fingerprints()], "print bigint"), "prints")
+    link(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("max_bits", range(5))
 def test_full_cells_lose_no_link(spark, max_bits):
     prints = near_fingerprints()
