@@ -117,6 +117,17 @@ def test_intake_stream_small(spark, tmp_path):
     assert sorted((r.location_id, r.n_readings) for r in report) == [("7", 1), ("7", 1), ("7", 1), ("9", 1), ("9", 1)]
 
 
+def test_intake_stream_parses_each_event_once(spark, tmp_path, monkeypatch):
+    parse, parsed = ss.ops.parse_events, []
+    monkeypatch.setattr(ss.ops, "parse_events", lambda events: parsed.append(events.count()) or parse(events))
+    # Made-up readings for the test, every third one cut off.
+    events = [{"seq": i, "received_at": dt.datetime(2026, 3, 1, 0, i), "body": '{"sensor_id": 1, "location_id": 2, "value": 9' + "}" * (i % 3 > 0)}
+              for i in range(12)]
+    out = _run_intake(spark, tmp_path, events, [], n_chunks=4, rounds=2)
+    assert sum(parsed) == len(events)
+    assert sorted(r.seq for r in read_batches(spark, f"{out}/rejects", ss.REJECT_COLUMNS).collect()) == [0, 3, 6, 9]
+
+
 def test_intake_stream_matches_rule_on_odd_table(spark, tmp_path):
     folder = data_dir("odd")
     events = load(folder, "sensor_events")
