@@ -115,6 +115,8 @@ def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stage(_spans(benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("key"), "text")), "benchmark-seeds")
     bitmap = spark.sparkContext.broadcast(_bitmap(items))
     hits = _spans(texts.select(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"), "text"), bitmap)
+    # Stored before they are compared, so that no task scans texts and verifies pairs at once, which takes two Python workers.
+    hits = stage(hits.join(items.select("seed").distinct(), "seed", "left_semi"), "benchmark-hits")
     pairs = hits.join(items.select("seed", F.col("id").alias("item_id"), F.col("around").alias("item"),
                                    F.col("before").alias("item_before"), F.col("place").alias("item_place")), "seed")
 

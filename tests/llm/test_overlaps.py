@@ -6,8 +6,10 @@ import random
 import numpy as np
 import pytest
 
+from quarry.llm import decontaminate
 from quarry.llm.decontaminate import benchmark_overlaps
 from quarry.llm.token_files import SUBWORD_FILE, _pieces
+from quarry.sinks.tables import stage
 
 
 def test_overlaps_of_any_length(spark):
@@ -35,3 +37,16 @@ def test_every_letter_before_a_closing_mark(mark):
     flat, lengths = _pieces(path).of(words)
     found = [ids.tolist() for ids in np.split(flat, np.cumsum(lengths)[:-1])]
     assert found == [e.ids for e in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
+
+
+def test_a_task_compares_no_passages_while_it_scans_texts(spark, monkeypatch):
+    passes = {}
+
+    def noted(df, name):
+        passes[name] = df._jdf.queryExecution().executedPlan().toString().count("MapInArrow ")
+        return stage(df, name)
+
+    monkeypatch.setattr(decontaminate, "stage", noted)
+    texts = spark.createDataFrame([(1, "one two three four five six seven eight nine ten eleven")], "doc_id int, text string")
+    assert benchmark_overlaps(texts, texts.withColumnRenamed("doc_id", "item_id")).count() == 1
+    assert len(passes) > 1 and max(passes.values()) == 1
