@@ -6,7 +6,8 @@ sample says how many cells a search must open to find ``SAMPLE_RECALL`` of the t
 is filed and searched for, whatever the sample held.
 
 Equal vectors are searched for once.  Cells are compared in blocks of about ``BLOCK_ROWS`` vectors on either side, so
-a crowded cell is spread over many tasks, and each block returns only its best few for each vector.
+a crowded cell is spread over many tasks, and each block returns only its best few for each vector.  A vector's own
+cell is searched first: what the others hold is returned only if it is as good as the last of the best few found there.
 """
 
 from __future__ import annotations
@@ -61,18 +62,20 @@ def cells_to_open(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
 
 
 def _compare(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` of ``rows`` for each of ``queries``."""
+    """The best ``k`` of ``rows`` for each of ``queries``, less those below the query's ``least`` similarity."""
     if not len(rows) or not len(queries):
         return pa.table({"id": pa.array([], pa.int64()), "neighbor": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
     ids, vectors = rows["id"].to_numpy(), unit_vectors(rows["vector"])
     order = np.argsort(ids)  # ties go to smaller ids
     ids, vectors = ids[order], vectors[order]
     found = []
-    wanted, asked = unit_vectors(queries["vector"]), queries["id"].to_numpy()
+    wanted, asked, least = unit_vectors(queries["vector"]), queries["id"].to_numpy(), queries["least"].to_numpy()
     for a in range(0, len(wanted), 512):
         alike = wanted[a:a + 512] @ vectors.T
         best = np.argsort(-alike, axis=1, kind="stable")[:, :k]
-        found.append((np.repeat(asked[a:a + 512], best.shape[1]), ids[best].ravel(), np.take_along_axis(alike, best, axis=1).ravel()))
+        similarity = np.take_along_axis(alike, best, axis=1)
+        query, place = np.nonzero(similarity >= least[a:a + 512, None])
+        found.append((asked[a + query], ids[best[query, place]], similarity[query, place]))
     return pa.table(dict(zip(("id", "neighbor", "similarity"), map(np.concatenate, zip(*found)))))
 
 
@@ -101,22 +104,31 @@ def _search(vectors: DataFrame, k: int) -> DataFrame:
 
     filed = stage(vectors.mapInArrow(file, "id bigint, vector array<float>, cells array<int>"), "filed-vectors")
     rows = filed.select("id", "vector", F.col("cells")[0].alias("cell"))
-    # Aliases keep the two sides of one table apart.
-    queries = filed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.explode("cells").alias("cell"))
 
     def blocks(of: DataFrame, name: str) -> DataFrame:
         return of.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
 
-    def dealt(of: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row into one block of its side, and a copy of it before every block of the other."""
-        return of.join(F.broadcast(sizes), "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("cell", "row_block", "query_block")
+    def compared(queries: DataFrame) -> DataFrame:
+        """The best of each block of a query's cell."""
+        # at most MAX_CELLS rows
+        sizes = stage(blocks(rows, "row_block").join(blocks(queries, "query_block"), "cell"), "cell-sizes")
+
+        def dealt(of: DataFrame, own: str, other: str) -> DataFrame:
+            """Put each row into one block of its side, and a copy of it before every block of the other."""
+            return of.join(F.broadcast(sizes), "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(
+                other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).groupBy("cell", "row_block", "query_block")
 
-    # at most MAX_CELLS rows
-    sizes = stage(blocks(rows, "row_block").join(blocks(queries, "query_block"), "cell"), "cell-sizes")
-    pairs = dealt(rows, "row_block", "query_block").cogroup(dealt(queries, "query_block", "row_block"))
-    found = pairs.applyInArrow(lambda left, right: _compare(left, right, k), FOUND)
-    return _best(found, "id", k, F.desc("similarity"), F.asc("neighbor"))
+        pairs = dealt(rows, "row_block", "query_block").cogroup(dealt(queries, "query_block", "row_block"))
+        return pairs.applyInArrow(lambda left, right: _compare(left, right, k), FOUND)
+
+    order = F.desc("similarity"), F.asc("neighbor")
+    # Aliases keep the two sides of one table apart.
+    own = [F.col("id").alias("id"), F.col("vector").alias("vector")]
+    home = stage(_best(compared(filed.select(*own, F.col("cells")[0].alias("cell"), F.lit(-2.0).alias("least"))), "id", k, *order).drop("rank"), "home-neighbours")
+    # Rounding may differ between blocks, so equal similarities are let through.
+    least = home.groupBy("id").agg(F.when(F.count("*") == k, F.min("similarity") - 1e-9).otherwise(-2.0).alias("least"))
+    others = filed.join(least, "id").select(*own, F.explode(F.slice("cells", 2, max(1, opened))).alias("cell"), "least")
+    return _best(home.union(compared(others)), "id", k, *order)
 
 
 def most_similar(vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -41,6 +41,16 @@ def test_recall(spark, monkeypatch, n, spread):
     assert recall(found, list(range(n)), vectors.astype(np.float64), 10) >= 0.9 if n > 1 else not found
 
 
+def test_other_cells_return_only_what_may_be_listed(spark, monkeypatch):
+    opened, compared, cells_to_open, best = [], [], nearest.cells_to_open, nearest._best
+    monkeypatch.setattr(nearest, "cells_to_open", lambda *a: opened.append(cells_to_open(*a)) or opened[-1])
+    monkeypatch.setattr(nearest, "_best", lambda rows, *a: compared.append(rows.count()) or best(rows, *a))
+    n, k = 5_000, 4
+    vectors = np.random.default_rng(3).normal(size=(n, 6)).astype(np.float32)
+    nearest._search(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<float>"), k).count()
+    assert opened[0] > 2 and max(compared) < n * k * opened[0] / 2
+
+
 def test_request_neighbors(spark):
     folder = data_dir("sf0.1")
     stored = [(r.request_id, r.embedding) for r in embeddings.pool_requests(embeddings._requests(spark, folder), embeddings._vectors(spark, folder)).collect()
