@@ -16,6 +16,7 @@ by ``doc_id`` or by shard and place.  Columns:
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -105,10 +106,11 @@ def decode(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
+@functools.lru_cache(maxsize=1)
 def _pieces(path: str) -> WordPieces:
     """Encoder of single words; no word of this vocabulary's texts spans white space.
 
-    Each task loads its own, so that workers hold neither vocabulary nor words once the task has ended.
+    A worker keeps it for its later tasks, which then encode only words that are new to the worker.
     """
     from tokenizers import Tokenizer
 

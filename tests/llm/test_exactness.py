@@ -87,6 +87,12 @@ def test_token_code_round_trip():
             assert (token_files.decode(words, offsets, n) == ids).all()
 
 
+def test_a_worker_encodes_a_word_once_for_all_its_tasks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.SUBWORD_FILE)
+    token_files._pieces(path).of(["evergreen"])
+    assert "evergreen" in token_files._pieces(path).known
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
